@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Day-first order dates as exported by the retail store, with or without leading zeros.
 DAY_FIRST = ("d/M/yyyy",)
+# Text shapes each format accepts; anything else is rejected before parsing.
+SHAPES = {"d/M/yyyy": r"^\d{1,2}/\d{1,2}/\d{4}$"}
 
 
 def _c(col: str | Column) -> Column:
@@ -21,7 +23,12 @@ def parse_date(col: str | Column, formats: Sequence[str] = DAY_FIRST) -> Column:
     No format is guessed: ``4/15/2016`` under ``d/M/yyyy`` is null, as is ``31/02/2019``.
     """
     text = F.trim(_c(col))
-    parsed = [F.try_to_timestamp(text, F.lit(fmt)).cast("date") for fmt in formats]
+    parsed = []
+    for fmt in formats:
+        value = F.try_to_timestamp(text, F.lit(fmt)).cast("date")
+        if fmt in SHAPES:
+            value = F.when(text.rlike(SHAPES[fmt]), value)
+        parsed.append(value)
     return parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
 
 

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bizlens.session import ship_to_executors
+
 _LIMIT = 0.995
 
 
@@ -161,6 +163,7 @@ def forecast_series(
     last value forward. Returns ``(*keys, last_period, points, forecast, method)``;
     ``last_period`` has the type of ``time_col``.
     """
+    ship_to_executors(df.sparkSession)
     keys = list(keys)
     key_fields = [df.schema[k] for k in keys]
     time_field = df.schema[time_col]

@@ -31,3 +31,33 @@ def work_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A path below :func:`work_root`; nothing is created until a job writes it."""
     return "/".join([work_root(spark).rstrip("/"), *parts])
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_to_executors(spark: SparkSession) -> None:
+    """Make this package importable in executors' Python workers.
+
+    Pandas-backed stages pickle functions of this package by reference; when
+    the package is not installed on the executors, a zipped copy is added to
+    the context once.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = tempfile.mkdtemp(prefix="bizlens-pkg-")
+    archive = os.path.join(out, "bizlens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.join("bizlens", os.path.relpath(full, pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
