@@ -13,6 +13,7 @@ search followed by Nelder-Mead refinement.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -68,6 +69,36 @@ def _arma11_filter(w: np.ndarray, phi: np.ndarray, theta: np.ndarray):
     return loglik, a1
 
 
+def _arma11_loglik(w: Sequence[float], phi: float, theta: float) -> float:
+    """Scalar form of :func:`_arma11_filter`'s likelihood (plain floats, for the refinement)."""
+    p11 = (1.0 + 2.0 * phi * theta + theta * theta) / (1.0 - phi * phi)
+    p12 = theta
+    p22 = theta * theta
+    a1 = 0.0
+    ssq = 0.0
+    logf = 0.0
+    for obs in w:
+        f = p11
+        if not f > 0.0:
+            return float("-inf")
+        v = obs - a1
+        ssq += v * v / f
+        logf += math.log(f)
+        k1 = p11 / f
+        k2 = p12 / f
+        q11 = p11 - k1 * p11
+        q12 = p12 - k1 * p12
+        q22 = p22 - k2 * p12
+        a1 = phi * (a1 + k1 * v) + k2 * v
+        p11 = phi * phi * q11 + 2.0 * phi * q12 + q22 + 1.0
+        p12 = theta
+        p22 = theta * theta
+    m = len(w)
+    if ssq <= 0.0:
+        return float("-inf")
+    return -0.5 * m * math.log(ssq / m) - 0.5 * logf
+
+
 def _nelder_mead(fun, x0: np.ndarray, step: float = 0.1, iters: int = 300, tol: float = 1e-10):
     n = len(x0)
     pts = [np.array(x0, dtype=float)]
@@ -119,11 +150,12 @@ def fit_arima_111(y: Sequence[float]) -> tuple[float, float]:
     best = int(np.argmax(ll))
     start = np.arctanh(np.array([gp.ravel()[best], gt.ravel()[best]]) / _LIMIT)
 
+    wl = ws.tolist()
+
     def neg(z: np.ndarray) -> float:
-        p, t = _LIMIT * np.tanh(z)
-        val, _ = _arma11_filter(ws, np.array([p]), np.array([t]))
-        v = float(val[0])
-        return -v if np.isfinite(v) else 1e300
+        p, t = (_LIMIT * np.tanh(z)).tolist()
+        v = _arma11_loglik(wl, p, t)
+        return -v if math.isfinite(v) else 1e300
 
     z, _ = _nelder_mead(neg, start, step=0.2)
     phi, theta = (_LIMIT * np.tanh(z)).tolist()

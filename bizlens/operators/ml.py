@@ -62,7 +62,7 @@ def standardize(df: DataFrame, cols: Sequence[str], suffix: str = "") -> DataFra
 # --------------------------------------------------------------------------- splitting
 
 
-def test_split(cols: Sequence[str | Column], test_fraction: float, seed: int) -> Column:
+def holdout_flag(cols: Sequence[str | Column], test_fraction: float, seed: int) -> Column:
     """True for test rows: a seeded hash of ``cols`` below ``test_fraction``.
 
     Depends only on the row's values, never on partitioning, so the split
@@ -74,7 +74,7 @@ def test_split(cols: Sequence[str | Column], test_fraction: float, seed: int) ->
 
 
 def with_split(df: DataFrame, cols: Sequence[str], test_fraction: float, seed: int) -> DataFrame:
-    return df.withColumn("is_test", test_split(cols, test_fraction, seed))
+    return df.withColumn("is_test", holdout_flag(cols, test_fraction, seed))
 
 
 # --------------------------------------------------------------------------- least squares
@@ -206,7 +206,7 @@ def fit_kmeans(df: DataFrame, features: Sequence[str], k: int = 3, seed: int = 4
 
 
 def kmeans_labels(df: DataFrame, features: Sequence[str], k: int = 3, seed: int = 42,
-                  restarts: int = 4) -> DataFrame:
+                  restarts: int = 2, tol: float = 1e-4) -> DataFrame:
     """Add ``cluster`` from the best of ``restarts`` seeded k-means runs, numbered by centroid order.
 
     Clusters are renumbered by their centroids sorted lexicographically, so
@@ -217,7 +217,7 @@ def kmeans_labels(df: DataFrame, features: Sequence[str], k: int = 3, seed: int
     try:
         for r in range(restarts):
             km = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed + r,
-                        maxIter=300, tol=1e-6)
+                        maxIter=300, tol=tol)
             model = km.fit(data)
             cost = model.summary.trainingCost
             if best_cost is None or cost < best_cost:

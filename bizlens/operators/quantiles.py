@@ -5,6 +5,8 @@ group holding a third of a 100 TB table would not fit. :func:`exact_quantile`
 instead narrows a value bracket around the wanted order statistics with
 equal-width bucket counts (one column-pruned scan per round, partial
 aggregation on the map side), and ranks only the few rows left in the bracket.
+The per-group bracket state is a tiny table checkpointed to the session's
+checkpoint folder after each round; groups small enough need no round at all.
 """
 
 from __future__ import annotations
@@ -40,8 +42,7 @@ def exact_quantile(
     values, repeats included. Returns ``(*by, threshold)``; decimal inputs give
     an exact decimal threshold. Groups without values are absent.
     """
-    spark = df.sparkSession
-    work_root(spark)
+    work_root(df.sparkSession)
     data, keys = _keyed(df, by)
     vtype = data.schema[value].dataType
     base = data.select(*keys, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
@@ -54,7 +55,7 @@ def exact_quantile(
         .withColumn("_k", F.floor("_pos").cast("long"))
         .withColumn("_k1", F.least(F.col("_k") + 1, F.col("_n") - 1))
         .withColumn("_frac", F.col("_pos") - F.col("_k").cast("decimal(20,0)"))
-    ).checkpoint()
+    ).persist()
     frac = stats.select(*keys, "_k", "_k1", "_frac")
     state = stats.select(
         *keys, "_k", "_k1", "_lo", "_hi",
@@ -95,9 +96,14 @@ def exact_quantile(
             .withColumn("_below", F.col("_below") + F.col("_skip"))
             .select(*keys, "_k", "_k1", "_lo", "_hi", "_below", "_inside")
         )
+        # Cut the lineage: the state is used twice per round, so its plan would double each round.
         state = state.join(todo.select(*keys), keys, "left_anti").unionByName(refreshed).checkpoint()
 
-    rows = in_bracket(state)
+    # A bracket holding one value settles both order statistics without ranking its rows.
+    settled = state.filter(F.col("_lo") == F.col("_hi")).select(
+        *keys, F.col("_lo").alias("_v0"), F.col("_hi").alias("_v1")
+    )
+    rows = in_bracket(state.filter(F.col("_lo") < F.col("_hi")))
     order = Window.partitionBy(*keys).orderBy("_v")
     ranked = rows.withColumn("_rank", F.row_number().over(order) - 1 + F.col("_below"))
     picked = ranked.filter((F.col("_rank") == F.col("_k")) | (F.col("_rank") == F.col("_k1"))).groupBy(
@@ -106,7 +112,7 @@ def exact_quantile(
         F.max(F.when(F.col("_rank") == F.col("_k"), F.col("_v"))).alias("_v0"),
         F.max(F.when(F.col("_rank") == F.col("_k1"), F.col("_v"))).alias("_v1"),
     )
-    out = picked.join(frac.select(*keys, "_frac"), keys)
+    out = picked.unionByName(settled).join(frac.select(*keys, "_frac"), keys)
     if isinstance(vtype, T.DecimalType):
         threshold = F.col("_v0") + F.col("_frac") * (F.col("_v1") - F.col("_v0"))
     else:

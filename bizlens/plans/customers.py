@@ -29,6 +29,7 @@ from bizlens.operators.ml import (
     with_split,
 )
 from bizlens.operators.stats import gaussian_density, histogram, mean_of
+from bizlens.session import run_parallel
 from bizlens.sources.tables import read_table
 
 # Spending-score bands: right-closed edges and their labels.
@@ -316,7 +317,7 @@ REPORTS = (
 )
 
 
-def customer_report(p: DataFrame) -> DataFrame:
+def customer_report(p: DataFrame, parallelism: int = 4) -> DataFrame:
     """Read purchases once and produce the twelve customer reports; returns (report, rows)."""
     spark = p.sparkSession
     cached = p.persist()
@@ -329,7 +330,8 @@ def customer_report(p: DataFrame) -> DataFrame:
             "cust_high_value_models": high_value_models, "cust_lifetime_value": lifetime_value,
             "cust_lifetime_value_models": lifetime_value_models, "cust_clusters": clusters,
         }
-        rows = [(name, builders[name](cached).count()) for name in REPORTS]
+        counts = run_parallel({name: (lambda b=builders[name]: b(cached).count()) for name in REPORTS}, parallelism)
+        rows = [(name, counts[name]) for name in REPORTS]
         return spark.createDataFrame(rows, "report string, rows bigint")
     finally:
         cached.unpersist()

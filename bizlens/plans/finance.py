@@ -791,7 +791,7 @@ REPORTS = (
 )
 
 
-def report_pack(ledger: DataFrame, out_dir: str) -> DataFrame:
+def report_pack(ledger: DataFrame, out_dir: str, parallelism: int = 4) -> DataFrame:
     """Validate the ledger once, answer the fifteen questions and write the 25 reports.
 
     Each report is a headed CSV folder ``out_dir/<report>`` (overwritten on
@@ -819,11 +819,10 @@ def report_pack(ledger: DataFrame, out_dir: str) -> DataFrame:
             "fin_type_policy": type_policy,
         }
         reports = {name: builders[name](fin) for name in REPORTS}
-        counts = write_reports(spark, reports, out_dir)
-        charts = {"chart_net_by_month": reports["fin_net_by_month"],
-                  "chart_top_category_series": top_category_series(fin)}
-        write_reports(spark, charts, out_dir)
-        return spark.createDataFrame(counts.collect(), counts.schema)
+        reports["chart_net_by_month"] = reports["fin_net_by_month"]
+        reports["chart_top_category_series"] = top_category_series(fin)
+        counts = {r.report: r.rows for r in write_reports(spark, reports, out_dir, parallelism).collect()}
+        return spark.createDataFrame([(n, counts[n]) for n in REPORTS], "report string, rows bigint")
     finally:
         fin.unpersist()
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from bizlens.functions.dates import days_between
 from bizlens.functions.text import equals_ignore_case, regex_ignore_case
+from bizlens.session import run_parallel
 from bizlens.sources.tables import SCHEMAS, read_table
 
 # Default recipient-name pattern for the donor matching queries.
@@ -495,7 +496,7 @@ def describe_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def admissions_report(adm: DataFrame, name_pattern: str = DEFAULT_NAME_PATTERN,
-                      database: str = "healthcare", table: str = "healthcare") -> DataFrame:
+                      database: str = "healthcare", table: str = "healthcare", parallelism: int = 4) -> DataFrame:
     """Register admissions as ``database.table``, describe it and run the 22 queries on it.
 
     Returns (report, rows): one row per query plus ``describe``.
@@ -506,11 +507,14 @@ def admissions_report(adm: DataFrame, name_pattern: str = DEFAULT_NAME_PATTERN,
     full = create_table(spark, database, table, SCHEMAS["admissions"])
     append_rows(spark, full, adm, replace=True)
     stored = spark.table(full)
-    rows = [("describe", describe_table(spark, full).count())]
+    tasks = {"describe": describe_table(spark, full).count}
     for name, fn in QUERIES:
-        df = fn(stored, name_pattern) if fn is blood_matches else fn(stored)
-        rows.append((name, df.count()))
-    return spark.createDataFrame(rows, "report string, rows bigint")
+        if fn is blood_matches:
+            tasks[name] = lambda fn=fn: fn(stored, name_pattern).count()
+        else:
+            tasks[name] = lambda fn=fn: fn(stored).count()
+    counts = run_parallel(tasks, parallelism)
+    return spark.createDataFrame(list(counts.items()), "report string, rows bigint")
 
 
 # --------------------------------------------------------------------------- jobs over a table folder

@@ -20,6 +20,7 @@ from bizlens.operators.forecast import forecast_series
 from bizlens.operators.ml import fit_least_squares, linear_prediction, regression_metrics, with_split
 from bizlens.operators.quantiles import exact_quantile
 from bizlens.operators.stats import mean_of, share_of_total
+from bizlens.session import run_parallel
 from bizlens.sources.tables import read_table
 
 SUM4 = "decimal(28,4)"
@@ -556,6 +557,31 @@ def product_pairs(lines, min_orders: int = 2, wide_basket: int = 200):
         a.join(b, "order_id").filter(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b").agg(F.count("*").alias("_narrow"))
     )
+    if wide.isEmpty():
+        together = from_narrow.filter(F.col("_narrow") >= min_orders).select(
+            "product_a", "product_b", F.col("_narrow").cast("long").alias("orders_together")
+        )
+    else:
+        together = _with_wide_baskets(from_narrow, wide, min_orders)
+    pa = product_orders.select(F.col("product_name").alias("product_a"), F.col("_with").alias("_na"))
+    pb = product_orders.select(F.col("product_name").alias("product_b"), F.col("_with").alias("_nb"))
+    n = F.col("_orders")
+    support = F.col("orders_together") / n
+    return (
+        together.join(pa, "product_a").join(pb, "product_b").crossJoin(F.broadcast(all_orders))
+        .select(
+            "product_a", "product_b", "orders_together",
+            support.alias("support"),
+            (F.col("orders_together") / F.col("_na")).alias("confidence_ab"),
+            (F.col("orders_together") / F.col("_nb")).alias("confidence_ba"),
+            (support / ((F.col("_na") / n) * (F.col("_nb") / n))).alias("lift"),
+        )
+        .orderBy(F.col("orders_together").desc(), "product_a", "product_b")
+    )
+
+
+def _with_wide_baskets(from_narrow: DataFrame, wide: DataFrame, min_orders: int) -> DataFrame:
+    """Pair counts including wide baskets, without expanding any wide basket into all its pairs."""
     wa = wide.select(F.col("order_id").alias("_o"), F.col("product_name").alias("product_a"))
     wb = wide.select(F.col("order_id").alias("_o"), F.col("product_name").alias("product_b"))
     # Pairs found only in wide baskets: overlaps of two different wide baskets.
@@ -586,21 +612,7 @@ def product_pairs(lines, min_orders: int = 2, wide_basket: int = 200):
         )
         .filter(F.col("orders_together") >= min_orders)
     )
-    pa = product_orders.select(F.col("product_name").alias("product_a"), F.col("_with").alias("_na"))
-    pb = product_orders.select(F.col("product_name").alias("product_b"), F.col("_with").alias("_nb"))
-    n = F.col("_orders")
-    support = F.col("orders_together") / n
-    return (
-        together.join(pa, "product_a").join(pb, "product_b").crossJoin(F.broadcast(all_orders))
-        .select(
-            "product_a", "product_b", "orders_together",
-            support.alias("support"),
-            (F.col("orders_together") / F.col("_na")).alias("confidence_ab"),
-            (F.col("orders_together") / F.col("_nb")).alias("confidence_ba"),
-            (support / ((F.col("_na") / n) * (F.col("_nb") / n))).alias("lift"),
-        )
-        .orderBy(F.col("orders_together").desc(), "product_a", "product_b")
-    )
+    return together
 
 
 PRODUCT_PAIRS_SQL = ORDER_LINES_PREPARED_SQL + """
@@ -689,12 +701,13 @@ def report_tables(lines: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def report_pack(order_lines: DataFrame) -> DataFrame:
+def report_pack(order_lines: DataFrame, parallelism: int = 4) -> DataFrame:
     """Parse order lines once and answer the fifteen questions; returns (report, rows)."""
     lines = prepare_order_lines(order_lines).persist()
     try:
         tables = report_tables(lines)
-        rows = [(name, tables[name].count()) for name in PACK_REPORTS]
+        counts = run_parallel({name: tables[name].count for name in PACK_REPORTS}, parallelism)
+        rows = [(name, counts[name]) for name in PACK_REPORTS]
         return lines.sparkSession.createDataFrame(rows, "report string, rows bigint")
     finally:
         lines.unpersist()

@@ -21,6 +21,7 @@ from bizlens.operators.quality import (
     rule_table,
 )
 from bizlens.operators.stats import mean_of
+from bizlens.session import run_parallel
 from bizlens.sources.tables import SCHEMAS, read_table
 
 # Default arguments of the parameterised queries.
@@ -235,7 +236,7 @@ UNION ALL SELECT 'course_student_fk', 'courses', count(*) FROM courses c
 
 
 def university_report(students: DataFrame, departments: DataFrame, courses: DataFrame,
-                      name: str = DEFAULT_STUDENT, database: str = "university") -> DataFrame:
+                      name: str = DEFAULT_STUDENT, database: str = "university", parallelism: int = 4) -> DataFrame:
     """Create keyed department, student and course tables, load them, check them, run U1-U10.
 
     Violations are reported and never stop the queries. Returns (report, rows).
@@ -262,8 +263,8 @@ def university_report(students: DataFrame, departments: DataFrame, courses: Data
         "uni_course_counts": course_counts(s, c),
         "uni_department_course_search": department_course_search(s, d, c),
     }
-    rows = [(k, v.count()) for k, v in reports.items()]
-    return spark.createDataFrame(rows, "report string, rows bigint")
+    counts = run_parallel({k: v.count for k, v in reports.items()}, parallelism)
+    return spark.createDataFrame(list(counts.items()), "report string, rows bigint")
 
 
 # --------------------------------------------------------------------------- jobs over a table folder

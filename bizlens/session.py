@@ -61,3 +61,19 @@ def ship_to_executors(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("bizlens", os.path.relpath(full, pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def run_parallel(tasks: dict, parallelism: int = 4) -> dict:
+    """Run independent driver-side actions (``name -> callable``) from a small thread pool.
+
+    Spark schedules the resulting jobs side by side, so many small reports
+    over one cached input keep the cluster busy instead of queueing.
+    Results keep the order of ``tasks``.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if parallelism <= 1 or len(tasks) <= 1:
+        return {k: fn() for k, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        futures = {k: pool.submit(fn) for k, fn in tasks.items()}
+        return {k: f.result() for k, f in futures.items()}

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bizlens.session import run_parallel
+
 # Text that spreadsheet exports write for a missing value.
 NA_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL")
 
@@ -74,7 +76,10 @@ def write_report(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
-def write_reports(spark: SparkSession, reports: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
-    """Write each report to ``out_dir/<name>`` and return (report, rows)."""
-    rows = [(name, write_report(df, f"{out_dir.rstrip('/')}/{name}")) for name, df in reports.items()]
-    return spark.createDataFrame(rows, "report string, rows bigint")
+def write_reports(spark: SparkSession, reports: Mapping[str, DataFrame], out_dir: str,
+                  parallelism: int = 4) -> DataFrame:
+    """Write each report to ``out_dir/<name>`` (several at a time) and return (report, rows)."""
+    base = out_dir.rstrip("/")
+    tasks = {name: (lambda df=df, name=name: write_report(df, f"{base}/{name}")) for name, df in reports.items()}
+    counts = run_parallel(tasks, parallelism)
+    return spark.createDataFrame([(n, counts[n]) for n in reports], "report string, rows bigint")

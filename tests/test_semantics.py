@@ -268,3 +268,23 @@ def test_spend_forecast_without_debits(spark):
     few = ledger(spark, [{"txn_date": dt.date(2024, m, 1), "amount": Decimal(str(10 * m))} for m in range(1, 6)])
     r = finance.spend_forecast(few).collect()[0]
     assert r.forecast_debit_spending == 50.0 and r.method.startswith("Naive")
+
+
+def test_product_pairs_wide_baskets_match_pairwise_count(spark):
+    # Made-up baskets; order "w" and "v" are wide when the limit is 2 products.
+    rows = [("o1", "a"), ("o1", "b"), ("o2", "a"), ("o2", "b"), ("o2", "c"), ("w", "a"), ("w", "b"),
+            ("w", "c"), ("w", "d"), ("v", "c"), ("v", "d"), ("v", "e"), ("o3", "d"), ("o3", "e")]
+    lines = spark.createDataFrame([(i, o, p) for i, (o, p) in enumerate(rows)], "row_id bigint, order_id string, product_name string")
+    cols = ["product_a", "product_b", "orders_together", "support", "confidence_ab", "confidence_ba", "lift"]
+    for min_orders in (1, 2):
+        plain = sorted(tuple(r) for r in retail.product_pairs(lines, min_orders, wide_basket=100).select(cols).collect())
+        split = sorted(tuple(r) for r in retail.product_pairs(lines, min_orders, wide_basket=2).select(cols).collect())
+        assert plain == split
+    counts = {(r.product_a, r.product_b): r.orders_together for r in retail.product_pairs(lines, 2).collect()}
+    assert counts == {("a", "b"): 3, ("a", "c"): 2, ("b", "c"): 2, ("c", "d"): 2, ("d", "e"): 2}
+
+
+def test_exact_quantile_settles_single_value_brackets(spark):
+    df = spark.createDataFrame([(1.0,)] * 300 + [(2.0,)] * 5 + [(0.5,)] * 2, "x double")
+    got = exact_quantile(df, "x", 0.5, max_bracket=10, buckets=4).collect()[0].threshold
+    assert got == 1.0
