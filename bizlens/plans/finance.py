@@ -88,7 +88,7 @@ WITH ledger_typed AS (
 PREPARE_LEDGER_SQL = LEDGER_PREPARED_SQL + "SELECT * FROM fin"
 
 
-# --------------------------------------------------------------------------- Q1 cash flow
+# --------------------------------------------------------------------------- cash flow
 
 def monthly_trends(fin: DataFrame) -> DataFrame:
     """Per month and department: income (credits), spending (debits), net cash flow."""
@@ -113,7 +113,7 @@ FROM fin WHERE department IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
 """
 
 
-# --------------------------------------------------------------------------- Q2 budget
+# --------------------------------------------------------------------------- budget
 
 def budget_baseline(fin: DataFrame, multiplier: float = 1.10) -> DataFrame:
     """Monthly debit per department and category against ``multiplier`` x its mean month.
@@ -190,7 +190,7 @@ FROM baseline GROUP BY 1, 2 ORDER BY 1, 2
 """
 
 
-# --------------------------------------------------------------------------- Q3 expenditure
+# --------------------------------------------------------------------------- expenditure
 
 def avg_monthly_expenditure(fin: DataFrame) -> DataFrame:
     """Per account: mean of its monthly debit totals over months with debits."""
@@ -216,7 +216,7 @@ FROM monthly GROUP BY 1 ORDER BY 2 DESC, 1
 """
 
 
-# --------------------------------------------------------------------------- Q4 net cash flow
+# --------------------------------------------------------------------------- net cash flow
 
 def net_by(fin: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sum of ``signed_amount`` per group of ``keys`` (null keys dropped)."""
@@ -255,7 +255,7 @@ NET_BY_DEPARTMENT_SQL = _net_sql("year_month, department", "department IS NOT NU
 NET_BY_ACCOUNT_SQL = _net_sql("year_month, account_name", "account_name IS NOT NULL")
 
 
-# --------------------------------------------------------------------------- Q5 categories
+# --------------------------------------------------------------------------- categories
 
 def _side_by_category(fin: DataFrame, flag: str, out: str) -> DataFrame:
     return (
@@ -293,7 +293,7 @@ OUTFLOW_CATEGORIES_SQL = _side_sql("is_debit", "total_debit")
 SPEND_BY_CATEGORY_SQL = OUTFLOW_CATEGORIES_SQL
 
 
-# --------------------------------------------------------------------------- Q6 liquidity risk
+# --------------------------------------------------------------------------- liquidity risk
 
 _LEDGER_COLUMNS = (
     "txn_id", "txn_date", "account_name", "department", "txn_type", "category",
@@ -351,7 +351,7 @@ def large_transactions_approx(fin: DataFrame, q: float = 0.99, rank_error: float
     )
 
 
-# --------------------------------------------------------------------------- Q7 category trends
+# --------------------------------------------------------------------------- category trends
 
 def monthly_category_expense(fin: DataFrame) -> DataFrame:
     """Debit total per category and month with debits."""
@@ -418,7 +418,7 @@ SELECT * FROM m WHERE category IN (SELECT category FROM top) ORDER BY 1, 2
 """
 
 
-# --------------------------------------------------------------------------- Q8 approvers
+# --------------------------------------------------------------------------- approvers
 
 def top_approvers(fin: DataFrame) -> DataFrame:
     """Per approver: approvals, total, debit and credit amounts; busiest first."""
@@ -444,7 +444,7 @@ FROM fin WHERE approved_by IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 3 DESC, 1
 """
 
 
-# --------------------------------------------------------------------------- Q9 non-operational
+# --------------------------------------------------------------------------- non-operational
 
 def non_operational_share(fin: DataFrame, categories: Sequence[str] = NON_OPERATIONAL) -> DataFrame:
     """One row: total debit, the part in ``categories`` and its percentage (0 when no debit)."""
@@ -471,7 +471,7 @@ FROM a
 """
 
 
-# --------------------------------------------------------------------------- Q10 departments
+# --------------------------------------------------------------------------- departments
 
 def department_activity(fin: DataFrame) -> DataFrame:
     """Per month and department: transactions and amount, each z-scored over all rows.
@@ -532,7 +532,7 @@ SELECT * FROM z WHERE abs(txn_count_z) > 2.0 OR abs(total_amount_z) > 2.0 ORDER
 """
 
 
-# --------------------------------------------------------------------------- Q11 abnormal rows
+# --------------------------------------------------------------------------- abnormal rows
 
 def abnormal_transactions(fin: DataFrame, z: float = 2.0) -> DataFrame:
     """Rows whose amount lies more than ``z`` sample deviations from their group mean.
@@ -573,7 +573,7 @@ FROM sc WHERE abs(z) > 2.0 ORDER BY z DESC
 """
 
 
-# --------------------------------------------------------------------------- Q12 forecast
+# --------------------------------------------------------------------------- forecast
 
 def monthly_debit_series(fin: DataFrame) -> DataFrame:
     """Debit total per calendar month (first day), all departments and categories."""
@@ -637,7 +637,7 @@ def category_forecast(fin: DataFrame, steps: int = 1) -> DataFrame:
     ).orderBy("category")
 
 
-# --------------------------------------------------------------------------- Q13 flows
+# --------------------------------------------------------------------------- flows
 
 def flows_by(fin: DataFrame, key: str) -> DataFrame:
     """Per month and ``key``: credit total, debit total and net."""
@@ -675,7 +675,7 @@ FLOWS_BY_ACCOUNT_SQL = _flows_sql("account_name")
 FLOWS_BY_CURRENCY_SQL = _flows_sql("currency")
 
 
-# --------------------------------------------------------------------------- Q14 high amounts
+# --------------------------------------------------------------------------- high amounts
 
 def high_amount_approvers(fin: DataFrame, q: float = 0.90) -> DataFrame:
     """Approver and department behind rows at or above the overall exact ``q``-quantile."""
@@ -706,7 +706,7 @@ GROUP BY 1, 2 ORDER BY 4 DESC, 3 DESC
 """
 
 
-# --------------------------------------------------------------------------- Q15 type policy
+# --------------------------------------------------------------------------- type policy
 
 MAX_TYPES = 10_000
 

@@ -41,7 +41,7 @@ def stay_days(df: DataFrame) -> Column:
 
 
 def record_count(adm: DataFrame) -> DataFrame:
-    """H1: number of rows."""
+    """Number of rows."""
     return adm.agg(F.count("*").alias("records"))
 
 
@@ -49,7 +49,7 @@ RECORD_COUNT_SQL = "SELECT count(*) AS records FROM admissions"
 
 
 def max_age(adm: DataFrame) -> DataFrame:
-    """H2: greatest age."""
+    """Greatest age."""
     return adm.agg(F.max("age").alias("max_age"))
 
 
@@ -57,7 +57,7 @@ MAX_AGE_SQL = "SELECT max(age) AS max_age FROM admissions"
 
 
 def average_age(adm: DataFrame) -> DataFrame:
-    """H3: mean age rounded to a whole number, computed on the exact sum."""
+    """Mean age rounded to a whole number, computed on the exact sum."""
     mean = F.sum("age").cast("decimal(20,0)") / F.count("age").cast("decimal(20,0)")
     return adm.agg(F.round(mean, 0).cast("decimal(14,0)").alias("avg_age"))
 
@@ -74,7 +74,7 @@ def counts_by(adm: DataFrame, key: str, out: str = "total") -> DataFrame:
 
 
 def age_counts(adm: DataFrame) -> DataFrame:
-    """H4: admissions per age, oldest first."""
+    """Admissions per age, oldest first."""
     return counts_by(adm, "age").orderBy(F.col("age").desc_nulls_last())
 
 
@@ -82,7 +82,7 @@ AGE_COUNTS_SQL = "SELECT age, count(age) AS total FROM admissions GROUP BY 1"
 
 
 def busiest_ages(adm: DataFrame) -> DataFrame:
-    """H5: age counts, busiest first, numbered by position (a window over the small age table)."""
+    """Age counts, busiest first, numbered by position (a window over the small age table)."""
     order = [F.col("total").desc(), F.col("age").desc_nulls_last()]
     counted = counts_by(adm, "age")
     return counted.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
@@ -97,7 +97,7 @@ FROM (SELECT age, count(age) AS total FROM admissions GROUP BY 1)
 
 
 def age_ranking(adm: DataFrame) -> DataFrame:
-    """H6: ages whose count exceeds the age itself, dense-ranked by count then age."""
+    """Ages whose count exceeds the age itself, dense-ranked by count then age."""
     kept = counts_by(adm, "age").filter(F.col("age").isNotNull() & (F.col("total") > F.col("age")))
     w = Window.orderBy(F.col("total").desc(), F.col("age").desc())
     return kept.withColumn("ranking", F.dense_rank().over(w).cast("int")).orderBy("ranking")
@@ -110,7 +110,7 @@ FROM (SELECT age, count(age) AS total FROM admissions GROUP BY 1) WHERE age IS N
 
 
 def condition_counts(adm: DataFrame) -> DataFrame:
-    """H7: admissions per medical condition, most first."""
+    """Admissions per medical condition, most first."""
     return counts_by(adm, "medical_condition").orderBy(F.col("total").desc(), "medical_condition")
 
 
@@ -118,7 +118,7 @@ CONDITION_COUNTS_SQL = "SELECT medical_condition, count(medical_condition) AS to
 
 
 def medication_rank(adm: DataFrame) -> DataFrame:
-    """H8: medication counts ranked within each condition (ties share a rank, then skip)."""
+    """Medication counts ranked within each condition (ties share a rank, then skip)."""
     counted = adm.groupBy("medical_condition", "medication").agg(F.count("medication").alias("total"))
     w = Window.partitionBy("medical_condition").orderBy(F.col("total").desc())
     return counted.withColumn("rank_medicine", F.rank().over(w).cast("int")).orderBy(
@@ -134,7 +134,7 @@ FROM (SELECT medical_condition, medication, count(medication) AS total FROM admi
 
 
 def insurer_counts(adm: DataFrame) -> DataFrame:
-    """H9: admissions per insurer, most first."""
+    """Admissions per insurer, most first."""
     return counts_by(adm, "insurance_provider").orderBy(F.col("total").desc(), "insurance_provider")
 
 
@@ -142,7 +142,7 @@ INSURER_COUNTS_SQL = "SELECT insurance_provider, count(insurance_provider) AS to
 
 
 def hospital_counts(adm: DataFrame) -> DataFrame:
-    """H10: admissions per hospital, most first."""
+    """Admissions per hospital, most first."""
     return counts_by(adm, "hospital").orderBy(F.col("total").desc(), "hospital")
 
 
@@ -150,7 +150,7 @@ HOSPITAL_COUNTS_SQL = "SELECT hospital, count(hospital) AS total FROM admissions
 
 
 def billing_by_condition(adm: DataFrame) -> DataFrame:
-    """H11: mean bill per condition to two places."""
+    """Mean bill per condition to two places."""
     return adm.groupBy("medical_condition").agg(money(F.avg("billing_amount"), 2).alias("avg_billing")).orderBy(
         "medical_condition"
     )
@@ -163,7 +163,7 @@ FROM admissions GROUP BY 1
 
 
 def hospital_billing(adm: DataFrame) -> DataFrame:
-    """H12: each stay with its hospital's total of bills rounded to cents one by one.
+    """Each stay with its hospital's total of bills rounded to cents one by one.
 
     The hospital totals are aggregated (hospitals are skewed, so no window over
     raw rows) and joined back.
@@ -193,7 +193,7 @@ FROM admissions a LEFT JOIN t ON a.hospital IS NOT DISTINCT FROM t.hospital
 
 
 def patient_stays(adm: DataFrame) -> DataFrame:
-    """H13: every stay with its bill to cents and days in hospital."""
+    """Every stay with its bill to cents and days in hospital."""
     return adm.select(
         "admission_id", "name", "medical_condition", money("billing_amount", 2).alias("billing_amount"),
         "hospital", stay_days(adm).alias("total_hospitalized_days"),
@@ -209,7 +209,7 @@ FROM admissions
 
 
 def normal_discharges(adm: DataFrame) -> DataFrame:
-    """H14: stays whose test result is Normal in any letter case."""
+    """Stays whose test result is Normal in any letter case."""
     return (
         adm.filter(equals_ignore_case("test_results", "Normal"))
         .select(
@@ -228,7 +228,7 @@ FROM admissions WHERE lower(test_results) = 'normal'
 
 
 def blood_type_by_age(adm: DataFrame, lo: int = 20, hi: int = 45) -> DataFrame:
-    """H15: count of each blood type per age within ``[lo, hi]``."""
+    """Count of each blood type per age within ``[lo, hi]``."""
     return (
         adm.filter(F.col("age").between(lo, hi))
         .groupBy("age", "blood_type")
@@ -244,7 +244,7 @@ WHERE age BETWEEN 20 AND 45 GROUP BY 1, 2
 
 
 def universal_blood_counts(adm: DataFrame) -> DataFrame:
-    """H16: one row with the O- and AB+ counts; no row for an empty table. One pass."""
+    """One row with the O- and AB+ counts; no row for an empty table. One pass."""
     bt = F.lower("blood_type")
     return adm.agg(
         F.count("*").alias("_n"),
@@ -282,7 +282,7 @@ def _recipients(adm: DataFrame, name_pattern: str) -> DataFrame:
 
 def blood_matches(adm: DataFrame, name_pattern: str = DEFAULT_NAME_PATTERN,
                   donor_age: Sequence[int] = (20, 40)) -> DataFrame:
-    """H17: every O- donor in the age range paired with every AB+ recipient whose name matches.
+    """Every O- donor in the age range paired with every AB+ recipient whose name matches.
 
     The result is the full donor x recipient product, as asked. The side to
     broadcast is chosen from measured row counts; when neither side is small
@@ -364,7 +364,7 @@ FROM p WHERE rank <= 5
 
 
 def admissions_in_years(adm: DataFrame, years: Sequence[int] = (2024, 2025)) -> DataFrame:
-    """H18: admissions per hospital over the given years, written as date ranges so they reach the scan."""
+    """Admissions per hospital over the given years, written as date ranges so they reach the scan."""
     cond = None
     for y in sorted(set(years)):
         c = (F.col("date_of_admission") >= F.lit(f"{y}-01-01").cast("date")) & (
@@ -384,7 +384,7 @@ WHERE year(date_of_admission) IN (2024, 2025) GROUP BY 1
 
 
 def insurer_billing_range(adm: DataFrame) -> DataFrame:
-    """H19: mean, least and greatest bill per insurer, each to whole units."""
+    """Mean, least and greatest bill per insurer, each to whole units."""
     return adm.groupBy("insurance_provider").agg(
         money(F.avg("billing_amount"), 0).alias("average_amount"),
         money(F.min("billing_amount"), 0).alias("minimum_amount"),
@@ -402,7 +402,7 @@ FROM admissions GROUP BY 1
 
 
 def discharge_status(adm: DataFrame) -> DataFrame:
-    """H20: a status message from the test result (case-insensitive); other results give null."""
+    """A status message from the test result (case-insensitive); other results give null."""
     r = F.lower("test_results")
     status = (
         F.when(r == "inconclusive", STATUS_INCONCLUSIVE)
@@ -424,7 +424,7 @@ FROM admissions
 
 
 def blood_type_counts(adm: DataFrame) -> DataFrame:
-    """H21: admissions per blood type."""
+    """Admissions per blood type."""
     return adm.groupBy("blood_type").agg(F.count("blood_type").alias("total_patient")).orderBy("blood_type")
 
 
@@ -432,7 +432,7 @@ BLOOD_TYPE_COUNTS_SQL = "SELECT blood_type, count(blood_type) AS total_patient F
 
 
 def insurer_billing_total(adm: DataFrame) -> DataFrame:
-    """H22: bill total per insurer, rounded to cents after summing."""
+    """Bill total per insurer, rounded to cents after summing."""
     return adm.groupBy("insurance_provider").agg(
         money(F.sum("billing_amount"), 2, precision=28).alias("total_amount")
     ).orderBy("insurance_provider")

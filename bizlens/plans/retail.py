@@ -85,7 +85,7 @@ FROM r WHERE {where} GROUP BY {keys}
 
 
 def category_profit(lines):
-    """Q1: sales and profit per category and sub-category."""
+    """Sales and profit per category and sub-category."""
     return totals_by(lines, ["category", "sub_category"]).orderBy("category", "sub_category")
 
 
@@ -93,7 +93,7 @@ CATEGORY_PROFIT_SQL = _totals_sql("category, sub_category")
 
 
 def state_sales(lines):
-    """Q2: sales and profit per state."""
+    """Sales and profit per state."""
     return totals_by(lines, ["state"]).orderBy("state")
 
 
@@ -101,7 +101,7 @@ STATE_SALES_SQL = _totals_sql("state")
 
 
 def top_states(lines, k: int = 10):
-    """Q2: the ``k`` states with the highest sales."""
+    """The ``k`` states with the highest sales."""
     return totals_by(lines, ["state"]).orderBy(F.col("sales").desc(), "state").limit(k)
 
 
@@ -109,7 +109,7 @@ TOP_STATES_SQL = _totals_sql("state") + " ORDER BY sales DESC, state LIMIT 10"
 
 
 def ship_mode_profit(lines):
-    """Q6: sales and profit per ship mode."""
+    """Sales and profit per ship mode."""
     return totals_by(lines, ["ship_mode"]).orderBy("ship_mode")
 
 
@@ -117,7 +117,7 @@ SHIP_MODE_PROFIT_SQL = _totals_sql("ship_mode")
 
 
 def region_ship_mode(lines):
-    """Q7: sales and profit per region and ship mode."""
+    """Sales and profit per region and ship mode."""
     return totals_by(lines, ["region", "ship_mode"]).orderBy("region", "ship_mode")
 
 
@@ -125,7 +125,7 @@ REGION_SHIP_MODE_SQL = _totals_sql("region, ship_mode")
 
 
 def loss_products(lines, k: int = 10):
-    """Q4: the ``k`` product names with the lowest total profit, even if positive."""
+    """The ``k`` product names with the lowest total profit, even if positive."""
     return totals_by(lines, ["product_name"]).select("product_name", "sales", "profit").orderBy(
         F.col("profit").asc(), "product_name"
     ).limit(k)
@@ -135,7 +135,7 @@ LOSS_PRODUCTS_SQL = _totals_sql("product_name") + " ORDER BY profit, product_nam
 
 
 def top_customers(lines, k: int = 10):
-    """Q9: the ``k`` (customer id, name) groups with the highest total profit."""
+    """The ``k`` (customer id, name) groups with the highest total profit."""
     return (
         _not_null(lines, ["customer_id", "customer_name"])
         .groupBy("customer_id", "customer_name")
@@ -153,7 +153,7 @@ GROUP BY 1, 2 ORDER BY 3 DESC, 1, 2 LIMIT 10
 
 
 def discount_impact(lines):
-    """Q3: mean sales and profit per exact discount value."""
+    """Mean sales and profit per exact discount value."""
     return _not_null(lines, ["discount"]).groupBy("discount").agg(
         mean_of("sales").alias("avg_sales"), mean_of("profit").alias("avg_profit")
     ).orderBy("discount")
@@ -181,7 +181,7 @@ FROM r WHERE category IS NOT NULL AND discount IS NOT NULL GROUP BY 1, 2
 
 
 def delivery_time(lines):
-    """Q5: mean delivery days per ship mode (known days only, negative kept)."""
+    """Mean delivery days per ship mode (known days only, negative kept)."""
     return _not_null(lines, ["ship_mode"]).groupBy("ship_mode").agg(
         mean_of("delivery_days").alias("avg_delivery_days")
     ).orderBy("ship_mode")
@@ -208,7 +208,7 @@ FROM r WHERE segment IS NOT NULL AND ship_mode IS NOT NULL GROUP BY 1, 2
 
 
 def segment_value(lines):
-    """Q8: mean sales per line and number of lines per segment."""
+    """Mean sales per line and number of lines per segment."""
     return _not_null(lines, ["segment"]).groupBy("segment").agg(
         mean_of("sales").alias("avg_sales"), F.count("*").alias("line_count")
     ).orderBy("segment")
@@ -221,7 +221,7 @@ FROM r WHERE segment IS NOT NULL GROUP BY 1
 
 
 def repeat_customers(lines):
-    """Q10: per customer, distinct orders, mean discount and total profit."""
+    """Per customer, distinct orders, mean discount and total profit."""
     return _not_null(lines, ["customer_id"]).groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("order_count"),
         mean_of("discount").alias("avg_discount"),
@@ -238,7 +238,7 @@ FROM r WHERE customer_id IS NOT NULL GROUP BY 1
 
 
 def monthly_trend(lines):
-    """Q11: per order year and month, sums of sales, profit and discount rates."""
+    """Per order year and month, sums of sales, profit and discount rates."""
     return _not_null(lines, ["year", "month"]).groupBy("year", "month").agg(
         F.sum("sales").cast(SUM4).alias("sales"),
         F.sum("profit").cast(SUM4).alias("profit"),
@@ -254,7 +254,7 @@ FROM r WHERE year IS NOT NULL GROUP BY 1, 2
 
 
 def peak_months(lines, k: int = 10):
-    """Q12: the ``k`` year-months with the highest sales."""
+    """The ``k`` year-months with the highest sales."""
     return monthly_trend(lines).orderBy(F.col("sales").desc(), "year", "month").limit(k)
 
 
@@ -262,7 +262,7 @@ PEAK_MONTHS_SQL = MONTHLY_TREND_SQL + " ORDER BY sales DESC, year, month LIMIT 1
 
 
 def sales_per_unit(lines):
-    """Q13: sales, units and sales per unit for each sub-category."""
+    """Sales, units and sales per unit for each sub-category."""
     agg = _not_null(lines, ["sub_category"]).groupBy("sub_category").agg(
         F.sum("sales").cast(SUM4).alias("sales"), F.sum("quantity").cast("long").alias("quantity")
     )
@@ -278,7 +278,7 @@ FROM r WHERE sub_category IS NOT NULL GROUP BY 1
 
 
 def baskets(lines):
-    """Q14: product names of every order in ``row_id`` order, repeats kept.
+    """Product names of every order in ``row_id`` order, repeats kept.
 
     Names are collected as (row_id, name) structs so the order survives any
     partitioning; an order's lines are few, so each list is small.
@@ -299,7 +299,7 @@ WHERE order_id IS NOT NULL GROUP BY 1
 
 
 def profit_r2(lines, test_fraction: float = 0.2, seed: int = 0):
-    """Q15: held-out R squared of profit ~ sales + quantity + discount (least squares)."""
+    """Held-out R squared of profit ~ sales + quantity + discount (least squares)."""
     features = ["sales", "quantity", "discount"]
     usable = _not_null(lines, features + ["profit"])
     split = with_split(usable, ["row_id"], test_fraction, seed).persist()

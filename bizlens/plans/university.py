@@ -34,7 +34,7 @@ MAX_NAME = 100
 
 
 def student_departments(students: DataFrame, departments: DataFrame) -> DataFrame:
-    """U1: each student with a known department and that department's name."""
+    """Each student with a known department and that department's name."""
     return students.join(departments, "department_id").select(
         "student_id", "name", "age", "department_name"
     ).orderBy("student_id")
@@ -46,7 +46,7 @@ SELECT s.student_id, s.name, s.age, d.department_name FROM students s JOIN depar
 
 
 def students_in_course(students: DataFrame, courses: DataFrame, course: str = DEFAULT_COURSE) -> DataFrame:
-    """U2: the students of every enrolment in ``course`` (case ignored, padding kept)."""
+    """The students of every enrolment in ``course`` (case ignored, padding kept)."""
     return (
         courses.filter(equals_ignore_case("course_name", course))
         .join(students, "student_id")
@@ -70,7 +70,7 @@ def _sizes(students: DataFrame, departments: DataFrame) -> DataFrame:
 
 
 def department_sizes(students: DataFrame, departments: DataFrame) -> DataFrame:
-    """U3: students per department name, departments without students included (0)."""
+    """Students per department name, departments without students included (0)."""
     return _sizes(students, departments).orderBy(F.col("student_count").desc(), "department_name")
 
 
@@ -82,7 +82,7 @@ LEFT JOIN students s ON s.department_id = d.department_id GROUP BY 1
 
 
 def courses_of_student(students: DataFrame, courses: DataFrame, name: str = DEFAULT_STUDENT) -> DataFrame:
-    """U4: every enrolment of the students with this whole name (case ignored)."""
+    """Every enrolment of the students with this whole name (case ignored)."""
     named = students.filter(equals_ignore_case("name", name)).select("student_id")
     return courses.join(named, "student_id").select("course_id", "student_id", "course_name").orderBy("course_id")
 
@@ -98,7 +98,7 @@ def _enrolment_counts(courses: DataFrame) -> DataFrame:
 
 
 def multi_course_students(students: DataFrame, courses: DataFrame) -> DataFrame:
-    """U5: students with more than one enrolment and their count."""
+    """Students with more than one enrolment and their count."""
     return (
         students.join(_enrolment_counts(courses), "student_id")
         .filter(F.col("_n") > 1)
@@ -114,7 +114,7 @@ GROUP BY s.student_id, s.name HAVING count(*) > 1
 
 
 def average_age(students: DataFrame, departments: DataFrame) -> DataFrame:
-    """U6: mean student age per department name; empty departments are absent."""
+    """Mean student age per department name; empty departments are absent."""
     return (
         students.join(departments, "department_id")
         .groupBy("department_name")
@@ -130,7 +130,7 @@ FROM students s JOIN departments d USING (department_id) GROUP BY 1
 
 
 def largest_department(students: DataFrame, departments: DataFrame) -> DataFrame:
-    """U7: name of the department with most students (ties by name); none without students."""
+    """Name of the department with most students (ties by name); none without students."""
     return (
         _sizes(students, departments)
         .filter(F.col("student_count") > 0)
@@ -150,7 +150,7 @@ SELECT department_name FROM (
 
 
 def unenrolled_students(students: DataFrame, courses: DataFrame) -> DataFrame:
-    """U8: students with no enrolment (an anti-join; null enrolments are ignored)."""
+    """Students with no enrolment (an anti-join; null enrolments are ignored)."""
     enrolled = courses.select("student_id").filter(F.col("student_id").isNotNull())
     return students.join(enrolled, "student_id", "left_anti").select("student_id", "name").orderBy("student_id")
 
@@ -162,7 +162,7 @@ WHERE NOT EXISTS (SELECT 1 FROM courses c WHERE c.student_id = s.student_id)
 
 
 def course_counts(students: DataFrame, courses: DataFrame) -> DataFrame:
-    """U9: enrolments per student, 0 included."""
+    """Enrolments per student, 0 included."""
     return (
         students.join(_enrolment_counts(courses), "student_id", "left")
         .select("student_id", "name", F.coalesce("_n", F.lit(0)).cast("long").alias("total_courses"))
@@ -178,7 +178,7 @@ FROM students s LEFT JOIN courses c USING (student_id) GROUP BY s.student_id, s.
 
 def department_course_search(students: DataFrame, departments: DataFrame, courses: DataFrame,
                              department: str = DEFAULT_DEPARTMENT, pattern: str = DEFAULT_PATTERN) -> DataFrame:
-    """U10: students of ``department`` once per enrolment in a course matching ``pattern``."""
+    """Students of ``department`` once per enrolment in a course matching ``pattern``."""
     dept = departments.filter(equals_ignore_case("department_name", department)).select("department_id").distinct()
     members = students.join(dept, "department_id").select("student_id", "name")
     matching = courses.filter(like_ignore_case("course_name", pattern)).select("course_id", "student_id")
@@ -237,7 +237,7 @@ UNION ALL SELECT 'course_student_fk', 'courses', count(*) FROM courses c
 
 def university_report(students: DataFrame, departments: DataFrame, courses: DataFrame,
                       name: str = DEFAULT_STUDENT, database: str = "university", parallelism: int = 4) -> DataFrame:
-    """Create keyed department, student and course tables, load them, check them, run U1-U10.
+    """Create keyed department, student and course tables, load them, check them, run the ten queries.
 
     Violations are reported and never stop the queries. Returns (report, rows).
     """
