@@ -1,4 +1,5 @@
-"""Insurance enrollment: loading the five tables and checking their keys and references.
+"""Insurance enrollment: loading the five tables, checking their keys and references,
+timing discrepancy resolution and rebuilding user sessions from the audit log.
 
 Members, plans, enrollments, the discrepancies raised on them and the audit
 log of user actions. Loading does not enforce keys and does not assume date
@@ -7,8 +8,10 @@ order; the integrity job counts what a relational schema would have refused.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from bizlens.operators.quantiles import exact_quantile
 from bizlens.operators.quality import count_rows, foreign_key_violations, key_violation_count, rule_table
 from bizlens.sources.catalog import append_rows, create_table, table_row_counts
 from bizlens.sources.tables import SCHEMAS, read_table
@@ -75,6 +78,151 @@ INTEGRITY_SQL = "\nUNION ALL ".join(
 LOAD_SQL = "\nUNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in TABLES)
 
 
+# --------------------------------------------------------------------------- discrepancy resolution
+
+def discrepancy_resolution(discrepancies: DataFrame) -> DataFrame:
+    """How long each issue type takes to resolve, in days from ``reported_on`` to ``resolved_on``.
+
+    Per issue type: all issues, open ones (no ``resolved_on``), ones resolved
+    before they were reported (``invalid_dates``, left out of the timings), the
+    resolved ones that are timed, and their mean, median and 90th-percentile
+    days (linear interpolation between order statistics). The quantiles are
+    exact without holding an issue type's rows in one buffer.
+    """
+    days = F.datediff("resolved_on", "reported_on")
+    d = discrepancies.select("issue_type", "resolved_on", days.alias("_days"))
+    counts = d.groupBy("issue_type").agg(
+        F.count("*").alias("issues"),
+        F.count_if(F.col("resolved_on").isNull()).alias("open_issues"),
+        F.count_if(F.col("_days") < 0).alias("invalid_dates"),
+        F.count_if(F.col("_days") >= 0).alias("resolved_issues"),
+        F.avg(F.when(F.col("_days") >= 0, F.col("_days"))).alias("mean_days"),
+    )
+    # Two key columns keep a null issue type a group of its own in the quantile joins.
+    keyed = d.filter(F.col("_days") >= 0).select(
+        F.col("issue_type").isNull().alias("_null"), F.coalesce("issue_type", F.lit("")).alias("_it"), "_days"
+    )
+    keys = ["_null", "_it"]
+    med = exact_quantile(keyed, "_days", 0.5, by=keys).withColumnRenamed("threshold", "median_days")
+    p90 = exact_quantile(keyed, "_days", 0.9, by=keys).withColumnRenamed("threshold", "p90_days")
+    counts = counts.withColumns(
+        {"_null": F.col("issue_type").isNull(), "_it": F.coalesce("issue_type", F.lit(""))}
+    )
+    return (
+        counts.join(med, keys, "left").join(p90, keys, "left")
+        .select("issue_type", "issues", "open_issues", "invalid_dates", "resolved_issues",
+                "mean_days", "median_days", "p90_days")
+        .orderBy(F.col("issue_type").asc_nulls_last())
+    )
+
+
+DISCREPANCY_RESOLUTION_SQL = """
+WITH d AS (SELECT issue_type, resolved_on, date_diff('day', reported_on, resolved_on) AS days FROM discrepancies)
+SELECT issue_type, count(*) AS issues,
+  count(*) FILTER (WHERE resolved_on IS NULL) AS open_issues,
+  count(*) FILTER (WHERE days < 0) AS invalid_dates,
+  count(*) FILTER (WHERE days >= 0) AS resolved_issues,
+  avg(days) FILTER (WHERE days >= 0) AS mean_days,
+  quantile_cont(days, 0.5) FILTER (WHERE days >= 0) AS median_days,
+  quantile_cont(days, 0.9) FILTER (WHERE days >= 0) AS p90_days
+FROM d GROUP BY issue_type
+"""
+
+
+# --------------------------------------------------------------------------- user sessions
+
+LOGIN, LOGOUT = "LOGIN", "LOGOUT"
+
+
+def user_sessions(audit_log: DataFrame) -> DataFrame:
+    """User sessions from the audit log: each LOGIN opens one, the next LOGOUT closes it.
+
+    Events are ordered per user by ``action_timestamp`` (then ``audit_id`` and
+    action), not by arrival, so late rows land in the session they belong to.
+    Action types are compared trimmed and upper-cased. Per session: login and
+    logout times (no logout before the next login leaves it open, with null
+    ``logout_at`` and ``duration_seconds``), the other actions in between, and
+    the actions logged after the logout but before the next login (a sign of
+    a shared or hijacked session). Events before a user's first login belong
+    to no session; rows without user or timestamp are left out.
+
+    A user's events are numbered in day slices: running login and logout
+    counts within each user-day, offset by the counts of the user's earlier
+    days (a window over one row per user-day). No task ever holds all of a busy
+    user's events, and sessions are then plain partial aggregates.
+    """
+    act = F.upper(F.trim("action_type"))
+    ev = audit_log.filter(F.col("user_id").isNotNull() & F.col("action_timestamp").isNotNull()).select(
+        "user_id", "audit_id", "action_timestamp", act.alias("_act"),
+        F.to_date("action_timestamp").alias("_day"),
+    ).withColumns(
+        {"_in": F.coalesce((F.col("_act") == LOGIN).cast("long"), F.lit(0)),
+         "_out": F.coalesce((F.col("_act") == LOGOUT).cast("long"), F.lit(0))}
+    )
+    per_day = ev.groupBy("user_id", "_day").agg(F.sum("_in").alias("_din"), F.sum("_out").alias("_dout"))
+    earlier = Window.partitionBy("user_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select(
+        "user_id", "_day",
+        F.coalesce(F.sum("_din").over(earlier), F.lit(0)).alias("_in0"),
+        F.coalesce(F.sum("_dout").over(earlier), F.lit(0)).alias("_out0"),
+    )
+    running = Window.partitionBy("user_id", "_day").orderBy(
+        "action_timestamp", "audit_id", "_act"
+    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = ev.withColumns(
+        {"_n": F.sum("_in").over(running), "_l": F.sum("_out").over(running)}
+    ).join(offsets, ["user_id", "_day"]).select(
+        "user_id", "action_timestamp", "_act",
+        (F.col("_n") + F.col("_in0")).alias("_n"), (F.col("_l") + F.col("_out0")).alias("_l"),
+    )
+    other = ~F.coalesce(F.col("_act").isin(LOGIN, LOGOUT), F.lit(False))
+    # Rows sharing a logout count: the login's level holds the actions before the first logout.
+    levels = numbered.filter(F.col("_n") >= 1).groupBy("user_id", "_n", "_l").agg(
+        F.min(F.when(F.col("_act") == LOGIN, F.col("action_timestamp"))).alias("_login"),
+        F.min(F.when(F.col("_act") == LOGOUT, F.col("action_timestamp"))).alias("_logout"),
+        F.count_if(other).alias("_acts"),
+    )
+    sessions = levels.groupBy("user_id", "_n").agg(
+        F.min("_login").alias("login_at"),
+        F.min("_logout").alias("logout_at"),
+        F.min(F.struct("_l", "_acts")).alias("_first"),
+        F.sum("_acts").alias("_all"),
+    )
+    duration = F.unix_micros("logout_at") - F.unix_micros("login_at")
+    return sessions.select(
+        "user_id", F.col("_n").alias("session_no"), "login_at", "logout_at",
+        (duration / F.lit(1_000_000.0)).alias("duration_seconds"),
+        F.col("_first._acts").alias("actions"),
+        (F.col("_all") - F.col("_first._acts")).alias("actions_after_logout"),
+    )
+
+
+USER_SESSIONS_SQL = """
+WITH ev AS (
+  SELECT user_id, audit_id, action_timestamp, upper(trim(action_type)) AS act FROM audit_log
+  WHERE user_id IS NOT NULL AND action_timestamp IS NOT NULL
+), numbered AS (
+  SELECT *,
+    sum(CASE WHEN act = 'LOGIN' THEN 1 ELSE 0 END) OVER w AS n,
+    sum(CASE WHEN act = 'LOGOUT' THEN 1 ELSE 0 END) OVER w AS l
+  FROM ev
+  WINDOW w AS (PARTITION BY user_id ORDER BY action_timestamp NULLS FIRST, audit_id NULLS FIRST, act NULLS FIRST
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), s AS (
+  SELECT user_id, n, min(l) AS l0,
+    min(action_timestamp) FILTER (WHERE act = 'LOGIN') AS login_at,
+    min(action_timestamp) FILTER (WHERE act = 'LOGOUT') AS logout_at
+  FROM numbered WHERE n >= 1 GROUP BY 1, 2
+)
+SELECT s.user_id, CAST(s.n AS BIGINT) AS session_no, login_at, logout_at,
+  (epoch_us(logout_at) - epoch_us(login_at)) / 1000000.0 AS duration_seconds,
+  count(*) FILTER (WHERE coalesce(act NOT IN ('LOGIN', 'LOGOUT'), true) AND x.l = s.l0) AS actions,
+  count(*) FILTER (WHERE coalesce(act NOT IN ('LOGIN', 'LOGOUT'), true) AND x.l > s.l0) AS actions_after_logout
+FROM s JOIN numbered x ON x.user_id = s.user_id AND x.n = s.n
+GROUP BY s.user_id, s.n, login_at, logout_at
+"""
+
+
 # --------------------------------------------------------------------------- jobs over a table folder
 
 
@@ -89,3 +237,10 @@ def enrollment_load(spark, tables_dir):
 def enrollment_integrity(spark, tables_dir):
     return integrity(_tables(spark, tables_dir))
 
+
+def enrollment_discrepancy_resolution(spark, tables_dir):
+    return discrepancy_resolution(read_table(spark, tables_dir, "discrepancies"))
+
+
+def audit_log_sessions(spark, tables_dir):
+    return user_sessions(read_table(spark, tables_dir, "audit_log"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions.dates import month_start, year_month, year_quarter
@@ -444,6 +444,66 @@ FROM fin WHERE approved_by IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 3 DESC, 1
 """
 
 
+def approver_concentration(fin: DataFrame) -> DataFrame:
+    """Per department: the share of its debit approved by its busiest approver by value.
+
+    A segregation-of-duties check: a department whose spending is signed off
+    by one person is riskier. ``total_debit`` counts every debit row of the
+    department, unapproved ones (``unapproved_debit``) included; the top
+    approver is the one with the largest approved debit, ties by approver
+    code. ``top_share_pct`` is null when the department has no debit amount.
+    Aggregates (department x approver) first, so a hot department is
+    combined on the map side; the ranking runs over those few rows.
+    """
+    debit = fin.filter(F.col("is_debit") & F.col("department").isNotNull())
+    per = debit.groupBy("department", "approved_by").agg(F.sum("amount").alias("_d"))
+    totals = per.groupBy("department").agg(
+        _zero_sum("_d").alias("total_debit"),
+        _zero_sum("_d", F.col("approved_by").isNull()).alias("unapproved_debit"),
+        F.count("approved_by").alias("approvers"),
+    )
+    w = Window.partitionBy("department").orderBy(F.col("_d").desc(), F.col("approved_by").asc())
+    top = (
+        per.filter(F.col("approved_by").isNotNull())
+        .withColumn("_r", F.row_number().over(w))
+        .filter(F.col("_r") == 1)
+        .select("department", F.col("approved_by").alias("top_approver"),
+                F.col("_d").cast(MONEY).alias("top_approver_debit"))
+    )
+    share = F.when(
+        F.col("total_debit") != 0,
+        F.round(F.lit(100.0) * F.col("top_approver_debit").cast("double") / F.col("total_debit").cast("double"), 4),
+    )
+    return (
+        totals.join(top, "department", "left")
+        .select("department", "total_debit", "top_approver", "top_approver_debit",
+                share.alias("top_share_pct"), "approvers", "unapproved_debit")
+        .orderBy(F.col("top_share_pct").desc_nulls_last(), "department")
+    )
+
+
+APPROVER_CONCENTRATION_SQL = LEDGER_PREPARED_SQL + """
+, per AS (
+  SELECT department, approved_by, sum(amount) AS d FROM fin
+  WHERE is_debit AND department IS NOT NULL GROUP BY 1, 2
+), totals AS (
+  SELECT department, CAST(coalesce(sum(d), 0) AS DECIMAL(28,2)) AS total_debit,
+    CAST(coalesce(sum(CASE WHEN approved_by IS NULL THEN d END), 0) AS DECIMAL(28,2)) AS unapproved_debit,
+    count(approved_by) AS approvers
+  FROM per GROUP BY 1
+), top AS (
+  SELECT department, approved_by AS top_approver, CAST(d AS DECIMAL(28,2)) AS top_approver_debit
+  FROM (SELECT *, row_number() OVER (PARTITION BY department ORDER BY d DESC, approved_by) AS r
+        FROM per WHERE approved_by IS NOT NULL) WHERE r = 1
+)
+SELECT t.department, total_debit, top_approver, top_approver_debit,
+  CASE WHEN total_debit <> 0 THEN round(100.0 * CAST(top_approver_debit AS DOUBLE) / CAST(total_debit AS DOUBLE), 4) END
+    AS top_share_pct,
+  approvers, unapproved_debit
+FROM totals t LEFT JOIN top USING (department)
+"""
+
+
 # --------------------------------------------------------------------------- non-operational
 
 def non_operational_share(fin: DataFrame, categories: Sequence[str] = NON_OPERATIONAL) -> DataFrame:
@@ -909,6 +969,10 @@ def fin_top_approvers(spark, tables_dir):
     return top_approvers(_fin(spark, tables_dir))
 
 
+def fin_approver_concentration(spark, tables_dir):
+    return approver_concentration(_fin(spark, tables_dir))
+
+
 def fin_non_operational_share(spark, tables_dir):
     return non_operational_share(_fin(spark, tables_dir))
 

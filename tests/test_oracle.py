@@ -24,6 +24,7 @@ _SPECIAL = {
     (finance, "PREPARE_LEDGER_SQL"): "fin_prepare",
     (retail, "PREPARE_ORDER_LINES_SQL"): "retail_prepare",
     (university, "INTEGRITY_SQL"): "uni_integrity",
+    (enrollment, "USER_SESSIONS_SQL"): "audit_log_sessions",
 }
 for _mod, _prefix in _PREFIX.items():
     for _name in sorted(dir(_mod)):

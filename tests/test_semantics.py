@@ -13,7 +13,7 @@ from bizlens.functions.bins import bin_column
 from bizlens.functions.dates import parse_date, require_parseable
 from bizlens.operators.quantiles import approx_quantile, exact_quantile
 from bizlens.operators.stats import histogram, trend_slope
-from bizlens.plans import customers, finance, healthcare, retail, university
+from bizlens.plans import customers, enrollment, finance, healthcare, retail, university
 
 LEDGER = (
     "txn_id bigint, txn_date date, account_name string, department string, txn_type string, "
@@ -288,3 +288,48 @@ def test_exact_quantile_settles_single_value_brackets(spark):
     df = spark.createDataFrame([(1.0,)] * 300 + [(2.0,)] * 5 + [(0.5,)] * 2, "x double")
     got = exact_quantile(df, "x", 0.5, max_bracket=10, buckets=4).collect()[0].threshold
     assert got == 1.0
+
+
+def test_user_sessions_by_event_time(spark):
+    def ts(day, hour):
+        return dt.datetime(2024, 3, day, hour)
+
+    rows = [
+        (1, "u1", "update", ts(1, 8)),    # before the first login: in no session
+        (2, "u1", " login ", ts(1, 9)),
+        (3, "u1", "INSERT", ts(1, 22)),
+        (4, "u1", "LOGOUT", ts(2, 1)),    # the session crosses midnight
+        (5, "u1", "DELETE", ts(2, 2)),    # after the logout, before the next login
+        (6, "u1", "LOGIN", ts(3, 9)),     # never closed
+        (7, "u1", "UPDATE", ts(3, 10)),
+        (8, "u2", "LOGIN", ts(1, 9)),
+        (9, None, "LOGIN", ts(1, 9)),
+        (10, "u2", "LOGOUT", None),
+    ]
+    # Arrival order differs from event order.
+    log = spark.createDataFrame(list(reversed(rows)),
+                                "audit_id bigint, user_id string, action_type string, action_timestamp timestamp")
+    got = {(r.user_id, r.session_no): r for r in enrollment.user_sessions(log).collect()}
+    assert sorted(got) == [("u1", 1), ("u1", 2), ("u2", 1)]
+    first = got[("u1", 1)]
+    assert first.login_at == ts(1, 9) and first.logout_at == ts(2, 1)
+    assert first.duration_seconds == 16 * 3600.0
+    assert (first.actions, first.actions_after_logout) == (1, 1)
+    second = got[("u1", 2)]
+    assert second.logout_at is None and second.duration_seconds is None
+    assert (second.actions, second.actions_after_logout) == (1, 0)
+    assert got[("u2", 1)].logout_at is None
+
+
+def test_discrepancy_resolution_quantiles(spark):
+    def d(day):
+        return dt.date(2024, 1, day)
+
+    rows = [(1, "A", d(1), d(2)), (2, "A", d(1), d(5)), (3, "A", d(1), d(11)),
+            (4, "A", d(10), d(1)), (5, "A", d(1), None), (6, None, d(1), d(3))]
+    df = spark.createDataFrame(rows, "discrepancy_id bigint, issue_type string, reported_on date, resolved_on date")
+    got = {r.issue_type: r for r in enrollment.discrepancy_resolution(df).collect()}
+    a = got["A"]
+    assert (a.issues, a.open_issues, a.invalid_dates, a.resolved_issues) == (5, 1, 1, 3)
+    assert a.median_days == 4.0 and a.p90_days == pytest.approx(4 + 0.8 * 6)
+    assert got[None].median_days == 2.0
