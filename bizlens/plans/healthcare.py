@@ -317,27 +317,32 @@ def ranked_blood_matches(adm: DataFrame, name_pattern: str = DEFAULT_NAME_PATTER
                          donor_age: Sequence[int] = (20, 40)) -> DataFrame:
     """The ``k`` best donors for each matching recipient: same hospital first, then donor id.
 
-    Never forms the full donor x recipient product. Any donor in a recipient's
-    top ``k`` is among the first ``k`` donors of its own hospital, so the
-    candidates are each hospital's first ``k`` donors (``k`` x hospitals rows;
-    the per-hospital limit is applied on the map side before the shuffle).
-    That short list, checked for size, is broadcast to the recipients.
+    Never forms the donor x recipient product. Any donor in a recipient's top
+    ``k`` is among the first ``k`` donors of its own hospital, so only that
+    short list (``k`` rows per hospital, cut on the map side before the
+    shuffle) is searched. A recipient's own-hospital candidates come from an
+    equi-join on the hospital, at most ``k`` rows. Its other-hospital
+    candidates are the first ``2k`` rows of the short list overall: no
+    hospital has more than ``k`` rows there, so they always hold the first
+    ``k`` donors outside any one hospital. That fixed ``2k``-row list is
+    broadcast; each recipient sees at most ``3k`` candidates.
     """
-    donors = _donors(adm, donor_age)
+    order = ["donor_id", "donor_name", "donor_age"]
+    donors = _donors(adm, donor_age).select("donor_id", "donor_name", "donor_age", "donor_hospital")
     recipients = (
         _recipients(adm, name_pattern)
         .select("receiver_id", "receiver_name", "receiver_hospital")
         .dropDuplicates(["receiver_id"])
     )
-    by_hospital = Window.partitionBy("donor_hospital").orderBy("donor_id")
+    by_hospital = Window.partitionBy("donor_hospital").orderBy(*order)
     shortlist = donors.withColumn("_r", F.row_number().over(by_hospital)).filter(F.col("_r") <= k).drop("_r")
-    shortlist = shortlist.select("donor_id", "donor_name", "donor_age", "donor_hospital")
-    size = shortlist.count()
-    short = F.broadcast(shortlist) if size <= BROADCAST_ROWS else shortlist
-    cand = recipients.crossJoin(short).withColumn(
+    same = recipients.join(shortlist, F.col("receiver_hospital") == F.col("donor_hospital"))
+    first = F.broadcast(shortlist.orderBy(*order).limit(2 * k))
+    other = recipients.join(first, F.col("receiver_hospital") != F.col("donor_hospital"))
+    cand = same.unionByName(other).withColumn(
         "same_hospital", F.col("receiver_hospital") == F.col("donor_hospital")
     )
-    w = Window.partitionBy("receiver_id").orderBy(F.col("same_hospital").desc(), "donor_id")
+    w = Window.partitionBy("receiver_id").orderBy(F.col("same_hospital").desc(), *order)
     ranked = cand.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
     return ranked.select(
         "receiver_id", "rank", "donor_id", "same_hospital", "donor_name", "donor_age", "donor_hospital",

@@ -191,6 +191,32 @@ def test_donor_matching_age_bounds_and_ranking(spark):
     assert sorted((r.receiver_id, r.donor_id, r.same_hospital) for r in ranked) == [(6, 3, True), (7, 2, True)]
 
 
+@pytest.mark.parametrize("k", [1, 3, 5])
+def test_ranked_donors_match_brute_force(spark, k):
+    # Made-up admissions: one hospital holds most donors and the lowest ids, so
+    # recipients elsewhere must reach past it for their other-hospital donors.
+    rng = np.random.default_rng(k)
+    hospitals = ["H0"] * 6 + ["H1", "H2", "H3", None]
+    rows = []
+    for i in range(300):
+        hot = i < 40
+        blood = "O-" if hot or rng.random() < 0.5 else rng.choice(["AB+", "ab+", "A+"])
+        hosp = "H0" if hot else hospitals[rng.integers(len(hospitals))]
+        name = ("Mor" if rng.random() < 0.7 else "Lee") + str(i)
+        rows.append((i + 1, name, int(rng.integers(15, 45)), str(blood), hosp))
+    adm = spark.createDataFrame(rows, "admission_id bigint, name string, age int, blood_type string, hospital string")
+    donors = [r for r in rows if r[3] == "O-" and 20 <= r[2] <= 40 and r[4] is not None]
+    want = set()
+    for rid, name, _, blood, hosp in rows:
+        if blood.lower() != "ab+" or not name.lower().startswith("mor") or hosp is None:
+            continue
+        ranked = sorted(donors, key=lambda d: (d[4] != hosp, d[0]))[:k]
+        want |= {(rid, i + 1, d[0], d[4] == hosp) for i, d in enumerate(ranked)}
+    got = {(r.receiver_id, r.rank, r.donor_id, r.same_hospital)
+           for r in healthcare.ranked_blood_matches(adm, "^mor", k=k).collect()}
+    assert got == want and len(want) > 0
+
+
 def university_seed(spark):
     # Made-up sample departments, students and enrolments.
     departments = spark.createDataFrame(
