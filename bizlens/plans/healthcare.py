@@ -477,6 +477,80 @@ def grouping_collated(adm: DataFrame, columns: Sequence[str] = COLLATED_COLUMNS,
     return out.orderBy("attribute", F.col("admissions").desc(), "value")
 
 
+# --------------------------------------------------------------------------- readmissions
+
+READMISSION_DAYS = 30
+
+
+def readmissions(adm: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
+    """Readmissions within ``days`` of a discharge, per hospital and condition of the discharging stay.
+
+    A patient is a name (trimmed, any letter case) with an age. A stay with a
+    discharge date counts as readmitted when another stay of the same patient
+    (another row, repeats included) was admitted 0 to ``days`` days after that
+    discharge, at any hospital. Per hospital and condition: discharges,
+    readmitted discharges, distinct patients readmitted and the rate in
+    percent. Stays without name, age or discharge date are not counted.
+
+    No per-patient window over stays and no self-join: admissions are counted
+    per patient-day, discharge days are added to that timeline, and a range
+    window sums the admissions in [discharge, discharge + ``days``]. A
+    patient's timeline is bounded by the calendar, not by their number of
+    stays, so a patient key holding a large share of the rows stays cheap.
+    """
+    s = adm.filter(F.col("name").isNotNull() & F.col("age").isNotNull()).select(
+        F.lower(F.trim("name")).alias("_p"), "age", "hospital", "medical_condition",
+        F.unix_date("date_of_admission").alias("_a"), F.unix_date("discharge_date").alias("_d"),
+    )
+    patient = ["_p", "age"]
+    arrivals = s.filter(F.col("_a").isNotNull()).groupBy(*patient, F.col("_a").alias("_day")).agg(
+        F.count("*").alias("_n")
+    )
+    # A discharging stay whose own admission falls in its window must not count itself.
+    own = F.coalesce((F.col("_a") - F.col("_d")).between(0, days), F.lit(False))
+    stays = s.filter(F.col("_d").isNotNull()).groupBy(
+        *patient, F.col("_d").alias("_day"), own.alias("_self"), "hospital", "medical_condition"
+    ).agg(F.count("*").alias("_stays"))
+    probes = stays.select(*patient, "_day", F.lit(0).cast("long").alias("_n"))
+    ahead = Window.partitionBy(*patient).orderBy("_day").rangeBetween(0, days)
+    timeline = (
+        arrivals.unionByName(probes).groupBy(*patient, "_day").agg(F.sum("_n").alias("_n"))
+        .select(*patient, "_day", F.sum("_n").over(ahead).alias("_ahead"))
+    )
+    back = stays.join(timeline, [*patient, "_day"]).withColumn(
+        "_re", (F.col("_ahead") - F.col("_self").cast("long")) > 0
+    )
+    out = back.groupBy("hospital", "medical_condition").agg(
+        F.sum("_stays").alias("discharges"),
+        F.coalesce(F.sum(F.when(F.col("_re"), F.col("_stays"))), F.lit(0)).alias("readmissions"),
+        F.count_distinct(F.when(F.col("_re"), F.col("_p")), F.when(F.col("_re"), F.col("age")))
+        .alias("readmitted_patients"),
+    )
+    rate = F.round(F.lit(100.0) * F.col("readmissions") / F.col("discharges"), 2)
+    return out.withColumn("readmission_rate_pct", rate).orderBy(
+        F.col("readmission_rate_pct").desc(), "hospital", "medical_condition"
+    )
+
+
+READMISSIONS_SQL = """
+WITH a AS (
+  SELECT row_number() OVER () AS rid, lower(trim(name)) AS p, age, date_of_admission AS adm,
+    discharge_date AS dis, hospital, medical_condition
+  FROM admissions WHERE name IS NOT NULL AND age IS NOT NULL
+), f AS (
+  SELECT s.p, s.age, s.hospital, s.medical_condition,
+    EXISTS (SELECT 1 FROM a t WHERE t.p = s.p AND t.age = s.age AND t.rid <> s.rid
+            AND date_diff('day', s.dis, t.adm) BETWEEN 0 AND 30) AS readmitted
+  FROM a s WHERE s.dis IS NOT NULL
+)
+SELECT hospital, medical_condition, count(*) AS discharges,
+  count(*) FILTER (WHERE readmitted) AS readmissions,
+  count(DISTINCT CASE WHEN readmitted THEN p || '|' || CAST(age AS VARCHAR) END) AS readmitted_patients,
+  round(100.0 * count(*) FILTER (WHERE readmitted) / count(*), 2) AS readmission_rate_pct
+FROM f GROUP BY 1, 2
+"""
+
+
 # --------------------------------------------------------------------------- the SQL job
 
 QUERIES = (
@@ -625,5 +699,9 @@ def health_grouping_collated(spark, tables_dir):
     return grouping_collated(_adm(spark, tables_dir))
 
 
+def health_readmissions(spark, tables_dir):
+    return readmissions(_adm(spark, tables_dir))
+
+
 def health_admissions_report(spark, tables_dir):
     return admissions_report(_adm(spark, tables_dir))

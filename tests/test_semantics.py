@@ -359,3 +359,46 @@ def test_discrepancy_resolution_quantiles(spark):
     assert (a.issues, a.open_issues, a.invalid_dates, a.resolved_issues) == (5, 1, 1, 3)
     assert a.median_days == 4.0 and a.p90_days == pytest.approx(4 + 0.8 * 6)
     assert got[None].median_days == 2.0
+
+
+def test_readmissions_match_brute_force(spark):
+    # Made-up stays: one patient (in several letter cases) holds a third of the
+    # rows, some rows repeat, some dates are missing or reversed.
+    rng = np.random.default_rng(7)
+    base = dt.date(2024, 1, 1)
+    rows = []
+    for i in range(600):
+        hot = i % 3 == 0
+        name = rng.choice(["ann lee", "ANN LEE", " Ann Lee"]) if hot else f"p{rng.integers(40)}"
+        age = 50 if hot else int(rng.integers(30, 33))
+        adm_day = int(rng.integers(0, 200))
+        stay = int(rng.integers(-2, 10))
+        a = None if rng.random() < 0.03 else base + dt.timedelta(days=adm_day)
+        d = None if rng.random() < 0.05 else base + dt.timedelta(days=adm_day + stay)
+        row = (i + 1, str(name), age, a, d, str(rng.choice(["H1", "H2"])), str(rng.choice(["Flu", "Asthma"])))
+        rows.append(row)
+        if rng.random() < 0.05:
+            rows.append(row)
+    rows.append((9999, None, 40, base, base, "H1", "Flu"))
+    adm = spark.createDataFrame(
+        rows, "admission_id bigint, name string, age int, date_of_admission date, discharge_date date, "
+              "hospital string, medical_condition string")
+    keyed = [(n, (r[1].strip().lower(), r[2]), r) for n, r in enumerate(rows) if r[1] is not None]
+    want = {}
+    for n, key, r in keyed:
+        if r[4] is None:
+            continue
+        again = any(m != n and k == key and o[3] is not None and 0 <= (o[3] - r[4]).days <= 30
+                    for m, k, o in keyed)
+        g = want.setdefault((r[5], r[6]), [0, 0, set()])
+        g[0] += 1
+        if again:
+            g[1] += 1
+            g[2].add(key)
+    got = {(r.hospital, r.medical_condition): r for r in healthcare.readmissions(adm).collect()}
+    assert set(got) == set(want)
+    for k, (n, re, pats) in want.items():
+        r = got[k]
+        assert (r.discharges, r.readmissions, r.readmitted_patients) == (n, re, len(pats))
+        assert r.readmission_rate_pct == round(100.0 * re / n, 2)
+    assert sum(g[1] for g in want.values()) > 0
