@@ -340,6 +340,61 @@ SELECT *, CAST(rank() OVER (ORDER BY margin DESC NULLS LAST) AS INTEGER) AS marg
 """
 
 
+def category_region_margin_trend(lines):
+    """Least-squares trend of the monthly profit margin per category and region.
+
+    A month's margin is its profit over its sales; a month with no sales has
+    no margin and stays out of the fit. The slope is per calendar month (a
+    month without orders is a gap, not a step) and also in percentage points
+    per year; a negative slope flags an eroding margin. Lines are summed per
+    (category, region, month) first, a map-side partial aggregate, so the fit
+    runs over one row per month of each group.
+    """
+    monthly = _not_null(lines, ["category", "region", "year", "month"]).groupBy(
+        "category", "region", "year", "month"
+    ).agg(F.sum("sales").alias("_s"), F.sum("profit").alias("_p"))
+    margin = F.when(F.col("_s") != 0, F.col("_p").cast("double") / F.col("_s").cast("double"))
+    m = monthly.select(
+        "category", "region", "_s", "_p", margin.alias("_m"),
+        (F.col("year") * 12 + F.col("month") - 1).cast("double").alias("_mi"),
+        F.make_date("year", "month", F.lit(1)).alias("_ms"),
+    )
+    fitted = F.col("_m").isNotNull()
+    slope = F.regr_slope("_m", "_mi")
+    total = F.when(F.sum("_s") != 0, F.sum("_p").cast("double") / F.sum("_s").cast("double"))
+    return m.groupBy("category", "region").agg(
+        F.count("_m").alias("months"),
+        F.min(F.when(fitted, F.col("_ms"))).alias("first_month"),
+        F.max(F.when(fitted, F.col("_ms"))).alias("last_month"),
+        total.alias("overall_margin"),
+        F.avg("_m").alias("mean_monthly_margin"),
+        slope.alias("margin_slope"),
+        (slope * F.lit(1200.0)).alias("slope_pts_per_year"),
+        (slope < 0).alias("eroding"),
+    ).orderBy(F.col("margin_slope").asc_nulls_last(), "category", "region")
+
+
+CATEGORY_REGION_MARGIN_TREND_SQL = ORDER_LINES_PREPARED_SQL + """
+, mo AS (
+  SELECT category, region, year, month, sum(sales) AS s, sum(profit) AS p
+  FROM r WHERE category IS NOT NULL AND region IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL
+  GROUP BY 1, 2, 3, 4
+), mm AS (
+  SELECT *, CASE WHEN s <> 0 THEN CAST(p AS DOUBLE) / CAST(s AS DOUBLE) END AS m,
+    CAST(year * 12 + month - 1 AS DOUBLE) AS mi, make_date(year, month, 1) AS ms
+  FROM mo
+)
+SELECT category, region, count(m) AS months,
+  min(ms) FILTER (WHERE m IS NOT NULL) AS first_month, max(ms) FILTER (WHERE m IS NOT NULL) AS last_month,
+  CASE WHEN sum(s) <> 0 THEN CAST(sum(p) AS DOUBLE) / CAST(sum(s) AS DOUBLE) END AS overall_margin,
+  avg(m) AS mean_monthly_margin,
+  regr_slope(m, mi) AS margin_slope,
+  regr_slope(m, mi) * 1200.0 AS slope_pts_per_year,
+  regr_slope(m, mi) < 0 AS eroding
+FROM mm GROUP BY 1, 2
+"""
+
+
 def region_contribution(lines):
     """Each region's share of total sales and total profit (null when a total is 0)."""
     t = totals_by(lines, ["region"])
@@ -768,6 +823,10 @@ def retail_repeat_customers(spark, tables_dir):
     return repeat_customers(_lines(spark, tables_dir))
 
 
+def retail_category_region_margin_trend(spark, tables_dir):
+    return category_region_margin_trend(_lines(spark, tables_dir))
+
+
 def retail_monthly_trend(spark, tables_dir):
     return monthly_trend(_lines(spark, tables_dir))
 

@@ -402,3 +402,25 @@ def test_readmissions_match_brute_force(spark):
         assert (r.discharges, r.readmissions, r.readmitted_patients) == (n, re, len(pats))
         assert r.readmission_rate_pct == round(100.0 * re / n, 2)
     assert sum(g[1] for g in want.values()) > 0
+
+
+def test_margin_trend_uses_calendar_months(spark):
+    # Made-up monthly lines: March has no orders (a gap) and May sells nothing.
+    rows = [
+        ("A", "East", 2024, 1, Decimal("100"), Decimal("30")),
+        ("A", "East", 2024, 2, Decimal("60"), Decimal("20")),
+        ("A", "East", 2024, 2, Decimal("40"), Decimal("8")),
+        ("A", "East", 2024, 4, Decimal("50"), Decimal("12")),
+        ("A", "East", 2024, 5, Decimal("0"), Decimal("-5")),
+        ("B", "East", 2024, 1, Decimal("10"), Decimal("1")),
+        ("B", None, 2024, 1, Decimal("10"), Decimal("1")),
+    ]
+    lines = spark.createDataFrame(
+        rows, "category string, region string, year int, month int, sales decimal(18,4), profit decimal(18,4)")
+    got = {r.category: r for r in retail.category_region_margin_trend(lines).collect()}
+    a = got["A"]
+    assert a.months == 3 and a.first_month == dt.date(2024, 1, 1) and a.last_month == dt.date(2024, 4, 1)
+    assert a.margin_slope == pytest.approx(-0.02) and a.slope_pts_per_year == pytest.approx(-24.0)
+    assert a.eroding and a.overall_margin == pytest.approx(65 / 250)
+    assert got["B"].margin_slope is None and got["B"].eroding is None
+    assert len(got) == 2
