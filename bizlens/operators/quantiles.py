@@ -130,3 +130,22 @@ def approx_quantile(df: DataFrame, value: str, q: float, by: Sequence[str] = (),
     """
     grouped = df.filter(F.col(value).isNotNull()).groupBy(*by)
     return grouped.agg(F.percentile_approx(value, float(q), accuracy).alias("threshold"))
+
+
+def quantile_filter(df: DataFrame, value: str, q: float, by: Sequence[str] = ()) -> DataFrame:
+    """Rows whose ``value`` is at or above the exact ``q``-quantile of their group (or of all rows).
+
+    The thresholds are one row per group: broadcast when there is no group,
+    otherwise joined on the group keys (null keys matching null keys).
+    """
+    t = exact_quantile(df, value, q, by=by)
+    if not by:
+        joined = df.crossJoin(F.broadcast(t))
+    else:
+        renamed = t.select(*[F.col(k).alias(f"_q_{i}") for i, k in enumerate(by)], "threshold")
+        cond = None
+        for i, k in enumerate(by):
+            c = df[k].eqNullSafe(renamed[f"_q_{i}"])
+            cond = c if cond is None else (cond & c)
+        joined = df.join(renamed, cond).drop(*[f"_q_{i}" for i in range(len(by))])
+    return joined.filter(F.col(value) >= F.col("threshold"))

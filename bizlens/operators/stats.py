@@ -158,3 +158,51 @@ def gaussian_density(df: DataFrame, col: str, points: int = 200, bins: int = 20)
         "point", F.col("_gx").alias(col), density.alias("density"),
         (density * F.col("_n") * width).alias("count_scale"),
     )
+
+
+def pivot_shares(df: DataFrame, index: str, column: str, value: str, max_values: int = 1000) -> DataFrame:
+    """Sum of ``value`` per ``index`` and ``column`` value, one column per value, 0 where absent.
+
+    Adds ``total`` (the row sum) and ``<value>_share`` per pivot value: its
+    fraction of the total, 0 unless the total is above 0. The pivot values
+    are the sorted distinct non-null values of ``column``; there may be at
+    most ``max_values`` of them, checked before the pivot.
+    """
+    found = [r[0] for r in df.select(column).filter(F.col(column).isNotNull()).distinct()
+             .limit(max_values + 1).collect()]
+    if len(found) > max_values:
+        raise ValueError(f"{column} has more than {max_values} distinct values to pivot")
+    values = sorted(found)
+    names = [str(v) for v in values]
+    wide = df.groupBy(index).pivot(column, values).agg(F.sum(value))
+    filled = wide.select(index, *[F.coalesce(F.col(f"`{n}`"), F.lit(0)).alias(n) for n in names])
+    total = F.lit(0)
+    for n in names:
+        total = total + F.col(f"`{n}`")
+    filled = filled.withColumn("total", total)
+    shares = {
+        f"{n}_share": F.when(F.col("total") > 0, F.col(f"`{n}`").cast("double") / F.col("total").cast("double"))
+        .otherwise(F.lit(0.0))
+        for n in names
+    }
+    return filled.withColumns(shares)
+
+
+def baseline_excess(df: DataFrame, keys: Sequence[str], value: str, multiplier: float = 1.0,
+                    out: str = "baseline", flag_out: str = "exceeds") -> DataFrame:
+    """Each row with its group's mean of ``value`` times ``multiplier`` and a strict exceeds flag.
+
+    The group means are a partial aggregate joined back (null keys matching
+    null keys), so a large group is combined on the map side. A null value
+    does not exceed.
+    """
+    keys = list(keys)
+    base = df.groupBy(*keys).agg((mean_of(value) * F.lit(float(multiplier))).alias(out))
+    renamed = base.select(*[F.col(k).alias(f"_b_{i}") for i, k in enumerate(keys)], out)
+    cond = None
+    for i, k in enumerate(keys):
+        c = df[k].eqNullSafe(renamed[f"_b_{i}"])
+        cond = c if cond is None else (cond & c)
+    joined = df.join(renamed, cond).drop(*[f"_b_{i}" for i in range(len(keys))])
+    exceeds = F.coalesce(F.col(value).cast("double") > F.col(out), F.lit(False))
+    return joined.withColumn(flag_out, exceeds)
