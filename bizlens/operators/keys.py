@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bizlens.session import work_root
+
 
 def assign_keys(df: DataFrame, order_by: Sequence[str | Column], start: int = 1, out: str = "key",
                 partitions: int | None = None) -> DataFrame:
@@ -17,11 +19,13 @@ def assign_keys(df: DataFrame, order_by: Sequence[str | Column], start: int = 1,
     on the order and sorted inside each partition; a row's key is the number
     of rows in earlier partitions (from a per-partition count, one row per
     partition, broadcast back) plus its position inside its own partition.
-    Both branches read the same shuffle, so they see the same partitions.
-    Rows equal on every order column get consecutive keys in no set order;
-    order by a unique key for keys that replay exactly.
+    Partition and position are fixed in a checkpoint in the shared work
+    folder, so the count and the numbering read the same rows even when a
+    task is retried. Rows equal on every order column get consecutive keys
+    in no set order; order by a unique key for keys that replay exactly.
     """
     spark = df.sparkSession
+    work_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     local = (
@@ -29,6 +33,8 @@ def assign_keys(df: DataFrame, order_by: Sequence[str | Column], start: int = 1,
         .sortWithinPartitions(*cols)
         .withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
         .withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
+        .drop("_mid")
+        .checkpoint(eager=True)
     )
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = local.groupBy("_pid").agg(F.count("*").alias("_n")).select(
