@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bizlens.session import run_parallel
+
 # --------------------------------------------------------------------------- encoding and scaling
 
 
@@ -210,18 +212,19 @@ def kmeans_labels(df: DataFrame, features: Sequence[str], k: int = 3, seed: int
     """Add ``cluster`` from the best of ``restarts`` seeded k-means runs, numbered by centroid order.
 
     Clusters are renumbered by their centroids sorted lexicographically, so
-    the labels do not depend on initialisation order.
+    the labels do not depend on initialisation order. The restarts are
+    independent fits over one cached input and run side by side; the lowest
+    cost wins, ties going to the earliest seed.
     """
-    best, best_cost = None, None
     data = assemble(df, features).persist()
     try:
-        for r in range(restarts):
+        def fit(r):
             km = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed + r,
                         maxIter=300, tol=tol)
-            model = km.fit(data)
-            cost = model.summary.trainingCost
-            if best_cost is None or cost < best_cost:
-                best, best_cost = model, cost
+            return km.fit(data)
+
+        models = run_parallel({r: (lambda r=r: fit(r)) for r in range(restarts)}, restarts)
+        best = min((models[r] for r in range(restarts)), key=lambda m: m.summary.trainingCost)
         centers = [tuple(c.tolist()) for c in best.clusterCenters()]
         order = sorted(range(len(centers)), key=lambda i: centers[i])
         remap = {old: new for new, old in enumerate(order)}
