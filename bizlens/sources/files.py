@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,14 +67,18 @@ def _csv_ready(df: DataFrame) -> DataFrame:
 def write_report(df: DataFrame, path: str) -> int:
     """Write one report as a headed CSV folder, replacing earlier output.
 
-    Returns the number of rows written, counted by an observation on the
-    write itself rather than by a second job.
+    Returns the number of rows written. The report is persisted (memory, then
+    disk) for the write, so the count reads the stored rows instead of
+    computing the report twice. A session-level observation would count in
+    the same pass, but once one has been used, model transforms in the same
+    session fail to serialize their tasks, so it is avoided here.
     """
-    obs = Observation()
-    _csv_ready(df).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option(
-        "header", True
-    ).csv(path)
-    return int(obs.get["rows"])
+    ready = _csv_ready(df).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ready.write.mode("overwrite").option("header", True).csv(path)
+        return ready.count()
+    finally:
+        ready.unpersist()
 
 
 def write_reports(spark: SparkSession, reports: Mapping[str, DataFrame], out_dir: str,
