@@ -29,7 +29,7 @@ from bizlens.operators.ml import (
     with_split,
 )
 from bizlens.operators.stats import gaussian_density, histogram, mean_of
-from bizlens.session import run_parallel
+from bizlens.session import REPORT_PARALLELISM, run_parallel
 from bizlens.sources.tables import read_table
 
 # Spending-score bands: right-closed edges and their labels.
@@ -317,7 +317,7 @@ REPORTS = (
 )
 
 
-def customer_report(p: DataFrame, parallelism: int = 4) -> DataFrame:
+def customer_report(p: DataFrame, parallelism: int = REPORT_PARALLELISM) -> DataFrame:
     """Read purchases once and produce the twelve customer reports; returns (report, rows)."""
     spark = p.sparkSession
     cached = p.persist()

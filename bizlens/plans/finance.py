@@ -26,7 +26,7 @@ from bizlens.operators.quality import require_columns
 from bizlens.operators.stats import mean_of, trend_slope
 from bizlens.sources.files import write_reports
 from bizlens.sources.tables import read_table
-from bizlens.session import work_dir
+from bizlens.session import REPORT_PARALLELISM, work_dir
 
 REQUIRED_COLUMNS = (
     "txn_id", "txn_date", "account_name", "department", "txn_type",
@@ -851,7 +851,7 @@ REPORTS = (
 )
 
 
-def report_pack(ledger: DataFrame, out_dir: str, parallelism: int = 4) -> DataFrame:
+def report_pack(ledger: DataFrame, out_dir: str, parallelism: int = REPORT_PARALLELISM) -> DataFrame:
     """Validate the ledger once, answer the fifteen questions and write the 25 reports.
 
     Each report is a headed CSV folder ``out_dir/<report>`` (overwritten on

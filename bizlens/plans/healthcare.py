@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bizlens.functions.dates import days_between
 from bizlens.functions.text import equals_ignore_case, regex_ignore_case
-from bizlens.session import run_parallel
+from bizlens.session import REPORT_PARALLELISM, run_parallel
 from bizlens.sources.tables import SCHEMAS, read_table
 
 # Default recipient-name pattern for the donor matching queries.
@@ -575,7 +575,7 @@ def describe_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def admissions_report(adm: DataFrame, name_pattern: str = DEFAULT_NAME_PATTERN,
-                      database: str = "healthcare", table: str = "healthcare", parallelism: int = 4) -> DataFrame:
+                      database: str = "healthcare", table: str = "healthcare", parallelism: int = REPORT_PARALLELISM) -> DataFrame:
     """Register admissions as ``database.table``, describe it and run the 22 queries on it.
 
     Returns (report, rows): one row per query plus ``describe``.

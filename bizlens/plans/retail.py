@@ -20,7 +20,7 @@ from bizlens.operators.forecast import forecast_series
 from bizlens.operators.ml import fit_least_squares, linear_prediction, regression_metrics, with_split
 from bizlens.operators.quantiles import exact_quantile
 from bizlens.operators.stats import mean_of, share_of_total
-from bizlens.session import run_parallel
+from bizlens.session import REPORT_PARALLELISM, run_parallel
 from bizlens.sources.tables import read_table
 
 SUM4 = "decimal(28,4)"
@@ -756,7 +756,7 @@ def report_tables(lines: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def report_pack(order_lines: DataFrame, parallelism: int = 4) -> DataFrame:
+def report_pack(order_lines: DataFrame, parallelism: int = REPORT_PARALLELISM) -> DataFrame:
     """Parse order lines once and answer the fifteen questions; returns (report, rows)."""
     lines = prepare_order_lines(order_lines).persist()
     try:

@@ -21,7 +21,7 @@ from bizlens.operators.quality import (
     rule_table,
 )
 from bizlens.operators.stats import mean_of
-from bizlens.session import run_parallel
+from bizlens.session import REPORT_PARALLELISM, run_parallel
 from bizlens.sources.tables import SCHEMAS, read_table
 
 # Default arguments of the parameterised queries.
@@ -236,7 +236,7 @@ UNION ALL SELECT 'course_student_fk', 'courses', count(*) FROM courses c
 
 
 def university_report(students: DataFrame, departments: DataFrame, courses: DataFrame,
-                      name: str = DEFAULT_STUDENT, database: str = "university", parallelism: int = 4) -> DataFrame:
+                      name: str = DEFAULT_STUDENT, database: str = "university", parallelism: int = REPORT_PARALLELISM) -> DataFrame:
     """Create keyed department, student and course tables, load them, check them, run the ten queries.
 
     Violations are reported and never stop the queries. Returns (report, rows).

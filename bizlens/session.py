@@ -63,7 +63,12 @@ def ship_to_executors(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
-def run_parallel(tasks: dict, parallelism: int = 4) -> dict:
+# Independent report actions run side by side; each is a small job, so the
+# scheduler interleaves their tasks instead of idling between jobs.
+REPORT_PARALLELISM = 8
+
+
+def run_parallel(tasks: dict, parallelism: int = REPORT_PARALLELISM) -> dict:
     """Run independent driver-side actions (``name -> callable``) from a small thread pool.
 
     Spark schedules the resulting jobs side by side, so many small reports

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bizlens.session import run_parallel
+from bizlens.session import REPORT_PARALLELISM, run_parallel
 
 # Text that spreadsheet exports write for a missing value.
 NA_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL")
@@ -82,7 +82,7 @@ def write_report(df: DataFrame, path: str) -> int:
 
 
 def write_reports(spark: SparkSession, reports: Mapping[str, DataFrame], out_dir: str,
-                  parallelism: int = 4) -> DataFrame:
+                  parallelism: int = REPORT_PARALLELISM) -> DataFrame:
     """Write each report to ``out_dir/<name>`` (several at a time) and return (report, rows)."""
     base = out_dir.rstrip("/")
     tasks = {name: (lambda df=df, name=name: write_report(df, f"{base}/{name}")) for name, df in reports.items()}
