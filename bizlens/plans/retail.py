@@ -395,6 +395,51 @@ FROM mm GROUP BY 1, 2
 """
 
 
+def cohort_retention(lines):
+    """Monthly customer cohorts and the share of each still ordering in later months.
+
+    A customer's cohort is the month of their first order. Per cohort and
+    month offset (0 = the first month): customers who ordered in that month,
+    the cohort's size and the retention in percent. Lines without customer
+    or parseable order date are left out. Orders are first reduced to
+    distinct (customer, month) pairs, so a customer with a large share of
+    the lines adds at most one row per month to the joins that follow.
+    """
+    active = (
+        _not_null(lines, ["customer_id", "year", "month"])
+        .select("customer_id", (F.col("year") * 12 + F.col("month") - 1).alias("_m"))
+        .distinct()
+    )
+    first = active.groupBy("customer_id").agg(F.min("_m").alias("_c"))
+    counts = active.join(first, "customer_id").groupBy("_c", (F.col("_m") - F.col("_c")).alias("_k")).agg(
+        F.count("*").alias("customers")
+    )
+    size = counts.filter(F.col("_k") == 0).select("_c", F.col("customers").alias("cohort_size"))
+    month = F.make_date((F.col("_c") / 12).cast("int"), (F.col("_c") % 12 + 1).cast("int"), F.lit(1))
+    return (
+        counts.join(size, "_c")
+        .select(
+            month.alias("cohort_month"), F.col("_k").cast("int").alias("months_since"), "customers",
+            "cohort_size", F.round(F.lit(100.0) * F.col("customers") / F.col("cohort_size"), 2).alias("retention_pct"),
+        )
+        .orderBy("cohort_month", "months_since")
+    )
+
+
+COHORT_RETENTION_SQL = ORDER_LINES_PREPARED_SQL + """
+, a AS (
+  SELECT DISTINCT customer_id, year * 12 + month - 1 AS m FROM r
+  WHERE customer_id IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL
+), f AS (SELECT customer_id, min(m) AS c FROM a GROUP BY 1),
+cnt AS (SELECT c, m - c AS k, count(*) AS customers FROM a JOIN f USING (customer_id) GROUP BY 1, 2),
+sz AS (SELECT c, customers AS cohort_size FROM cnt WHERE k = 0)
+SELECT make_date(CAST(c // 12 AS INTEGER), CAST(c % 12 + 1 AS INTEGER), 1) AS cohort_month,
+  CAST(k AS INTEGER) AS months_since, customers, cohort_size,
+  round(100.0 * customers / cohort_size, 2) AS retention_pct
+FROM cnt JOIN sz USING (c)
+"""
+
+
 def region_contribution(lines):
     """Each region's share of total sales and total profit (null when a total is 0)."""
     t = totals_by(lines, ["region"])
@@ -827,6 +872,10 @@ def retail_category_region_margin_trend(spark, tables_dir):
     return category_region_margin_trend(_lines(spark, tables_dir))
 
 
+def retail_cohort_retention(spark, tables_dir):
+    return cohort_retention(_lines(spark, tables_dir))
+
+
 def retail_monthly_trend(spark, tables_dir):
     return monthly_trend(_lines(spark, tables_dir))
 

@@ -424,3 +424,18 @@ def test_margin_trend_uses_calendar_months(spark):
     assert a.eroding and a.overall_margin == pytest.approx(65 / 250)
     assert got["B"].margin_slope is None and got["B"].eroding is None
     assert len(got) == 2
+
+
+def test_cohort_retention_counts_customers_once_per_month(spark):
+    # Made-up order lines: c1 orders many times in December and again in February,
+    # c2 only in December, c3 starts in January; a line without customer is ignored.
+    rows = [("c1", 2023, 12)] * 50 + [("c1", 2024, 2), ("c2", 2023, 12), ("c3", 2024, 1), ("c3", 2024, 1),
+                                      (None, 2024, 1)]
+    lines = spark.createDataFrame(rows, "customer_id string, year int, month int")
+    got = [(r.cohort_month, r.months_since, r.customers, r.cohort_size, r.retention_pct)
+           for r in retail.cohort_retention(lines).collect()]
+    assert got == [
+        (dt.date(2023, 12, 1), 0, 2, 2, 100.0),
+        (dt.date(2023, 12, 1), 2, 1, 2, 50.0),
+        (dt.date(2024, 1, 1), 0, 1, 1, 100.0),
+    ]
