@@ -504,6 +504,50 @@ FROM totals t LEFT JOIN top USING (department)
 """
 
 
+DUPLICATE_WINDOW_DAYS = 3
+
+
+def duplicate_payments(fin: DataFrame, days: int = DUPLICATE_WINDOW_DAYS) -> DataFrame:
+    """Debits that may pay the same thing twice: same account, currency and amount within ``days`` days.
+
+    Each listed debit has ``matches`` other debits with the same account,
+    currency and amount dated at most ``days`` days before or after it (the
+    same day included, repeated rows counted). Rows missing any of those or
+    the date are left out. The counts come from a range window over one row
+    per (account, currency, amount, date), not from pairing rows, so a
+    recurring fixed payment with many rows stays linear.
+    """
+    keys = ["account_name", "currency", "amount"]
+    debits = fin.filter(F.col("is_debit"))
+    for c in keys + ["txn_date"]:
+        debits = debits.filter(F.col(c).isNotNull())
+    per_day = debits.groupBy(*keys, F.unix_date("txn_date").alias("_day")).agg(F.count("*").alias("_n"))
+    near = Window.partitionBy(*keys).orderBy("_day").rangeBetween(-days, days)
+    counted = per_day.select(*keys, "_day", F.sum("_n").over(near).alias("_near"))
+    return (
+        debits.withColumn("_day", F.unix_date("txn_date"))
+        .join(counted, [*keys, "_day"])
+        .filter(F.col("_near") > 1)
+        .select("txn_id", "txn_date", "account_name", "department", "category", "amount", "currency",
+                "approved_by", (F.col("_near") - 1).alias("matches"))
+        .orderBy("account_name", "currency", "amount", "txn_date", "txn_id")
+    )
+
+
+DUPLICATE_PAYMENTS_SQL = LEDGER_PREPARED_SQL + """
+, d AS (
+  SELECT * FROM fin WHERE is_debit AND account_name IS NOT NULL AND currency IS NOT NULL
+    AND amount IS NOT NULL AND txn_date IS NOT NULL
+), m AS (
+  SELECT a.txn_id, a.txn_date, a.account_name, a.department, a.category, a.amount, a.currency, a.approved_by,
+    (SELECT count(*) FROM d b WHERE b.account_name = a.account_name AND b.currency = a.currency
+       AND b.amount = a.amount AND abs(date_diff('day', a.txn_date, b.txn_date)) <= 3) - 1 AS matches
+  FROM d a
+)
+SELECT * FROM m WHERE matches > 0
+"""
+
+
 # --------------------------------------------------------------------------- non-operational
 
 def non_operational_share(fin: DataFrame, categories: Sequence[str] = NON_OPERATIONAL) -> DataFrame:
@@ -973,6 +1017,10 @@ def fin_approver_concentration(spark, tables_dir):
     return approver_concentration(_fin(spark, tables_dir))
 
 
+def fin_duplicate_payments(spark, tables_dir):
+    return duplicate_payments(_fin(spark, tables_dir))
+
+
 def fin_non_operational_share(spark, tables_dir):
     return non_operational_share(_fin(spark, tables_dir))
 

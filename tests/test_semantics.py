@@ -439,3 +439,17 @@ def test_cohort_retention_counts_customers_once_per_month(spark):
         (dt.date(2023, 12, 1), 2, 1, 2, 50.0),
         (dt.date(2024, 1, 1), 0, 1, 1, 100.0),
     ]
+
+
+def test_duplicate_payments_window_edges(spark):
+    fin = ledger(spark, [
+        {"txn_date": dt.date(2024, 3, 1), "amount": Decimal("99.00")},
+        {"txn_date": dt.date(2024, 3, 4), "amount": Decimal("99.00")},   # 3 days later: a match
+        {"txn_date": dt.date(2024, 3, 8), "amount": Decimal("99.00")},   # 4 days after the last: none
+        {"txn_date": dt.date(2024, 3, 8), "amount": Decimal("99.00"), "currency": "EUR"},
+        {"txn_date": dt.date(2024, 5, 1), "amount": Decimal("12.00")},
+        {"txn_date": dt.date(2024, 5, 1), "amount": Decimal("12.00")},   # a repeated row
+        {"txn_date": dt.date(2024, 5, 2), "amount": Decimal("12.00"), "txn_type": "Credit"},
+    ])
+    got = sorted((r.txn_id, r.matches) for r in finance.duplicate_payments(fin).collect())
+    assert got == [(1, 1), (2, 1), (5, 1), (6, 1)]
