@@ -135,17 +135,22 @@ def approx_quantile(df: DataFrame, value: str, q: float, by: Sequence[str] = (),
 def quantile_filter(df: DataFrame, value: str, q: float, by: Sequence[str] = ()) -> DataFrame:
     """Rows whose ``value`` is at or above the exact ``q``-quantile of their group (or of all rows).
 
-    The thresholds are one row per group: broadcast when there is no group,
-    otherwise joined on the group keys (null keys matching null keys).
+    A null group key is a group of its own. The thresholds are one row per
+    group: broadcast when there is no group, otherwise joined back on
+    never-null stand-ins for the keys (a null flag and the key as text).
     """
-    t = exact_quantile(df, value, q, by=by)
     if not by:
-        joined = df.crossJoin(F.broadcast(t))
-    else:
-        renamed = t.select(*[F.col(k).alias(f"_q_{i}") for i, k in enumerate(by)], "threshold")
-        cond = None
-        for i, k in enumerate(by):
-            c = df[k].eqNullSafe(renamed[f"_q_{i}"])
-            cond = c if cond is None else (cond & c)
-        joined = df.join(renamed, cond).drop(*[f"_q_{i}" for i in range(len(by))])
-    return joined.filter(F.col(value) >= F.col("threshold"))
+        t = exact_quantile(df, value, q)
+        return df.crossJoin(F.broadcast(t)).filter(F.col(value) >= F.col("threshold"))
+    stand_in = {}
+    for i, k in enumerate(by):
+        stand_in[f"_qn{i}"] = F.col(k).isNull()
+        stand_in[f"_qv{i}"] = F.coalesce(F.col(k).cast("string"), F.lit(""))
+    keyed = df.withColumns(stand_in)
+    keys = list(stand_in)
+    t = exact_quantile(keyed.select(*keys, value), value, q, by=keys)
+    return (
+        keyed.join(t, keys)
+        .filter(F.col(value) >= F.col("threshold"))
+        .select(*df.columns, "threshold")
+    )

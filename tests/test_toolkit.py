@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bizlens.operators.keys import assign_keys
+from bizlens.operators.quantiles import quantile_filter
 from bizlens.operators.stats import baseline_excess, pivot_shares
 from bizlens.plans import toolkit
 
@@ -130,3 +131,25 @@ def test_described_columns(spark, sf001):
     rows = toolkit.admissions_described(spark, sf001).collect()
     assert [r.column_name for r in rows][:3] == ["admission_id", "name", "age"]
     assert dict((r.column_name, r.data_type) for r in rows)["billing_amount"] == "double"
+
+
+@pytest.mark.parametrize("by", [(), ("g",)])
+def test_quantile_filter_matches_numpy(spark, by):
+    # Made-up values: one group holds most rows and many repeats; a null value and a null group.
+    rng = np.random.default_rng(3)
+    rows = [("hot" if i % 3 else str(i % 5), float(rng.integers(0, 40))) for i in range(900)]
+    rows += [("hot", None), (None, 5.0), (None, 7.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = sorted((r.g or "", r.v) for r in quantile_filter(df, "v", 0.9, by=list(by)).collect())
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g if by else "all", []).append(v)
+    want = []
+    for g, v in rows:
+        if v is None:
+            continue
+        t = np.quantile(groups[g if by else "all"], 0.9)
+        if v >= t:
+            want.append((g or "", v))
+    assert got == sorted(want)
