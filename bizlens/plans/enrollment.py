@@ -146,32 +146,32 @@ def user_sessions(audit_log: DataFrame) -> DataFrame:
     a shared or hijacked session). Events before a user's first login belong
     to no session; rows without user or timestamp are left out.
 
-    A user's events are numbered in day slices: running login and logout
-    counts within each user-day, offset by the counts of the user's earlier
-    days (a window over one row per user-day). No task ever holds all of a busy
+    A user's events are numbered in hour slices: running login and logout
+    counts within each user-hour, offset by the counts of the user's earlier
+    hours (a window over one row per user-hour). No task ever holds all of a busy
     user's events, and sessions are then plain partial aggregates.
     """
     act = F.upper(F.trim("action_type"))
     ev = audit_log.filter(F.col("user_id").isNotNull() & F.col("action_timestamp").isNotNull()).select(
         "user_id", "audit_id", "action_timestamp", act.alias("_act"),
-        F.to_date("action_timestamp").alias("_day"),
+        F.date_trunc("hour", "action_timestamp").alias("_slice"),
     ).withColumns(
         {"_in": F.coalesce((F.col("_act") == LOGIN).cast("long"), F.lit(0)),
          "_out": F.coalesce((F.col("_act") == LOGOUT).cast("long"), F.lit(0))}
     )
-    per_day = ev.groupBy("user_id", "_day").agg(F.sum("_in").alias("_din"), F.sum("_out").alias("_dout"))
-    earlier = Window.partitionBy("user_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select(
-        "user_id", "_day",
+    per_slice = ev.groupBy("user_id", "_slice").agg(F.sum("_in").alias("_din"), F.sum("_out").alias("_dout"))
+    earlier = Window.partitionBy("user_id").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_slice.select(
+        "user_id", "_slice",
         F.coalesce(F.sum("_din").over(earlier), F.lit(0)).alias("_in0"),
         F.coalesce(F.sum("_dout").over(earlier), F.lit(0)).alias("_out0"),
     )
-    running = Window.partitionBy("user_id", "_day").orderBy(
+    running = Window.partitionBy("user_id", "_slice").orderBy(
         "action_timestamp", "audit_id", "_act"
     ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = ev.withColumns(
         {"_n": F.sum("_in").over(running), "_l": F.sum("_out").over(running)}
-    ).join(offsets, ["user_id", "_day"]).select(
+    ).join(offsets, ["user_id", "_slice"]).select(
         "user_id", "action_timestamp", "_act",
         (F.col("_n") + F.col("_in0")).alias("_n"), (F.col("_l") + F.col("_out0")).alias("_l"),
     )
