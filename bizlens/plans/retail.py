@@ -440,6 +440,34 @@ FROM cnt JOIN sz USING (c)
 """
 
 
+def discount_elasticity(lines):
+    """How units sold move with the discount, per sub-category: the least-squares slope of quantity on discount.
+
+    Per sub-category: order lines with both values, their mean discount and
+    mean quantity, the slope (units per unit of discount rate; null when the
+    discount never varies) and the same slope per ten points of discount.
+    One partial aggregate per sub-category; no line is held in one place.
+    """
+    usable = _not_null(lines, ["sub_category", "discount", "quantity"])
+    slope = F.regr_slope(F.col("quantity").cast("double"), F.col("discount").cast("double"))
+    return usable.groupBy("sub_category").agg(
+        F.count("*").alias("lines"),
+        F.avg(F.col("discount").cast("double")).alias("mean_discount"),
+        F.avg(F.col("quantity").cast("double")).alias("mean_quantity"),
+        slope.alias("units_per_discount"),
+        (slope * F.lit(0.1)).alias("units_per_10pt_discount"),
+    ).orderBy(F.col("units_per_discount").desc_nulls_last(), "sub_category")
+
+
+DISCOUNT_ELASTICITY_SQL = ORDER_LINES_PREPARED_SQL + """
+SELECT sub_category, count(*) AS lines, avg(CAST(discount AS DOUBLE)) AS mean_discount,
+  avg(CAST(quantity AS DOUBLE)) AS mean_quantity,
+  regr_slope(CAST(quantity AS DOUBLE), CAST(discount AS DOUBLE)) AS units_per_discount,
+  regr_slope(CAST(quantity AS DOUBLE), CAST(discount AS DOUBLE)) * 0.1 AS units_per_10pt_discount
+FROM r WHERE sub_category IS NOT NULL AND discount IS NOT NULL AND quantity IS NOT NULL GROUP BY 1
+"""
+
+
 def region_contribution(lines):
     """Each region's share of total sales and total profit (null when a total is 0)."""
     t = totals_by(lines, ["region"])
@@ -876,6 +904,10 @@ def retail_cohort_retention(spark, tables_dir):
     return cohort_retention(_lines(spark, tables_dir))
 
 
+def retail_discount_elasticity(spark, tables_dir):
+    return discount_elasticity(_lines(spark, tables_dir))
+
+
 def retail_monthly_trend(spark, tables_dir):
     return monthly_trend(_lines(spark, tables_dir))
 

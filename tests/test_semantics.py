@@ -453,3 +453,14 @@ def test_duplicate_payments_window_edges(spark):
     ])
     got = sorted((r.txn_id, r.matches) for r in finance.duplicate_payments(fin).collect())
     assert got == [(1, 1), (2, 1), (5, 1), (6, 1)]
+
+
+def test_discount_elasticity_slope(spark):
+    # Made-up lines: Chairs sell two more units per ten discount points; Paper's discount never varies.
+    rows = [("Chairs", Decimal("0.00"), 3), ("Chairs", Decimal("0.10"), 5), ("Chairs", Decimal("0.20"), 7),
+            ("Chairs", None, 40), ("Paper", Decimal("0.20"), 2), ("Paper", Decimal("0.20"), 4)]
+    lines = spark.createDataFrame(rows, "sub_category string, discount decimal(4,2), quantity int")
+    got = {r.sub_category: r for r in retail.discount_elasticity(lines).collect()}
+    assert got["Chairs"].lines == 3 and got["Chairs"].units_per_discount == pytest.approx(20.0)
+    assert got["Chairs"].units_per_10pt_discount == pytest.approx(2.0)
+    assert got["Paper"].units_per_discount is None and got["Paper"].mean_quantity == 3.0
