@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -10,22 +11,20 @@ from pyspark.sql import SparkSession
 def work_root(spark: SparkSession) -> str:
     """The shared folder that jobs may write checkpoints and scratch tables to.
 
-    Uses the cluster's ``spark.checkpoint.dir``. When the session names none,
-    a local session gets a fresh temporary folder and a cluster session a
-    folder under the SQL warehouse, and that folder becomes the checkpoint dir.
+    This is the session's checkpoint folder, which ``spark.checkpoint.dir``
+    names. A session on one machine that names none gets a fresh temporary
+    folder; on a cluster, where executors could not read such a folder, the
+    call stops instead. The folder is set once and kept for the session.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if root is None:
+    if sc.getCheckpointDir() is None:
         root = spark.conf.get("spark.checkpoint.dir", None)
-    if root is None:
-        if sc.master.startswith("local"):
+        if root is None:
+            if not re.fullmatch(r"local(\[.*\])?", sc.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
             root = tempfile.mkdtemp(prefix="bizlens-")
-        else:
-            warehouse = spark.conf.get("spark.sql.warehouse.dir")
-            root = warehouse.rstrip("/") + "/_bizlens_work"
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+        sc.setCheckpointDir(root)
+    return sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
