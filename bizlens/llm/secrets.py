@@ -110,13 +110,17 @@ def _listed(spans: Column) -> Column:
     return F.concat_ws(",", F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])))
 
 
+def _count(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long")
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credential counts and spans of every document; the digest covers the strong spans."""
     found = with_secret_spans(read(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
     base = F.filter("spans", lambda x: x["kind"].isin(*STRONG))
     return found.select(
         "doc_id",
-        *[F.size(F.filter("spans", lambda x, k=kind: x["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in STRONG],
+        *[_count(kind).alias(f"n_{kind}") for kind in STRONG],
         F.sha2(_listed(base).cast("binary"), 256).alias("base_sha256"),
         _listed(F.col("spans")).alias("spans"),
     )
