@@ -90,7 +90,8 @@ def _least_overlap(n: np.ndarray, similarity: float) -> np.ndarray:
 def _line_sets(texts: pd.Series, hashes: _Hashes, ranked: np.ndarray) -> tuple[np.ndarray, ...]:
     """The token sets of all lines with tokens, each in order of rarity.
 
-    Returns row, line number, size and key of each line, and its tokens one line after the other.
+    Returns row, line number, size, key and parity of each line, and its tokens one line after the other.
+    The parity has 64 bits; every token flips one, so two sets differ in at least as many tokens as bits.
     """
     values, line, row, number = _tokens(texts, hashes)
     # One sort: by line, then by rank of the class, then by hash.
@@ -104,16 +105,19 @@ def _line_sets(texts: pd.Series, hashes: _Hashes, ranked: np.ndarray) -> tuple[n
     mixed = (values ^ (values >> np.uint64(29))) * MIX
     keys = np.add.reduceat(mixed ^ (mixed >> np.uint64(32)), starts) if len(starts) else np.empty(0, np.uint64)
     at = line[starts]
-    return row[at], number[at], sizes, keys.view(np.int64), values
+    bits = np.bitwise_xor.reduceat(np.uint64(1) << (values & np.uint64(63)), starts) if len(starts) else keys
+    return row[at], number[at], sizes, keys.view(np.int64), bits.view(np.int64), values
 
 
-LINES = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("size", pa.int32()), ("key", pa.int64()), ("prefix", pa.list_(pa.int64()))])
+LINES = pa.schema([
+    ("doc_id", pa.int64()), ("line", pa.int32()), ("size", pa.int32()), ("key", pa.int64()), ("parity", pa.int64()),
+    ("prefix", pa.list_(pa.int32()))])
 
 
 def line_table(docs: DataFrame, similarity: float, ranked: np.ndarray) -> DataFrame:
-    """Every line with tokens: ``doc_id``, ``line``, ``size``, ``key`` of its token set and ``prefix``.
+    """Every line with tokens: ``doc_id``, ``line``, ``size``, ``key`` and ``parity`` of its token set and ``prefix``.
 
-    ``prefix`` holds the rarest tokens, as many as any similar line must share one of. A task gives it
+    ``prefix`` holds the rarest tokens, as many as any similar line must share one of, by half of their hash. A task gives it
     once per key, so that a line repeated in many documents does not repeat it.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +125,7 @@ def line_table(docs: DataFrame, similarity: float, ranked: np.ndarray) -> DataFr
         for batch in batches:
             ids, texts = batch.column("doc_id"), batch.column("text").to_pandas()
             for piece in _pieces(texts):
-                row, number, size, key, values = _line_sets(texts.iloc[piece], hashes, ranked)
+                row, number, size, key, parity, values = _line_sets(texts.iloc[piece], hashes, ranked)
                 if len(seen) >= REMEMBERED:
                     seen.clear()
                 fresh = np.fromiter((k not in seen and not seen.add(k) for k in key.tolist()), bool, len(key))
@@ -130,24 +134,25 @@ def line_table(docs: DataFrame, similarity: float, ranked: np.ndarray) -> DataFr
                 ends = np.cumsum(take)
                 at = np.repeat(starts - (ends - take), take) + np.arange(ends[-1] if len(ends) else 0)
                 prefix = pa.ListArray.from_arrays(
-                    pa.array(np.r_[0, ends].astype(np.int32)), pa.array(values[at].view(np.int64)), mask=pa.array(~fresh))
+                    pa.array(np.r_[0, ends].astype(np.int32)), pa.array((values[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)), mask=pa.array(~fresh))
                 yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(row + piece.start)), pa.array(number, pa.int32()), pa.array(size, pa.int32()), pa.array(key), prefix], schema=LINES)
+                    [ids.take(pa.array(row + piece.start)), pa.array(number, pa.int32()), pa.array(size, pa.int32()), pa.array(key),
+                     pa.array(parity), prefix], schema=LINES)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, line int, size int, key long, prefix array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, line int, size int, key long, parity long, prefix array<int>")
 
 
 def _candidates(batches: Iterator[pd.DataFrame], similarity: float, heads: int, held: int) -> Iterator[pd.DataFrame]:
-    """Pairs (``later``, ``earlier``) of lines that share a prefix token and pass the length and positional filters.
+    """Pairs (``later``, ``earlier``) of lines that share a prefix token and pass the length, positional and parity filters.
 
     Rows come sorted by token and by first occurrence. A line is compared with the first ``held`` lines
     of its token and paired with the first ``heads`` that pass; where there are more to look at, a row
     without ``earlier`` says so.
     """
-    token, kept, seen = None, np.empty((3, 0), np.int64), 0
+    token, kept, seen = None, np.empty((4, 0), np.int64), 0
     for rows in batches:
         tokens = rows["token"].to_numpy()
-        data = np.stack([rows[c].to_numpy().astype(np.int64) for c in ("key", "size", "at")])
+        data = np.stack([rows[c].to_numpy().astype(np.int64) for c in ("key", "size", "at", "parity")])
         # Most tokens belong to one line; only those that go on in another row can pair.
         same = tokens[1:] == tokens[:-1]
         shared = np.r_[same, True] | np.r_[tokens[:1] == token, same]
@@ -156,15 +161,16 @@ def _candidates(batches: Iterator[pd.DataFrame], similarity: float, heads: int,
         later, earlier = [], []
         for i, j in zip([0, *cuts.tolist()], [*cuts.tolist(), len(tokens)]):
             if tokens[i] != token:
-                token, kept, seen = tokens[i], np.empty((3, 0), np.int64), 0
+                token, kept, seen = tokens[i], np.empty((4, 0), np.int64), 0
             new = data[:, i:j]
             before = np.concatenate([kept, new[:, :held - kept.shape[1]]], axis=1)
             for s in range(0, j - i, 1024):
-                key, size, at = new[:, s:s + 1024, None]
+                key, size, at, parity = new[:, s:s + 1024, None]
                 number = np.arange(seen + s, seen + s + len(key))[:, None]
                 need = np.ceil(similarity / (1 + similarity) * (size + before[1]) - 1e-9)
                 fits = (np.minimum(size, before[1]) >= similarity * np.maximum(size, before[1]) - 1e-9) & (
-                    np.minimum(size - at, before[1] - before[2]) >= need) & (np.arange(before.shape[1]) < number)
+                    np.minimum(size - at, before[1] - before[2]) >= need) & (
+                    np.bitwise_count((parity ^ before[3]).view(np.uint64)) <= size + before[1] - 2 * need) & (np.arange(before.shape[1]) < number)
                 rank = np.cumsum(fits, axis=1)
                 more = (rank[:, -1] > heads) | (number[:, 0] > held)
                 a, b = np.nonzero(fits & (rank <= heads))
@@ -187,7 +193,7 @@ def _token_sets(docs: DataFrame, wanted: DataFrame, ranked: np.ndarray) -> DataF
         for batch in batches:
             texts, lines = batch.column("text").to_pandas(), batch.column("lines").to_pylist()
             for piece in _pieces(texts):
-                row, number, size, key, values = _line_sets(texts.iloc[piece], hashes, ranked)
+                row, number, size, key, _, values = _line_sets(texts.iloc[piece], hashes, ranked)
                 want = np.zeros(len(row), bool)
                 ends = np.searchsorted(row, np.arange(piece.stop - piece.start + 1))
                 for i, chosen in enumerate(lines[piece]):
@@ -204,16 +210,16 @@ def similar_lines(docs: DataFrame, sets: DataFrame, ranked: np.ndarray, similari
                   heads: int = HEADS, held: int = HELD) -> DataFrame:
     """``key`` of every line that is similar to an earlier one, from the table of distinct token sets.
 
-    Prefix, length and positional filters leave few pairs, whose Jaccard similarity is then computed
+    Prefix, length, positional and parity filters leave few pairs, whose Jaccard similarity is then computed
     from the whole sets. A family of many variants of one line would still pair with itself in full, so
     a line first meets only the earliest lines of each token. Lines that match none of them but have
     others to meet go on to meet all.
     """
     # A smaller set is only similar to itself.
     posted = sets.where(F.col("size") >= similarity / (1 - similarity) - 1e-9).select(
-        "key", "size", "doc_id", "line", F.posexplode("prefix").alias("at", "token"))
+        "key", "size", "parity", "doc_id", "line", F.posexplode("prefix").alias("at", "token"))
     pairs = stored(
-        posted.repartition("token").sortWithinPartitions("token", "doc_id", "line", "key").select("token", "key", "size", "at")
+        posted.repartition("token").sortWithinPartitions("token", "doc_id", "line", "key").select("token", "key", "size", "at", "parity")
         .mapInPandas(lambda batches: _candidates(batches, similarity, heads, held), "later long, earlier long, open boolean"), "line_pairs")
 
     def matched(pairs: DataFrame) -> DataFrame:
@@ -230,11 +236,12 @@ def similar_lines(docs: DataFrame, sets: DataFrame, ranked: np.ndarray, similari
     if still.isEmpty():
         return found
     mine = posted.join(still, "key", "left_semi").select([F.col(c).alias(f"my_{c}") for c in posted.columns])
-    need = similarity / (1 + similarity) * (F.col("my_size") + F.col("size")) - 1e-9
+    need = F.ceil(similarity / (1 + similarity) * (F.col("my_size") + F.col("size")) - 1e-9)
     rest = posted.join(mine, (F.col("token") == F.col("my_token"))
                        & (F.struct("doc_id", "line", "key") < F.struct("my_doc_id", "my_line", "my_key"))
                        & (F.least("size", "my_size") >= similarity * F.greatest("size", "my_size") - 1e-9)
-                       & (F.least(F.col("size") - F.col("at"), F.col("my_size") - F.col("my_at")) >= need))
+                       & (F.least(F.col("size") - F.col("at"), F.col("my_size") - F.col("my_at")) >= need)
+                       & (F.bit_count(F.col("parity").bitwiseXOR(F.col("my_parity"))) <= F.col("size") + F.col("my_size") - 2 * need))
     return found.unionByName(matched(rest.select(F.col("my_key").alias("later"), F.col("key").alias("earlier"))))
 
 
@@ -252,7 +259,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, heads: int = HEADS,
     ranked[np.argsort(counts, kind="stable")] = np.arange(CLASSES, dtype=np.uint64)
     lines = stored(line_table(docs, similarity, ranked), "lines")
     sets = stored(
-        lines.groupBy("key").agg(F.min(F.struct("doc_id", "line", "size")).alias("first"), F.first("prefix", ignorenulls=True).alias("prefix"))
+        lines.groupBy("key").agg(F.min(F.struct("doc_id", "line", "size", "parity")).alias("first"), F.first("prefix", ignorenulls=True).alias("prefix"))
         .select("key", "first.*", "prefix"), "line_sets")
     similar = similar_lines(docs, sets, ranked, similarity, heads, held).withColumn("similar", F.lit(True))
     # Lines that occur once and are similar to no earlier one stay, so only the others are looked up.
