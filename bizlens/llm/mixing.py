@@ -15,7 +15,7 @@ BLOCK_WORDS = 16
 #: No source is repeated more often.
 MOST_REPEATS = 3
 #: Documents of one source and shard, on average; a window runs over each such cell.
-SHARD_ROWS = 100_000
+SHARD_ROWS = 10_000
 BLANK = " \t\n\x0b\f\r"
 
 
