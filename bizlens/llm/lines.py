@@ -7,7 +7,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,44 +15,63 @@ from bizlens.session import ship_to_executors
 
 #: Rarity is counted in this many hashed classes of tokens, so that the counts have a fixed size.
 CLASSES = 1 << 16
-#: Tokens whose hashes a task remembers; the memory is emptied beyond it.
+#: Keys of lines whose prefix a task has given already; the memory is emptied beyond it.
 REMEMBERED = 1 << 19
 #: Earlier lines that a line is first paired with per shared token; pairs beyond them follow for the lines still open.
 HEADS = 4
+#: Lines of over ``LONG`` tokens carry ``WIDE`` further words of parity.
+LONG, WIDE = 48, 8
+#: Tokens shared by up to so many lines are handled together.
+SMALL = 64
 #: Lines per token that are looked at for that.
 HELD = 1024
 MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Tokens are hashed as polynomials modulo 2^64: a random number per byte times a power of an odd base.
+BASE = 0xD1342543DE82EF95
+BYTES = np.random.default_rng(17).integers(1, 2**63, 256, np.uint64)
+SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
-class _Hashes(dict):
-    """Hash of a token, remembered for the many times it comes back."""
+class _Powers:
+    """Powers of the base and of its inverse, as many as the longest piece of text has needed."""
 
-    def __missing__(self, token: bytes) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        value = self[token] = xxhash.xxh64_intdigest(token)
-        return value
+    def __init__(self) -> None:
+        self.up = self.down = np.ones(1, np.uint64)
 
+    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.up) < n:
+            n = max(n, 1 << 21)
+            self.up, self.down = (
+                np.cumprod(np.r_[np.uint64(1), np.full(n - 1, b, np.uint64)], dtype=np.uint64) for b in (BASE, pow(BASE, -1, 1 << 64)))
+        return self.up, self.down
 
-def _tokens(texts: pd.Series, hashes: _Hashes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all tokens with the number of their line; for each line its row and its number in the text."""
-    values: list[int] = []
-    counts: list[int] = []
-    line_counts = []
-    for text in texts:
-        lines = (text or "").encode("utf-8", "surrogatepass").lower().split(b"\n")
-        line_counts.append(len(lines))
-        for line in lines:
-            words = line.split()
-            counts.append(len(words))
-            values.extend(map(hashes.__getitem__, words))
-    per_row = np.array(line_counts, np.int64)
-    starts = np.cumsum(per_row) - per_row
-    row = np.repeat(np.arange(len(per_row)), per_row)
-    return np.array(values, np.uint64), np.repeat(np.arange(len(counts)), counts), row, np.arange(len(counts)) - np.repeat(starts, per_row)
 
+def _tokens(texts: pd.Series, powers: _Powers) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all tokens with the number of their line; for each line its row and its number in the text.
 
-def _pieces(texts: pd.Series, characters: int = 4_000_000) -> Iterator[slice]:
+    All texts are hashed together: with running sums of byte times power, a token's hash is the
+    difference at its ends, brought back to power zero.
+    """
+    encoded = [(t or "").encode("utf-8", "surrogatepass").lower() for t in texts]
+    data = np.frombuffer(b"\n" + b"\n".join(encoded) + b"\n", np.uint8)
+    space = SPACES[data]
+    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
+    starts, ends = edges[0::2], edges[1::2]
+    up, down = powers.upto(len(data))
+    sums = np.cumsum(BYTES[data] * up[:len(data)], dtype=np.uint64)
+    values = (sums[ends - 1] - sums[starts - 1]) * down[starts]
+    for shift in (32, 29):
+        values = (values ^ (values >> np.uint64(shift))) * MIX
+    values ^= values >> np.uint64(32)
+    breaks = np.flatnonzero(data == 10)
+    line = np.repeat(np.arange(len(breaks) - 1), np.diff(np.searchsorted(starts, breaks)))
+    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) + 1
+    first = np.searchsorted(breaks, np.cumsum(sizes) - sizes)
+    counts = np.diff(np.r_[first, len(breaks) - 1])
+    return values, line, np.repeat(np.arange(len(encoded)), counts), np.arange(len(breaks) - 1) - np.repeat(first, counts)
+
+
+def _pieces(texts: pd.Series, characters: int = 1_000_000) -> Iterator[slice]:
     """Parts of a batch with few characters each, or one long text."""
     ends = texts.str.len().fillna(0).cumsum().to_numpy()
     start = 0
@@ -68,10 +86,10 @@ def token_classes(docs: DataFrame) -> np.ndarray:
     """Number of tokens of all documents in each hashed class."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, hashes = np.zeros(CLASSES, np.int64), _Hashes()
+        total, powers = np.zeros(CLASSES, np.int64), _Powers()
         for rows in batches:
             for piece in _pieces(rows["text"]):
-                values = _tokens(rows["text"].iloc[piece], hashes)[0]
+                values = _tokens(rows["text"].iloc[piece], powers)[0]
                 total += np.bincount((values % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES)
         used = np.flatnonzero(total)
         yield pd.DataFrame({"class": used, "n": total[used]})
@@ -87,13 +105,13 @@ def _least_overlap(n: np.ndarray, similarity: float) -> np.ndarray:
     return np.ceil(similarity * n - 1e-9).astype(np.int64)
 
 
-def _line_sets(texts: pd.Series, hashes: _Hashes, ranked: np.ndarray) -> tuple[np.ndarray, ...]:
+def _line_sets(texts: pd.Series, powers: _Powers, ranked: np.ndarray) -> tuple[np.ndarray, ...]:
     """The token sets of all lines with tokens, each in order of rarity.
 
     Returns row, line number, size, key and parity of each line, and its tokens one line after the other.
     The parity has 64 bits; every token flips one, so two sets differ in at least as many tokens as bits.
     """
-    values, line, row, number = _tokens(texts, hashes)
+    values, line, row, number = _tokens(texts, powers)
     # One sort: by line, then by rank of the class, then by hash.
     order = np.argsort((line.astype(np.uint64) << np.uint64(40)) | (ranked[(values % np.uint64(CLASSES)).astype(np.int64)] << np.uint64(24)) | (values >> np.uint64(40)))
     values, line = values[order], line[order]
@@ -109,8 +127,21 @@ def _line_sets(texts: pd.Series, hashes: _Hashes, ranked: np.ndarray) -> tuple[n
     return row[at], number[at], sizes, keys.view(np.int64), bits.view(np.int64), values
 
 
+def _wide_parity(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """``WIDE`` more words of parity for lines of over ``LONG`` tokens, whose single word says little; others have none."""
+    long = sizes > LONG
+    values, sizes = values[np.repeat(long, sizes)], sizes[long]
+    words = np.empty((len(sizes), WIDE), np.uint64)
+    if len(sizes):
+        bit, place = np.uint64(1) << (values >> np.uint64(8) & np.uint64(63)), values >> np.uint64(16) & np.uint64(WIDE - 1)
+        for word in range(WIDE):
+            words[:, word] = np.bitwise_xor.reduceat(np.where(place == word, bit, np.uint64(0)), np.cumsum(sizes) - sizes)
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(long * WIDE)].astype(np.int32)), pa.array(words.ravel().view(np.int64)))
+
+
+PAIR = ["doc_id", "line", "first_doc", "first_line"]
 LINES = pa.schema([
-    ("doc_id", pa.int64()), ("line", pa.int32()), ("size", pa.int32()), ("key", pa.int64()), ("parity", pa.int64()),
+    ("doc_id", pa.int64()), ("line", pa.int32()), ("size", pa.int32()), ("key", pa.int64()), ("parity", pa.int64()), ("wide", pa.list_(pa.int64())),
     ("prefix", pa.list_(pa.int32()))])
 
 
@@ -121,11 +152,11 @@ def line_table(docs: DataFrame, similarity: float, ranked: np.ndarray) -> DataFr
     once per key, so that a line repeated in many documents does not repeat it.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, seen = _Hashes(), set()
+        powers, seen = _Powers(), set()
         for batch in batches:
             ids, texts = batch.column("doc_id"), batch.column("text").to_pandas()
             for piece in _pieces(texts):
-                row, number, size, key, parity, values = _line_sets(texts.iloc[piece], hashes, ranked)
+                row, number, size, key, parity, values = _line_sets(texts.iloc[piece], powers, ranked)
                 if len(seen) >= REMEMBERED:
                     seen.clear()
                 fresh = np.fromiter((k not in seen and not seen.add(k) for k in key.tolist()), bool, len(key))
@@ -137,138 +168,184 @@ def line_table(docs: DataFrame, similarity: float, ranked: np.ndarray) -> DataFr
                     pa.array(np.r_[0, ends].astype(np.int32)), pa.array((values[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)), mask=pa.array(~fresh))
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(pa.array(row + piece.start)), pa.array(number, pa.int32()), pa.array(size, pa.int32()), pa.array(key),
-                     pa.array(parity), prefix], schema=LINES)
+                     pa.array(parity), _wide_parity(values, size), prefix], schema=LINES)
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, line int, size int, key long, parity long, wide array<long>, prefix array<int>")
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, line int, size int, key long, parity long, prefix array<int>")
+
+def _may_match(x: np.ndarray, y: np.ndarray, similarity: float) -> np.ndarray:
+    """Length, positional and parity filters for lines given as id, size, position of the shared token and parity."""
+    total = x[1] + y[1]
+    need = np.ceil(similarity / (1 + similarity) * total - 1e-9)
+    return (np.minimum(x[1], y[1]) >= similarity * np.maximum(x[1], y[1]) - 1e-9) & (
+        np.minimum(x[1] - x[2], y[1] - y[2]) >= need) & (np.bitwise_count((x[3] ^ y[3]).view(np.uint64)) <= total - 2 * need)
 
 
 def _candidates(batches: Iterator[pd.DataFrame], similarity: float, heads: int, held: int) -> Iterator[pd.DataFrame]:
-    """Pairs (``later``, ``earlier``) of lines that share a prefix token and pass the length, positional and parity filters.
+    """Pairs of lines that share a prefix token and pass the length, positional and parity filters.
 
-    Rows come sorted by token and by first occurrence. A line is compared with the first ``held`` lines
+    Rows come sorted by token and by place, which is document and line number. A line is compared with the first ``held`` lines
     of its token and paired with the first ``heads`` that pass; where there are more to look at, a row
-    without ``earlier`` says so.
+    that is ``open`` says so.
     """
-    token, kept, seen = None, np.empty((4, 0), np.int64), 0
+    token, kept, seen = None, np.empty((5, 0), np.int64), 0
     for rows in batches:
         tokens = rows["token"].to_numpy()
-        data = np.stack([rows[c].to_numpy().astype(np.int64) for c in ("key", "size", "at", "parity")])
+        data = np.stack([rows[c].to_numpy().astype(np.int64) for c in ("doc_id", "size", "at", "parity", "line")])
         # Most tokens belong to one line; only those that go on in another row can pair.
         same = tokens[1:] == tokens[:-1]
         shared = np.r_[same, True] | np.r_[tokens[:1] == token, same]
         tokens, data = tokens[shared], data[:, shared]
-        cuts = np.flatnonzero(np.diff(tokens)) + 1
+        cuts = np.r_[0, np.flatnonzero(np.diff(tokens)) + 1, len(tokens)]
+        sizes = np.diff(cuts)
+        # Small groups that end in this batch are compared all at once, the others one by one.
+        small = sizes <= SMALL
+        small[[0, -1]] = False
         later, earlier = [], []
-        for i, j in zip([0, *cuts.tolist()], [*cuts.tolist(), len(tokens)]):
+        first = np.repeat(np.where(small, cuts[:-1], len(tokens)), sizes)
+        line = np.arange(len(tokens))
+        pairs = []
+        for back in range(1, SMALL):
+            line = line[line - back >= first[line]]
+            if not len(line):
+                break
+            near = line[_may_match(data[:, line], data[:, line - back], similarity)]
+            pairs.append(np.stack([near, near - back]))
+        if pairs:
+            a, b = np.concatenate(pairs, axis=1)
+            order = np.lexsort((b, a))
+            a, b = a[order], b[order]
+            rank = np.arange(len(a)) - np.searchsorted(a, a)
+            more = np.unique(a[rank >= heads])
+            later += [data[::4, a[rank < heads]], data[::4, more]]
+            earlier += [data[::4, b[rank < heads]], np.full((2, len(more)), -1)]
+        for group in np.flatnonzero(~small).tolist():
+            i, j = int(cuts[group]), int(cuts[group + 1])
             if tokens[i] != token:
-                token, kept, seen = tokens[i], np.empty((4, 0), np.int64), 0
+                token, kept, seen = tokens[i], np.empty((5, 0), np.int64), 0
             new = data[:, i:j]
             before = np.concatenate([kept, new[:, :held - kept.shape[1]]], axis=1)
             for s in range(0, j - i, 1024):
-                key, size, at, parity = new[:, s:s + 1024, None]
-                number = np.arange(seen + s, seen + s + len(key))[:, None]
-                need = np.ceil(similarity / (1 + similarity) * (size + before[1]) - 1e-9)
-                fits = (np.minimum(size, before[1]) >= similarity * np.maximum(size, before[1]) - 1e-9) & (
-                    np.minimum(size - at, before[1] - before[2]) >= need) & (
-                    np.bitwise_count((parity ^ before[3]).view(np.uint64)) <= size + before[1] - 2 * need) & (np.arange(before.shape[1]) < number)
+                some = new[:, s:s + 1024, None]
+                number = np.arange(seen + s, seen + s + some.shape[1])
+                fits = _may_match(some, before[:, None], similarity) & (np.arange(before.shape[1]) < number[:, None])
                 rank = np.cumsum(fits, axis=1)
-                more = (rank[:, -1] > heads) | (number[:, 0] > held)
+                more = (rank[:, -1] > heads) | (number > held)
                 a, b = np.nonzero(fits & (rank <= heads))
-                later += [key[a, 0], key[more, 0]]
-                earlier += [before[0, b], np.full(more.sum(), -1)]
+                later += [some[::4, a, 0], some[::4, more, 0]]
+                earlier += [before[::4, b], np.full((2, more.sum()), -1)]
             kept, seen = before, seen + j - i
         if later:
-            pairs = pd.DataFrame({"later": np.concatenate(later), "earlier": np.concatenate(earlier)})
-            pairs["open"] = pairs["earlier"] == -1
-            yield pairs.drop_duplicates()
+            found = pd.DataFrame(np.concatenate([np.concatenate(later, axis=1), np.concatenate(earlier, axis=1)]).T, columns=PAIR)
+            found["open"] = found["first_line"] == -1
+            yield found.drop_duplicates()
 
 
-def _token_sets(docs: DataFrame, wanted: DataFrame, ranked: np.ndarray) -> DataFrame:
-    """``key`` and ``tokens`` of the lines in ``wanted`` (``key``, ``doc_id``, ``line``), read from the documents again."""
-    lines = stored(wanted.groupBy("doc_id").agg(F.collect_set("line").alias("lines")), "wanted_lines")
-    schema = pa.schema([("key", pa.int64()), ("tokens", pa.list_(pa.int64()))])
+def _token_sets(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``doc_id``, ``line`` and ``tokens`` of the lines at ``places``, read from the documents again."""
+    lines = stored(places.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines")), "wanted_lines")
+    schema = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("tokens", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _Hashes()
+        powers, unranked = _Powers(), np.zeros(CLASSES, np.uint64)
         for batch in batches:
-            texts, lines = batch.column("text").to_pandas(), batch.column("lines").to_pylist()
+            chosen = batch.column("lines").to_pylist()
+            texts = pd.Series([_chosen(t, c) for t, c in zip(batch.column("text").to_pylist(), chosen)], dtype=object)
             for piece in _pieces(texts):
-                row, number, size, key, _, values = _line_sets(texts.iloc[piece], hashes, ranked)
-                want = np.zeros(len(row), bool)
-                ends = np.searchsorted(row, np.arange(piece.stop - piece.start + 1))
-                for i, chosen in enumerate(lines[piece]):
-                    want[ends[i]:ends[i + 1]] = np.isin(number[ends[i]:ends[i + 1]], chosen)
-                tokens = values[np.repeat(want, size)].view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key[want]), pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(size[want])].astype(np.int32)), pa.array(tokens))], schema=schema)
+                row, number, size, _, _, values = _line_sets(texts.iloc[piece], powers, unranked)
+                number = np.array([chosen[piece.start + r][n] for r, n in zip(row.tolist(), number.tolist())], np.int32)
+                tokens = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(size)].astype(np.int32)), pa.array(values.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row + piece.start)), pa.array(number), tokens], schema=schema)
+
+    found = join_measured(docs.select("doc_id", "text"), lines, ["doc_id"], "inner", 96)
+    return found.mapInArrow(run, "doc_id long, line int, tokens array<long>").dropDuplicates(["doc_id", "line"])
+
 
-    found = join_measured(docs.select("doc_id", "text"), lines, ["doc_id"], "inner", 96).select("text", "lines")
-    return found.mapInArrow(run, "key long, tokens array<long>").dropDuplicates(["key"])
+def _chosen(text: str, lines: list[int]) -> str:
+    parts = text.split("\n")
+    return "\n".join(parts[i] for i in lines if i < len(parts))
 
 
-def similar_lines(docs: DataFrame, sets: DataFrame, ranked: np.ndarray, similarity: float,
-                  heads: int = HEADS, held: int = HELD) -> DataFrame:
-    """``key`` of every line that is similar to an earlier one, from the table of distinct token sets.
+def _with_both(pairs: DataFrame, table: DataFrame, *names: str) -> DataFrame:
+    """``pairs`` with the columns ``names`` of ``table`` for the later line and, as ``first_...``, for the earlier."""
+    first = table.select(F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"), *[F.col(n).alias(f"first_{n}") for n in names])
+    return pairs.join(table.select("doc_id", "line", *names), ["doc_id", "line"]).join(first, ["first_doc", "first_line"])
 
-    Prefix, length, positional and parity filters leave few pairs, whose Jaccard similarity is then computed
-    from the whole sets. A family of many variants of one line would still pair with itself in full, so
-    a line first meets only the earliest lines of each token. Lines that match none of them but have
-    others to meet go on to meet all.
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    first = F.struct(F.col("first_doc").alias("doc_id"), F.col("first_line").alias("line"))
+    return pairs.select(F.explode(F.array(F.struct("doc_id", "line"), first)).alias("x")).select("x.*").distinct()
+
+
+def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float, heads: int = HEADS, held: int = HELD) -> DataFrame:
+    """``doc_id`` and ``line`` of the posted lines that are similar to an earlier one.
+
+    Prefix, length, positional and parity filters leave few pairs, whose Jaccard similarity is then
+    computed from the whole sets. A family of many variants of one line would still pair with itself in
+    full, so a line first meets only the earliest lines of each token, and of these first the very
+    earliest. Lines that match none but have others to meet go on to meet all.
     """
+    place = ["doc_id", "line"]
     # A smaller set is only similar to itself.
-    posted = sets.where(F.col("size") >= similarity / (1 - similarity) - 1e-9).select(
-        "key", "size", "parity", "doc_id", "line", F.posexplode("prefix").alias("at", "token"))
+    posted = lines.where(F.col("size") >= similarity / (1 - similarity) - 1e-9).select(
+        *place, "size", "parity", F.posexplode("prefix").alias("at", "token"))
     pairs = stored(
-        posted.repartition("token").sortWithinPartitions("token", "doc_id", "line", "key").select("token", "key", "size", "at", "parity")
-        .mapInPandas(lambda batches: _candidates(batches, similarity, heads, held), "later long, earlier long, open boolean"), "line_pairs")
+        posted.repartition("token").sortWithinPartitions("token", *place)
+        .mapInPandas(lambda batches: _candidates(batches, similarity, heads, held), "doc_id long, line int, first_doc long, first_line int, open boolean"), "line_pairs")
 
-    def matched(pairs: DataFrame) -> DataFrame:
+    def possible(pairs: DataFrame) -> DataFrame:
+        """Pairs of different sets that the wide parity does not rule out."""
         pairs = stored(pairs.distinct(), "distinct_line_pairs")
-        keys = pairs.select(F.explode(F.array("later", "earlier")).alias("key")).distinct()
-        tokens = stored(_token_sets(docs, keys.join(sets.select("key", "doc_id", "line"), "key"), ranked), "line_tokens")
-        both = pairs.join(tokens.select(F.col("key").alias("later"), F.col("tokens").alias("a")), "later").join(
-            tokens.select(F.col("key").alias("earlier"), F.col("tokens").alias("b")), "earlier")
-        shared = F.size(F.array_intersect("a", "b"))
-        return both.where(shared >= similarity * (F.size("a") + F.size("b") - shared) - 1e-9).select(F.col("later").alias("key")).distinct()
-
-    found = stored(matched(pairs.where("not open").select("later", "earlier")), "similar_lines")
-    still = stored(pairs.where("open").select(F.col("later").alias("key")).distinct().join(found, "key", "left_anti"), "open_lines")
-    if still.isEmpty():
-        return found
-    mine = posted.join(still, "key", "left_semi").select([F.col(c).alias(f"my_{c}") for c in posted.columns])
-    need = F.ceil(similarity / (1 + similarity) * (F.col("my_size") + F.col("size")) - 1e-9)
-    rest = posted.join(mine, (F.col("token") == F.col("my_token"))
-                       & (F.struct("doc_id", "line", "key") < F.struct("my_doc_id", "my_line", "my_key"))
-                       & (F.least("size", "my_size") >= similarity * F.greatest("size", "my_size") - 1e-9)
-                       & (F.least(F.col("size") - F.col("at"), F.col("my_size") - F.col("my_at")) >= need)
-                       & (F.bit_count(F.col("parity").bitwiseXOR(F.col("my_parity"))) <= F.col("size") + F.col("my_size") - 2 * need))
-    return found.unionByName(matched(rest.select(F.col("my_key").alias("later"), F.col("key").alias("earlier"))))
+        known = stored(join_measured(lines.select(*place, "key", "size", "wide"), stored(_ends(pairs), "paired_lines"), place, "inner", 48), "paired_lines")
+        total = F.col("size") + F.col("first_size")
+        apart = F.aggregate(F.zip_with("wide", "first_wide", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, x: a + F.coalesce(x, F.lit(0)))
+        return stored(_with_both(pairs, known, "key", "size", "wide").where("key <> first_key").where(
+            apart <= total - 2 * F.ceil(similarity / (1 + similarity) * total - 1e-9)).select(*pairs.columns), "possible_line_pairs")
+
+    def matched(pairs: DataFrame) -> DataFrame:
+        tokens = stored(_token_sets(docs, _ends(pairs)), "line_tokens")
+        both = _with_both(pairs, tokens, "tokens")
+        shared = F.size(F.array_intersect("tokens", "first_tokens"))
+        return stored(both.where(shared >= similarity * (F.size("tokens") + F.size("first_tokens") - shared) - 1e-9).select(*place).distinct(), "similar_lines")
+
+    near = possible(pairs.where("not open").drop("open"))
+    earliest = near.groupBy(*place).agg(F.min(F.struct("first_doc", "first_line")).alias("x")).select(*place, "x.*")
+    found = matched(stored(earliest, "earliest_line_pairs"))
+    rest = near.join(earliest, near.columns, "left_anti").join(found, place, "left_anti")
+    still = stored(pairs.where("open").select(*place).distinct().join(found, place, "left_anti"), "open_lines")
+    if not still.isEmpty():
+        mine = posted.join(still, place, "left_semi").select([F.col(c).alias(f"my_{c}") for c in posted.columns])
+        total = F.col("my_size") + F.col("size")
+        need = F.ceil(similarity / (1 + similarity) * total - 1e-9)
+        more = posted.join(mine, (F.col("token") == F.col("my_token")) & (F.struct(*place) < F.struct("my_doc_id", "my_line"))
+                           & (F.least("size", "my_size") >= similarity * F.greatest("size", "my_size") - 1e-9)
+                           & (F.least(F.col("size") - F.col("at"), F.col("my_size") - F.col("my_at")) >= need)
+                           & (F.bit_count(F.col("parity").bitwiseXOR(F.col("my_parity"))) <= total - 2 * need))
+        rest = rest.unionByName(possible(more.select(
+            F.col("my_doc_id").alias("doc_id"), F.col("my_line").alias("line"), F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"))))
+    rest = stored(rest.distinct(), "other_line_pairs")
+    return found if rest.isEmpty() else found.unionByName(matched(rest))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, heads: int = HEADS, held: int = HELD) -> DataFrame:
     """``doc_id`` and ``lines``: the numbers (from 0) of lines that repeat or nearly repeat an earlier line.
 
-    Lines compare as sets of words without regard to case, by Jaccard similarity; earlier means a
-    smaller ``doc_id``, then a smaller line number. Lines without words never repeat. Null texts have no
-    lines. Documents without such lines are left out. Rows with a null id, or with an id given before,
-    count like others of that id.
+    Lines compare as sets of words without regard to the case of A-Z, by Jaccard similarity; earlier
+    means a smaller ``doc_id``, then a smaller line number. Lines without words never repeat. Null texts
+    have no lines. Documents without such lines are left out. Rows that share an id are told apart by
+    nothing, so a line of theirs is only compared with other ids; rows with a null id are left alone.
     """
     ship_to_executors(docs.sparkSession)
+    docs = docs.where("doc_id is not null")
     counts = token_classes(docs)
     ranked = np.empty(CLASSES, np.uint64)
     ranked[np.argsort(counts, kind="stable")] = np.arange(CLASSES, dtype=np.uint64)
     lines = stored(line_table(docs, similarity, ranked), "lines")
-    sets = stored(
-        lines.groupBy("key").agg(F.min(F.struct("doc_id", "line", "size", "parity")).alias("first"), F.first("prefix", ignorenulls=True).alias("prefix"))
-        .select("key", "first.*", "prefix"), "line_sets")
-    similar = similar_lines(docs, sets, ranked, similarity, heads, held).withColumn("similar", F.lit(True))
-    # Lines that occur once and are similar to no earlier one stay, so only the others are looked up.
-    again = lines.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    firsts = sets.select("key", F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"))
-    looked = firsts.join(similar, "key", "left").join(again.withColumn("again", F.lit(True)), "key", "left").where("similar or again")
-    found = join_measured(lines.select("key", "doc_id", "line"), stored(looked.drop("again"), "repeated_sets"), ["key"], "inner", 64)
-    first = F.col("doc_id").eqNullSafe(F.col("first_doc")) & (F.col("line") == F.col("first_line"))
-    return found.where(F.coalesce("similar", F.lit(False)) | ~first).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    similar = similar_lines(docs, lines.where("prefix is not null"), similarity, heads, held)
+    # Of equal lines the first stays, unless it is similar to another one before it.
+    again = stored(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1").select("key", "first"), "equal_lines")
+    copies = join_measured(lines.select("key", "doc_id", "line"), again, ["key"], "inner", 64).where(F.struct("doc_id", "line") > F.col("first"))
+    return copies.select("doc_id", "line").unionByName(similar).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 
 def without_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
