@@ -64,19 +64,16 @@ def standardize(df: DataFrame, cols: Sequence[str], suffix: str = "") -> DataFra
 # --------------------------------------------------------------------------- splitting
 
 
-def holdout_flag(cols: Sequence[str | Column], test_fraction: float, seed: int) -> Column:
-    """True for test rows: a seeded hash of ``cols`` below ``test_fraction``.
+def with_split(df: DataFrame, cols: Sequence[str], test_fraction: float, seed: int) -> DataFrame:
+    """Add ``is_test``: true for the rows with the lowest seeded hashes of ``cols``, ``test_fraction`` of them.
 
-    Depends only on the row's values, never on partitioning, so the split
-    replays exactly on any cluster layout.
+    The limit is that point of the actual hashes, so small tables are split in
+    the same proportion as large ones. A row's hash never depends on
+    partitioning, so the split replays exactly on any cluster layout.
     """
-    cs = [F.col(c) if isinstance(c, str) else c for c in cols]
-    h = F.pmod(F.xxhash64(F.lit(int(seed)), *cs), F.lit(1_000_000))
-    return h < F.lit(int(round(test_fraction * 1_000_000)))
-
-
-def with_split(df: DataFrame, cols: Sequence[str], test_fraction: float, seed: int) -> DataFrame:
-    return df.withColumn("is_test", holdout_flag(cols, test_fraction, seed))
+    h = F.pmod(F.xxhash64(F.lit(int(seed)), *cols), F.lit(1 << 40))
+    limit = df.agg(F.percentile_approx(h, float(test_fraction), 100_000)).first()[0]
+    return df.withColumn("is_test", h <= F.lit(limit) if limit is not None else F.lit(False))
 
 
 # --------------------------------------------------------------------------- least squares
@@ -198,13 +195,28 @@ def class_report(confusion: DataFrame) -> DataFrame:
     )
 
 
-# --------------------------------------------------------------------------- clustering and PCA
+def classification_report(confusion: DataFrame) -> DataFrame:
+    """The report of a classifier: (label, precision, recall, f1, support), undefined scores 0.
+
+    One row per class, then ``accuracy`` (the same in all three), ``macro avg`` (plain
+    means over the classes) and ``weighted avg`` (means weighted by support).
+    """
+    zero = F.lit(0.0)
+    scores = ["precision", "recall", "f1"]
+    per_class = class_report(confusion).select("actual", *[F.coalesce(c, zero).alias(c) for c in scores], F.coalesce("support", F.lit(0)).alias("support"))
+    right = confusion.agg(F.coalesce(F.try_divide(
+        F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("count")).otherwise(0)).cast("double"), F.sum("count").cast("double")), zero).alias("_a"))
+    support = F.sum("support").cast("long").alias("support")
+    macro = per_class.agg(*[F.avg(c).alias(c) for c in scores], support)
+    weighted = per_class.agg(*[F.coalesce(F.try_divide(F.sum(F.col(c) * F.col("support")), F.sum("support")), zero).alias(c) for c in scores], support)
+    accuracy = right.crossJoin(per_class.agg(support)).select(*[F.col("_a").alias(c) for c in scores], "support")
+    rows = per_class.select(F.lit(0).alias("_o"), F.col("actual").cast("string").alias("label"), *scores, "support")
+    for i, (label, part) in enumerate((("accuracy", accuracy), ("macro avg", macro), ("weighted avg", weighted)), 1):
+        rows = rows.unionByName(part.select(F.lit(i).alias("_o"), F.lit(label).alias("label"), *scores, "support"))
+    return rows.orderBy("_o", "label").drop("_o")
 
 
-def fit_kmeans(df: DataFrame, features: Sequence[str], k: int = 3, seed: int = 42, max_iter: int = 300):
-    km = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=max_iter,
-                initMode="k-means||", tol=1e-6)
-    return km.fit(assemble(df, features))
+# --------------------------------------------------------------------------- clustering and PCA
 
 
 def kmeans_labels(df: DataFrame, features: Sequence[str], k: int = 3, seed: int = 42,

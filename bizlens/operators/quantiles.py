@@ -34,13 +34,17 @@ def exact_quantile(
     by: Sequence[str] = (),
     max_bracket: int = 50_000,
     buckets: int = 4096,
-    max_rounds: int = 12,
 ) -> DataFrame:
     """Exact ``q``-quantile of ``value`` per group, linearly interpolated.
 
     The position is ``q * (n - 1)`` counted from 0 over the group's non-null
     values, repeats included. Returns ``(*by, threshold)``; decimal inputs give
     an exact decimal threshold. Groups without values are absent.
+
+    Rounds go on until every bracket is settled or holds at most
+    ``max_bracket`` rows. Each one narrows its brackets: the two order
+    statistics either share a bucket, or they are the largest value of one
+    and the smallest of the next, which settles both.
     """
     work_root(df.sparkSession)
     data, keys = _keyed(df, by)
@@ -59,14 +63,14 @@ def exact_quantile(
     frac = stats.select(*keys, "_k", "_k1", "_frac")
     state = stats.select(
         *keys, "_k", "_k1", "_lo", "_hi",
-        F.lit(0).cast("long").alias("_below"), F.col("_n").alias("_inside"),
+        F.lit(0).cast("long").alias("_below"), F.col("_n").alias("_inside"), F.lit(False).alias("_settled"),
     )
 
     def in_bracket(st: DataFrame) -> DataFrame:
         return base.join(st, keys).filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
 
-    for _ in range(max_rounds):
-        todo = state.filter((F.col("_inside") > max_bracket) & (F.col("_lo") < F.col("_hi")))
+    while True:
+        todo = state.filter((F.col("_inside") > max_bracket) & (F.col("_lo") < F.col("_hi")) & ~F.col("_settled"))
         if todo.isEmpty():
             break
         span = (F.col("_hi") - F.col("_lo")).cast("double")
@@ -85,25 +89,27 @@ def exact_quantile(
         hit0 = (F.col("_before") <= F.col("_r0")) & (F.col("_r0") < F.col("_before") + F.col("_c"))
         hit1 = (F.col("_before") <= F.col("_r1")) & (F.col("_r1") < F.col("_before") + F.col("_c"))
         narrowed = t.groupBy(*keys).agg(
-            F.max(F.when(hit0, F.col("_bmin"))).alias("_lo"),
-            F.max(F.when(hit1, F.col("_bmax"))).alias("_hi"),
+            F.coalesce(F.max(F.when(hit0 & hit1, F.col("_bmin"))), F.max(F.when(hit0, F.col("_bmax")))).alias("_lo"),
+            F.coalesce(F.max(F.when(hit0 & hit1, F.col("_bmax"))), F.max(F.when(hit1, F.col("_bmin")))).alias("_hi"),
+            F.coalesce(F.max(F.when(hit0 & hit1, False)), F.lit(True)).alias("_settled"),
             F.max(F.when(hit0, F.col("_before"))).alias("_skip"),
             F.max(F.when(hit1, F.col("_before") + F.col("_c"))).alias("_upto"),
         )
         refreshed = (
-            todo.drop("_lo", "_hi").join(narrowed, keys)
+            todo.drop("_lo", "_hi", "_settled").join(narrowed, keys)
             .withColumn("_inside", F.col("_upto") - F.col("_skip"))
             .withColumn("_below", F.col("_below") + F.col("_skip"))
-            .select(*keys, "_k", "_k1", "_lo", "_hi", "_below", "_inside")
+            .select(*keys, "_k", "_k1", "_lo", "_hi", "_below", "_inside", "_settled")
         )
         # Cut the lineage: the state is used twice per round, so its plan would double each round.
         state = state.join(todo.select(*keys), keys, "left_anti").unionByName(refreshed).checkpoint()
 
-    # A bracket holding one value settles both order statistics without ranking its rows.
-    settled = state.filter(F.col("_lo") == F.col("_hi")).select(
+    # Settled brackets, and those holding one value, give both order statistics without ranking rows.
+    known = F.col("_settled") | (F.col("_lo") == F.col("_hi"))
+    settled = state.filter(known).select(
         *keys, F.col("_lo").alias("_v0"), F.col("_hi").alias("_v1")
     )
-    rows = in_bracket(state.filter(F.col("_lo") < F.col("_hi")))
+    rows = in_bracket(state.filter(~known))
     order = Window.partitionBy(*keys).orderBy("_v")
     ranked = rows.withColumn("_rank", F.row_number().over(order) - 1 + F.col("_below"))
     picked = ranked.filter((F.col("_rank") == F.col("_k")) | (F.col("_rank") == F.col("_k1"))).groupBy(

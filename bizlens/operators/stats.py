@@ -114,9 +114,11 @@ def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
     nb = F.when(F.col("_lo") == F.col("_hi"), F.lit(1)).otherwise(F.lit(bins))
     bounds = bounds.filter(F.col("_lo").isNotNull()).withColumn("_nb", nb)
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    idx = F.when(F.col("_nb") == 1, F.lit(0)).otherwise(
-        F.least(F.floor((F.col("_x") - F.col("_lo")) / width).cast("int"), F.lit(bins - 1))
-    )
+    # The division can round a value on an edge into the neighbouring bin; the edges themselves decide.
+    near = F.floor((F.col("_x") - F.col("_lo")) / width)
+    near = (near + F.when(F.col("_x") >= F.col("_lo") + (near + 1) * width, 1)
+            .when(F.col("_x") < F.col("_lo") + near * width, -1).otherwise(0))
+    idx = F.when(F.col("_nb") == 1, F.lit(0)).otherwise(F.least(near.cast("int"), F.lit(bins - 1)))
     counts = vals.crossJoin(F.broadcast(bounds)).groupBy(idx.alias("bin")).agg(F.count("*").alias("rows"))
     grid = spark.range(bins).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(bounds))
     grid = grid.filter(F.col("bin") < F.col("_nb"))
@@ -160,32 +162,23 @@ def gaussian_density(df: DataFrame, col: str, points: int = 200, bins: int = 20)
     )
 
 
-def pivot_shares(df: DataFrame, index: str, column: str, value: str, max_values: int = 1000) -> DataFrame:
-    """Sum of ``value`` per ``index`` and ``column`` value, one column per value, 0 where absent.
+def pivot_shares(df: DataFrame, index: str, column: str, value: str) -> DataFrame:
+    """Sum of ``value`` for every pair of an ``index`` and a ``column`` value, 0 where absent.
 
-    Adds ``total`` (the row sum) and ``<value>_share`` per pivot value: its
-    fraction of the total, 0 unless the total is above 0. The pivot values
-    are the sorted distinct non-null values of ``column``; there may be at
-    most ``max_values`` of them, checked before the pivot.
+    Returns (index, column, value, ``total``, ``share``): the total is that of the
+    index, the share 0 unless the total is above 0. One row per pair instead of
+    one column per value, so any number of labels fits, also ones that differ only
+    in letter case. Nulls of ``column`` are left out; a null index is a group.
     """
-    found = [r[0] for r in df.select(column).filter(F.col(column).isNotNull()).distinct()
-             .limit(max_values + 1).collect()]
-    if len(found) > max_values:
-        raise ValueError(f"{column} has more than {max_values} distinct values to pivot")
-    values = sorted(found)
-    names = [str(v) for v in values]
-    wide = df.groupBy(index).pivot(column, values).agg(F.sum(value))
-    filled = wide.select(index, *[F.coalesce(F.col(f"`{n}`"), F.lit(0)).alias(n) for n in names])
-    total = F.lit(0)
-    for n in names:
-        total = total + F.col(f"`{n}`")
-    filled = filled.withColumn("total", total)
-    shares = {
-        f"{n}_share": F.when(F.col("total") > 0, F.col(f"`{n}`").cast("double") / F.col("total").cast("double"))
-        .otherwise(F.lit(0.0))
-        for n in names
-    }
-    return filled.withColumns(shares)
+    sums = df.groupBy(F.col(index).alias("_i"), F.col(column).alias("_c")).agg(F.sum(value).alias("_v"))
+    known = sums.filter(F.col("_c").isNotNull())
+    totals = sums.groupBy("_i").agg(F.coalesce(F.sum(F.when(F.col("_c").isNotNull(), F.col("_v"))), F.lit(0)).alias("total"))
+    pairs = totals.crossJoin(known.select("_c").distinct())
+    found = known.select(F.col("_i").alias("_fi"), F.col("_c").alias("_fc"), "_v")
+    amount = F.coalesce("_v", F.lit(0))
+    share = F.when(F.col("total") > 0, amount.cast("double") / F.col("total").cast("double")).otherwise(F.lit(0.0))
+    return pairs.join(found, F.col("_i").eqNullSafe(F.col("_fi")) & (F.col("_c") == F.col("_fc")), "left").select(
+        F.col("_i").alias(index), F.col("_c").alias(column), amount.alias(value), "total", share.alias("share"))
 
 
 def baseline_excess(df: DataFrame, keys: Sequence[str], value: str, multiplier: float = 1.0,

@@ -8,6 +8,7 @@ customer. Null grouping keys are dropped.
 """
 
 from __future__ import annotations
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,8 @@ from bizlens.operators.ml import (
     with_split,
 )
 from bizlens.operators.stats import gaussian_density, histogram, mean_of
-from bizlens.session import REPORT_PARALLELISM, run_parallel
+from bizlens.session import REPORT_PARALLELISM, work_dir
+from bizlens.sources.files import store_reports
 from bizlens.sources.tables import read_table
 
 # Spending-score bands: right-closed edges and their labels.
@@ -83,7 +85,9 @@ WITH v AS (SELECT CAST(age AS DOUBLE) AS x FROM purchases WHERE age IS NOT NULL)
 b AS (SELECT min(x) AS lo, max(x) AS hi FROM v),
 g AS (SELECT CAST(i AS INTEGER) AS bin FROM range(20) t(i), b WHERE lo < hi OR i = 0),
 c AS (
-  SELECT CASE WHEN lo = hi THEN 0 ELSE least(CAST(floor((x - lo) / ((hi - lo) / 20.0)) AS INTEGER), 19) END AS bin,
+  SELECT CASE WHEN lo = hi THEN 0 ELSE least(CAST(floor((x - lo) / ((hi - lo) / 20.0)) AS INTEGER)
+      + CASE WHEN x >= lo + (floor((x - lo) / ((hi - lo) / 20.0)) + 1) * ((hi - lo) / 20.0) THEN 1
+             WHEN x < lo + floor((x - lo) / ((hi - lo) / 20.0)) * ((hi - lo) / 20.0) THEN -1 ELSE 0 END, 19) END AS bin,
     count(*) AS rows
   FROM v, b GROUP BY 1
 )
@@ -317,8 +321,12 @@ REPORTS = (
 )
 
 
-def customer_report(p: DataFrame, parallelism: int = REPORT_PARALLELISM) -> DataFrame:
-    """Read purchases once and produce the twelve customer reports; returns (report, rows)."""
+def customer_report(p: DataFrame, parallelism: int = REPORT_PARALLELISM, out_dir: str | None = None) -> DataFrame:
+    """Read purchases once and produce the twelve customer reports; returns (report, rows).
+
+    Every report, chart data included, is kept as a table below ``out_dir``, a new folder of the shared
+    work folder unless given.
+    """
     spark = p.sparkSession
     cached = p.persist()
     try:
@@ -330,9 +338,8 @@ def customer_report(p: DataFrame, parallelism: int = REPORT_PARALLELISM) -> Data
             "cust_high_value_models": high_value_models, "cust_lifetime_value": lifetime_value,
             "cust_lifetime_value_models": lifetime_value_models, "cust_clusters": clusters,
         }
-        counts = run_parallel({name: (lambda b=builders[name]: b(cached).count()) for name in REPORTS}, parallelism)
-        rows = [(name, counts[name]) for name in REPORTS]
-        return spark.createDataFrame(rows, "report string, rows bigint")
+        return store_reports(spark, {name: (lambda b=builders[name]: b(cached)) for name in REPORTS},
+                             out_dir or work_dir(spark, f"customer_reports-{uuid4().hex}"), parallelism)
     finally:
         cached.unpersist()
 

@@ -512,8 +512,8 @@ def duplicate_payments(fin: DataFrame, days: int = DUPLICATE_WINDOW_DAYS) -> Dat
 
     Each listed debit has ``matches`` other debits with the same account,
     currency and amount dated at most ``days`` days before or after it (the
-    same day included, repeated rows counted). Rows missing any of those or
-    the date are left out. The counts come from a range window over one row
+    same day included). Copies of one transaction are one payment. Rows missing
+    any of those or the date are left out. The counts come from a range window over one row
     per (account, currency, amount, date), not from pairing rows, so a
     recurring fixed payment with many rows stays linear.
     """
@@ -521,6 +521,7 @@ def duplicate_payments(fin: DataFrame, days: int = DUPLICATE_WINDOW_DAYS) -> Dat
     debits = fin.filter(F.col("is_debit"))
     for c in keys + ["txn_date"]:
         debits = debits.filter(F.col(c).isNotNull())
+    debits = debits.dropDuplicates(["txn_id"])
     per_day = debits.groupBy(*keys, F.unix_date("txn_date").alias("_day")).agg(F.count("*").alias("_n"))
     near = Window.partitionBy(*keys).orderBy("_day").rangeBetween(-days, days)
     counted = per_day.select(*keys, "_day", F.sum("_n").over(near).alias("_near"))
@@ -536,7 +537,7 @@ def duplicate_payments(fin: DataFrame, days: int = DUPLICATE_WINDOW_DAYS) -> Dat
 
 DUPLICATE_PAYMENTS_SQL = LEDGER_PREPARED_SQL + """
 , d AS (
-  SELECT * FROM fin WHERE is_debit AND account_name IS NOT NULL AND currency IS NOT NULL
+  SELECT DISTINCT ON (txn_id) * FROM fin WHERE is_debit AND account_name IS NOT NULL AND currency IS NOT NULL
     AND amount IS NOT NULL AND txn_date IS NOT NULL
 ), m AS (
   SELECT a.txn_id, a.txn_date, a.account_name, a.department, a.category, a.amount, a.currency, a.approved_by,
@@ -812,47 +813,34 @@ GROUP BY 1, 2 ORDER BY 4 DESC, 3 DESC
 
 # --------------------------------------------------------------------------- type policy
 
-MAX_TYPES = 10_000
-
-
 def type_policy(fin: DataFrame, max_credit_share: float = 0.40) -> DataFrame:
     """Amount and share of every raw transaction type within each category, with a policy flag.
 
-    The category x type grid is built from the distinct raw types (a bounded
-    label set, checked), so absent pairs read 0. The credit type is the first
-    raw type, in code-point order, that strips and lower-cases to ``credit``.
+    Every category gets a row per distinct raw type, so absent pairs read 0;
+    the result is that grid by definition, and it is built from the distinct
+    labels, not from ledger rows. The credit type is the first raw type, in
+    code-point order, that strips and lower-cases to ``credit``.
     """
     base = fin.filter(F.col("category").isNotNull() & F.col("txn_type").isNotNull())
-    types = [r[0] for r in base.select("txn_type").distinct().limit(MAX_TYPES + 1).collect()]
-    if len(types) > MAX_TYPES:
-        raise ValueError(f"more than {MAX_TYPES} distinct transaction types; not a label column")
-    types.sort()
-    credit_types = [t for t in types if t.strip().lower() == "credit"]
-    credit_type = credit_types[0] if credit_types else None
-
     sums = base.groupBy("category", "txn_type").agg(F.sum("amount").cast(MONEY).alias("_amount"))
     cats = sums.groupBy("category").agg(F.sum("_amount").cast(MONEY).alias("total"))
-    if not types:
-        return cats.select(
-            "category", F.lit(None).cast("string").alias("txn_type"), F.lit(0).cast(MONEY).alias("amount"),
-            "total", F.lit(0.0).alias("share"), F.lit("No Credit column found").alias("policy_flag"),
-        ).limit(0)
-    grid = cats.withColumn("txn_type", F.explode(F.array(*[F.lit(t) for t in types])))
+    types = sums.select("txn_type").distinct()
+    credit_type = types.filter(label_key("txn_type") == "credit").agg(F.min("txn_type").alias("_type"))
+    grid = cats.crossJoin(types)
     rows = grid.join(sums, ["category", "txn_type"], "left").withColumn(
         "amount", F.coalesce(F.col("_amount"), F.lit(0)).cast(MONEY)
     )
     share = F.when(F.col("total") > 0, F.col("amount").cast("double") / F.col("total").cast("double")).otherwise(
         F.lit(0.0)
     )
-    if credit_type is None:
-        flags = cats.select("category", F.lit("No Credit column found").alias("policy_flag"))
-    else:
-        limit = F.lit(Decimal(str(max_credit_share)))
-        credit = sums.filter(F.col("txn_type") == credit_type).select("category", F.col("_amount").alias("_credit"))
-        review = (F.col("total") > 0) & (F.coalesce(F.col("_credit"), F.lit(0)) > limit * F.col("total"))
-        flags = cats.join(credit, "category", "left").select(
-            "category", F.when(review, "Review (high credit share)").otherwise("OK").alias("policy_flag")
-        )
+    limit = F.lit(Decimal(str(max_credit_share)))
+    # One row: the credit type, null when there is none.
+    named = cats.crossJoin(F.broadcast(credit_type))
+    credit = sums.select("category", F.col("txn_type").alias("_type"), F.col("_amount").alias("_credit"))
+    review = (F.col("total") > 0) & (F.coalesce(F.col("_credit"), F.lit(0)) > limit * F.col("total"))
+    flags = named.join(credit, ["category", "_type"], "left").select(
+        "category", F.when(F.col("_type").isNull(), "No Credit column found")
+        .when(review, "Review (high credit share)").otherwise("OK").alias("policy_flag"))
     return (
         rows.join(flags, "category")
         .select("category", "txn_type", "amount", "total", share.alias("share"), "policy_flag")

@@ -11,13 +11,15 @@ cast to decimal, so a bill of 1.005 rounds to 1.01.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions.dates import days_between
 from bizlens.functions.text import equals_ignore_case, regex_ignore_case
-from bizlens.session import REPORT_PARALLELISM, run_parallel
+from bizlens.session import REPORT_PARALLELISM, work_dir
+from bizlens.sources.files import store_reports
 from bizlens.sources.tables import SCHEMAS, read_table
 
 # Default recipient-name pattern for the donor matching queries.
@@ -26,10 +28,6 @@ DEFAULT_NAME_PATTERN = "^mor"
 STATUS_INCONCLUSIVE = "Need More Checks / CANNOT be Discharged"
 STATUS_NORMAL = "Can take discharge, But need to follow Prescribed medications timely"
 STATUS_ABNORMAL = "Needs more attention and more tests"
-# Broadcast the smaller side of the donor x recipient product up to this many rows.
-BROADCAST_ROWS = 2_000_000
-
-
 def money(col: str | Column, places: int, precision: int = 20) -> Column:
     """Round a double half away from zero to ``places`` decimals, as a decimal."""
     c = F.col(col) if isinstance(col, str) else col
@@ -177,7 +175,7 @@ def hospital_billing(adm: DataFrame) -> DataFrame:
             "admission_id", "medical_condition", "name", "hospital",
             stay_days(adm).alias("number_of_days"), "total_amount",
         )
-        .orderBy("medical_condition")
+        .orderBy("medical_condition", "admission_id")
     )
 
 
@@ -216,7 +214,7 @@ def normal_discharges(adm: DataFrame) -> DataFrame:
             "admission_id", "medical_condition", "hospital",
             stay_days(adm).alias("total_hospitalized_days"), "test_results",
         )
-        .orderBy("medical_condition", "hospital")
+        .orderBy("medical_condition", "hospital", "admission_id")
     )
 
 
@@ -284,19 +282,10 @@ def blood_matches(adm: DataFrame, name_pattern: str = DEFAULT_NAME_PATTERN,
                   donor_age: Sequence[int] = (20, 40)) -> DataFrame:
     """Every O- donor in the age range paired with every AB+ recipient whose name matches.
 
-    The result is the full donor x recipient product, as asked. The side to
-    broadcast is chosen from measured row counts; when neither side is small
-    enough Spark runs a partitioned product instead.
+    The result is the full donor x recipient product, as asked. Spark sends the
+    smaller side to all tasks when its size allows and splits both otherwise.
     """
-    donors = _donors(adm, donor_age)
-    recipients = _recipients(adm, name_pattern)
-    n_d, n_r = donors.count(), recipients.count()
-    if min(n_d, n_r) <= BROADCAST_ROWS:
-        pairs = donors.crossJoin(F.broadcast(recipients)) if n_r <= n_d else recipients.crossJoin(
-            F.broadcast(donors)
-        )
-    else:
-        pairs = donors.crossJoin(recipients)
+    pairs = _donors(adm, donor_age).crossJoin(_recipients(adm, name_pattern))
     return pairs.select(
         "donor_id", "donor_name", "donor_age", "donor_blood_type", "donor_hospital",
         "receiver_id", "receiver_name", "receiver_age", "receiver_blood_type", "receiver_hospital",
@@ -487,7 +476,7 @@ def readmissions(adm: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
 
     A patient is a name (trimmed, any letter case) with an age. A stay with a
     discharge date counts as readmitted when another stay of the same patient
-    (another row, repeats included) was admitted 0 to ``days`` days after that
+    (copies of a stay are one stay) was admitted 0 to ``days`` days after that
     discharge, at any hospital. Per hospital and condition: discharges,
     readmitted discharges, distinct patients readmitted and the rate in
     percent. Stays without name, age or discharge date are not counted.
@@ -498,7 +487,7 @@ def readmissions(adm: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
     patient's timeline is bounded by the calendar, not by their number of
     stays, so a patient key holding a large share of the rows stays cheap.
     """
-    s = adm.filter(F.col("name").isNotNull() & F.col("age").isNotNull()).select(
+    s = adm.filter(F.col("name").isNotNull() & F.col("age").isNotNull()).dropDuplicates(["admission_id"]).select(
         F.lower(F.trim("name")).alias("_p"), "age", "hospital", "medical_condition",
         F.unix_date("date_of_admission").alias("_a"), F.unix_date("discharge_date").alias("_d"),
     )
@@ -536,7 +525,7 @@ READMISSIONS_SQL = """
 WITH a AS (
   SELECT row_number() OVER () AS rid, lower(trim(name)) AS p, age, date_of_admission AS adm,
     discharge_date AS dis, hospital, medical_condition
-  FROM admissions WHERE name IS NOT NULL AND age IS NOT NULL
+  FROM (SELECT DISTINCT ON (admission_id) * FROM admissions) WHERE name IS NOT NULL AND age IS NOT NULL
 ), f AS (
   SELECT s.p, s.age, s.hospital, s.medical_condition,
     EXISTS (SELECT 1 FROM a t WHERE t.p = s.p AND t.age = s.age AND t.rid <> s.rid
@@ -567,18 +556,24 @@ QUERIES = (
 )
 
 
-def describe_table(spark: SparkSession, table: str) -> DataFrame:
-    """Column name, type and nullability of a catalog table."""
-    fields = spark.table(table).schema.fields
-    rows = [(f.name, f.dataType.simpleString(), f.nullable) for f in fields]
-    return spark.createDataFrame(rows, "column_name string, data_type string, nullable boolean")
+def describe_table(df: DataFrame) -> DataFrame:
+    """Name, type and nullability of each column of ``df``, with the number of nulls that it holds."""
+    names = df.columns
+    counted = df.agg(*[F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(names)])
+    rows = F.array(*[
+        F.struct(F.lit(i).alias("position"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                 F.lit(f.nullable).alias("nullable"), F.col(f"n{i}").alias("null_rows"))
+        for i, f in enumerate(df.schema.fields)])
+    return counted.select(F.explode(rows).alias("c")).select("c.*").orderBy("position").drop("position")
 
 
 def admissions_report(adm: DataFrame, name_pattern: str = DEFAULT_NAME_PATTERN,
-                      database: str = "healthcare", table: str = "healthcare", parallelism: int = REPORT_PARALLELISM) -> DataFrame:
+                      database: str = "healthcare", table: str = "healthcare", parallelism: int = REPORT_PARALLELISM,
+                      out_dir: str | None = None) -> DataFrame:
     """Register admissions as ``database.table``, describe it and run the 22 queries on it.
 
-    Returns (report, rows): one row per query plus ``describe``.
+    Every answer is kept as a table below ``out_dir`` (a new folder of the shared
+    work folder unless given). Returns (report, rows): one row per query plus ``describe``.
     """
     from bizlens.sources.catalog import append_rows, create_table
 
@@ -586,14 +581,10 @@ def admissions_report(adm: DataFrame, name_pattern: str = DEFAULT_NAME_PATTERN,
     full = create_table(spark, database, table, SCHEMAS["admissions"])
     append_rows(spark, full, adm, replace=True)
     stored = spark.table(full)
-    tasks = {"describe": describe_table(spark, full).count}
+    tasks = {"describe": lambda: describe_table(stored)}
     for name, fn in QUERIES:
-        if fn is blood_matches:
-            tasks[name] = lambda fn=fn: fn(stored, name_pattern).count()
-        else:
-            tasks[name] = lambda fn=fn: fn(stored).count()
-    counts = run_parallel(tasks, parallelism)
-    return spark.createDataFrame(list(counts.items()), "report string, rows bigint")
+        tasks[name] = (lambda: blood_matches(stored, name_pattern)) if fn is blood_matches else (lambda fn=fn: fn(stored))
+    return store_reports(spark, tasks, out_dir or work_dir(spark, f"admissions_report-{uuid4().hex}"), parallelism)
 
 
 # --------------------------------------------------------------------------- jobs over a table folder

@@ -11,6 +11,7 @@ and rows whose grouping key is null are dropped.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ from bizlens.operators.forecast import forecast_series
 from bizlens.operators.ml import fit_least_squares, linear_prediction, regression_metrics, with_split
 from bizlens.operators.quantiles import exact_quantile
 from bizlens.operators.stats import mean_of, share_of_total
-from bizlens.session import REPORT_PARALLELISM, run_parallel
+from bizlens.session import REPORT_PARALLELISM, work_dir
+from bizlens.sources.files import store_reports
 from bizlens.sources.tables import read_table
 
 SUM4 = "decimal(28,4)"
@@ -829,14 +831,17 @@ def report_tables(lines: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def report_pack(order_lines: DataFrame, parallelism: int = REPORT_PARALLELISM) -> DataFrame:
-    """Parse order lines once and answer the fifteen questions; returns (report, rows)."""
+def report_pack(order_lines: DataFrame, parallelism: int = REPORT_PARALLELISM, out_dir: str | None = None) -> DataFrame:
+    """Parse order lines once and answer the fifteen questions; returns (report, rows).
+
+    Every report is kept as a table below ``out_dir``, a new folder of the shared work folder unless given.
+    """
     lines = prepare_order_lines(order_lines).persist()
+    spark = lines.sparkSession
     try:
         tables = report_tables(lines)
-        counts = run_parallel({name: tables[name].count for name in PACK_REPORTS}, parallelism)
-        rows = [(name, counts[name]) for name in PACK_REPORTS]
-        return lines.sparkSession.createDataFrame(rows, "report string, rows bigint")
+        return store_reports(spark, {name: (lambda name=name: tables[name]) for name in PACK_REPORTS},
+                             out_dir or work_dir(spark, f"retail_reports-{uuid4().hex}"), parallelism)
     finally:
         lines.unpersist()
 

@@ -177,19 +177,23 @@ FROM c WHERE customer_id IS NOT NULL GROUP BY 1
 
 
 def ml_report(lines: DataFrame) -> DataFrame:
-    """Prepare once, fit the profit, loss, ship-mode and cluster models; one row per figure."""
+    """Prepare once, fit the profit, loss, ship-mode and cluster models; one row per figure.
+
+    The loss classifier's confusion matrix comes as one figure per cell.
+    """
     spark = lines.sparkSession
     prepared = prepare(lines).persist()
     try:
         profit = profit_model(prepared).collect()[0]
-        loss = loss_model(prepared).collect()[0]
+        matrix = loss_model(prepared).collect()
         ship = ship_mode_model(prepared).collect()[0]
         clustered = customer_clusters(prepared)
         cl = clustered.agg(F.count("*").alias("n"), F.count_distinct("cluster").alias("k")).collect()[0]
         months = monthly_sales(prepared).count()
         rows = [
             ("profit_regression", "test_mse", float(profit["test_mse"])),
-            ("loss_classifier", "accuracy", float(loss["accuracy"])),
+            ("loss_classifier", "accuracy", float(matrix[0]["accuracy"])),
+            *[("loss_classifier", f"actual_{r['actual']}_predicted_{r['predicted']}", float(r["count"])) for r in matrix],
             ("ship_mode_classifier", "accuracy", float(ship["accuracy"])),
             ("customer_clusters", "customers", float(cl["n"])),
             ("customer_clusters", "clusters", float(cl["k"])),

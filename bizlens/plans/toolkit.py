@@ -20,7 +20,7 @@ from bizlens.functions.bins import bin_column, flag
 from bizlens.functions.dates import parse_date, unparseable_dates
 from bizlens.operators.keys import assign_keys
 from bizlens.operators.ml import (
-    class_report, confusion_counts, fit_forest, fit_least_squares, fit_logistic, kmeans_labels,
+    classification_report, confusion_counts, fit_forest, fit_least_squares, fit_logistic, kmeans_labels,
     label_codes, linear_prediction, predict, principal_axes, project, regression_metrics, standardize,
     with_split,
 )
@@ -141,9 +141,8 @@ FROM admissions
 
 
 def admissions_described(spark, tables_dir):
-    """Column name, type and nullability of the admissions table as loaded."""
-    create_table(spark, DATABASE, "admissions", SCHEMAS["admissions"])
-    return describe_table(spark, f"{DATABASE}.admissions")
+    """Column name, type, nullability and nulls of the admissions file as it was delivered."""
+    return describe_table(spark.read.parquet(f"{tables_dir.rstrip('/')}/admissions.parquet"))
 
 
 def order_line_bad_dates(spark, tables_dir):
@@ -274,7 +273,7 @@ WHERE p.purchase_amount >= t.threshold
 
 
 def department_currency_shares(spark, tables_dir):
-    """Ledger amount per department and currency, one column per currency, with the row total and shares."""
+    """Ledger amount per department and currency, one row for each pair, with the department's total and the share."""
     ledger = _t(spark, tables_dir, "ledger")
     return pivot_shares(ledger, "department", "currency", "amount")
 
@@ -314,7 +313,9 @@ BILLING_HISTOGRAM_SQL = """
 WITH v AS (SELECT CAST(billing_amount AS DOUBLE) AS x FROM admissions WHERE billing_amount IS NOT NULL),
 b AS (SELECT min(x) AS lo, max(x) AS hi, CASE WHEN min(x) = max(x) THEN 1 ELSE 20 END AS nb FROM v),
 c AS (
-  SELECT CASE WHEN nb = 1 THEN 0 ELSE least(CAST(floor((x - lo) / ((hi - lo) / 20.0)) AS INTEGER), 19) END AS bin,
+  SELECT CASE WHEN nb = 1 THEN 0 ELSE least(CAST(floor((x - lo) / ((hi - lo) / 20.0)) AS INTEGER)
+      + CASE WHEN x >= lo + (floor((x - lo) / ((hi - lo) / 20.0)) + 1) * ((hi - lo) / 20.0) THEN 1
+             WHEN x < lo + floor((x - lo) / ((hi - lo) / 20.0)) * ((hi - lo) / 20.0) THEN -1 ELSE 0 END, 19) END AS bin,
     count(*) AS rows
   FROM v, b GROUP BY 1
 ), g AS (SELECT CAST(range AS INTEGER) AS bin, lo, hi, nb FROM range(20), b WHERE range < nb)
@@ -521,8 +522,8 @@ def high_spender_accuracy(spark, tables_dir):
 
 
 def high_spender_report(spark, tables_dir):
-    """Per class of the high-spender model: precision, recall, f1 and support on held-out purchases."""
-    return class_report(high_spender_confusion(spark, tables_dir))
+    """Precision, recall, f1 and support of the high-spender model on held-out purchases, per class and overall."""
+    return classification_report(high_spender_confusion(spark, tables_dir))
 
 
 def loss_line_scores(spark, tables_dir):

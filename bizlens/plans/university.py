@@ -9,6 +9,7 @@ parameters compare ignoring letter case.
 """
 
 from __future__ import annotations
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from bizlens.operators.quality import (
     rule_table,
 )
 from bizlens.operators.stats import mean_of
-from bizlens.session import REPORT_PARALLELISM, run_parallel
+from bizlens.session import REPORT_PARALLELISM, work_dir
+from bizlens.sources.files import store_reports
 from bizlens.sources.tables import SCHEMAS, read_table
 
 # Default arguments of the parameterised queries.
@@ -236,10 +238,12 @@ UNION ALL SELECT 'course_student_fk', 'courses', count(*) FROM courses c
 
 
 def university_report(students: DataFrame, departments: DataFrame, courses: DataFrame,
-                      name: str = DEFAULT_STUDENT, database: str = "university", parallelism: int = REPORT_PARALLELISM) -> DataFrame:
+                      name: str = DEFAULT_STUDENT, database: str = "university", parallelism: int = REPORT_PARALLELISM,
+                      out_dir: str | None = None) -> DataFrame:
     """Create keyed department, student and course tables, load them, check them, run the ten queries.
 
-    Violations are reported and never stop the queries. Returns (report, rows).
+    Violations are reported and never stop the queries. Every answer is kept as a table below
+    ``out_dir``, a new folder of the shared work folder unless given. Returns (report, rows).
     """
     from bizlens.sources.catalog import append_rows, create_table
 
@@ -263,8 +267,8 @@ def university_report(students: DataFrame, departments: DataFrame, courses: Data
         "uni_course_counts": course_counts(s, c),
         "uni_department_course_search": department_course_search(s, d, c),
     }
-    counts = run_parallel({k: v.count for k, v in reports.items()}, parallelism)
-    return spark.createDataFrame(list(counts.items()), "report string, rows bigint")
+    return store_reports(spark, {k: (lambda v=v: v) for k, v in reports.items()},
+                         out_dir or work_dir(spark, f"university_report-{uuid4().hex}"), parallelism)
 
 
 # --------------------------------------------------------------------------- jobs over a table folder

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,16 +24,18 @@ def read_csv(
 ) -> DataFrame:
     """Read a headed CSV file or folder.
 
-    Quoted fields may hold doubled quotes (``""``). Without a schema the types
+    Quoted fields may hold doubled quotes (``""``) and line breaks, so a file
+    is read by one task; large exports should come as several files. A record
+    that does not fit the columns stops the read instead of losing values. Without a schema the types
     are inferred, which costs a full extra pass; production loads pass one.
     Missing-value tokens become null in string columns.
     """
     reader = (
         spark.read.option("header", True)
         .option("escape", '"')
-        .option("multiLine", False)
+        .option("multiLine", True)
         .option("encoding", encoding)
-        .option("mode", "PERMISSIVE")
+        .option("mode", "FAILFAST")
     )
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     df = reader.csv(path)
@@ -88,3 +90,20 @@ def write_reports(spark: SparkSession, reports: Mapping[str, DataFrame], out_dir
     tasks = {name: (lambda df=df, name=name: write_report(df, f"{base}/{name}")) for name, df in reports.items()}
     counts = run_parallel(tasks, parallelism)
     return spark.createDataFrame([(n, counts[n]) for n in reports], "report string, rows bigint")
+
+
+def store_reports(spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], out_dir: str,
+                  parallelism: int = REPORT_PARALLELISM) -> DataFrame:
+    """Build each report, keep it as a table in ``out_dir/<name>`` and return (report, rows) as stored.
+
+    Reports are built and written side by side. Read one back with
+    ``spark.read.parquet(f"{out_dir}/{name}")``.
+    """
+    base = out_dir.rstrip("/")
+
+    def keep(name: str) -> int:
+        reports[name]().write.parquet(f"{base}/{name}")
+        return spark.read.parquet(f"{base}/{name}").count()
+
+    counts = run_parallel({name: (lambda name=name: keep(name)) for name in reports}, parallelism)
+    return spark.createDataFrame([(n, counts[n]) for n in reports], "report string, rows bigint")

@@ -69,7 +69,7 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     "audit_log": _schema(
         ("audit_id", _L), ("user_id", _S), ("action_type", _S), ("table_affected", _S),
-        ("action_timestamp", _TS),
+        ("action_timestamp", T.TimestampNTZType()),
     ),
 }
 

@@ -32,13 +32,13 @@ def test_pivot_shares_match_brute_force(spark):
     rows = [("A", "USD", Decimal("10.00")), ("A", "EUR", Decimal("30.00")), ("A", "USD", Decimal("5.00")),
             ("B", "EUR", Decimal("-4.00")), ("C", None, Decimal("7.00")), (None, "USD", Decimal("1.00"))]
     df = spark.createDataFrame(rows, "department string, currency string, amount decimal(18,2)")
-    got = {r.department: r for r in pivot_shares(df, "department", "currency", "amount").collect()}
-    assert got["A"].EUR == Decimal("30.00") and got["A"].USD == Decimal("15.00") and got["A"].total == Decimal("45.00")
-    assert got["A"].USD_share == pytest.approx(15 / 45) and got["A"].EUR_share == pytest.approx(30 / 45)
-    assert got["B"].USD == 0 and got["B"].EUR_share == 0.0
-    assert got["C"].total == 0 and got[None].USD_share == 1.0
-    with pytest.raises(ValueError, match="more than 1 distinct"):
-        pivot_shares(df, "department", "currency", "amount", max_values=1)
+    df = df.unionByName(spark.createDataFrame([("A", "usd", Decimal("55.00"))], df.schema))
+    got = {(r.department, r.currency): r for r in pivot_shares(df, "department", "currency", "amount").collect()}
+    assert len(got) == 4 * 3
+    assert got["A", "EUR"].amount == Decimal("30.00") and got["A", "USD"].amount == Decimal("15.00")
+    assert got["A", "usd"].total == Decimal("100.00") and got["A", "usd"].share == pytest.approx(0.55)
+    assert got["B", "USD"].amount == 0 and got["B", "EUR"].share == 0.0
+    assert got["C", "USD"].total == 0 and got[None, "USD"].share == 1.0
 
 
 def test_baseline_excess_keeps_null_groups(spark):
@@ -109,8 +109,8 @@ def test_classifier_outputs_agree(spark, sf001):
     assert acc.rows == sum(conf.values()) and acc.correct == conf[(0, 0)] + conf[(1, 1)]
     scores = toolkit.high_spender_scores(spark, sf001)
     assert scores.count() == acc.rows
-    rep = {r.actual: r for r in toolkit.high_spender_report(spark, sf001).collect()}
-    assert rep[1].support == conf[(1, 0)] + conf[(1, 1)]
+    rep = {r.label: r for r in toolkit.high_spender_report(spark, sf001).collect()}
+    assert rep["1"].support == conf[(1, 0)] + conf[(1, 1)] and rep["accuracy"].f1 == acc.accuracy
 
 
 def test_forest_beats_the_majority_class(spark, sf001):
@@ -131,6 +131,7 @@ def test_described_columns(spark, sf001):
     rows = toolkit.admissions_described(spark, sf001).collect()
     assert [r.column_name for r in rows][:3] == ["admission_id", "name", "age"]
     assert dict((r.column_name, r.data_type) for r in rows)["billing_amount"] == "double"
+    assert {r.column_name for r in rows if r.null_rows} == {"medical_condition", "hospital"}
 
 
 @pytest.mark.parametrize("by", [(), ("g",)])
