@@ -659,16 +659,18 @@ SELECT region, rank, period, sales FROM k WHERE rank <= 3
 """
 
 
-def product_pairs(lines, min_orders: int = 2, wide_basket: int = 200):
+# Products of one order that are paired with each other in one row's work.
+BASKET_BLOCK = 100
+
+
+def product_pairs(lines, min_orders: int = 2, block: int = BASKET_BLOCK):
     """Product pairs bought together in at least ``min_orders`` orders, with support, confidence, lift.
 
     Baskets are the distinct product names per order. Products in fewer than
-    ``min_orders`` orders cannot be in a kept pair and are pruned first.
-    Ordinary baskets (at most ``wide_basket`` products) emit their pairs with a
-    self-join on the order. Wide baskets never expand into all their pairs:
-    they add counts only to pairs already seen, by a join on membership, and
-    pairs seen only in wide baskets come from the overlap of two wide
-    baskets, where every pair is co-bought in two orders and so is kept.
+    ``min_orders`` orders cannot be in a kept pair and are pruned first. Each
+    basket is cut into blocks of about ``block`` products: a block yields its own
+    pairs, and each two blocks of one order the pairs between them. Most orders
+    are one block; a very wide one is spread over many tasks.
     """
     named = _not_null(lines, ["order_id"])
     all_orders = named.agg(F.count_distinct("order_id").cast("double").alias("_orders"))
@@ -676,23 +678,26 @@ def product_pairs(lines, min_orders: int = 2, wide_basket: int = 200):
     product_orders = basket.groupBy("product_name").agg(F.count("*").alias("_with"))
     frequent = product_orders.filter(F.col("_with") >= min_orders).select("product_name")
     kept = basket.join(frequent, "product_name", "left_semi")
-    size = kept.groupBy("order_id").agg(F.count("*").alias("_size"))
-    kept = kept.join(size, "order_id")
-    narrow = kept.filter(F.col("_size") <= wide_basket).select("order_id", "product_name")
-    wide = kept.filter(F.col("_size") > wide_basket).select("order_id", "product_name")
-
-    a = narrow.select("order_id", F.col("product_name").alias("product_a"))
-    b = narrow.select("order_id", F.col("product_name").alias("product_b"))
-    from_narrow = (
-        a.join(b, "order_id").filter(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b").agg(F.count("*").alias("_narrow"))
+    blocks = kept.groupBy("order_id").agg(F.ceil(F.count("*") / block).cast("int").alias("_blocks"))
+    parts = (
+        kept.join(blocks, "order_id")
+        .groupBy("order_id", "_blocks", F.pmod(F.xxhash64("product_name"), F.col("_blocks")).cast("int").alias("_part"))
+        .agg(F.sort_array(F.collect_list("product_name")).alias("_items"))
+    )
+
+    def pair(x, y):
+        return F.struct(F.least(x, y).alias("product_a"), F.greatest(x, y).alias("product_b"))
+
+    own = parts.select(F.explode(F.flatten(F.transform("_items", lambda x: F.transform(
+        F.filter("_items", lambda y: y > x), lambda y: pair(x, y))))).alias("_pair"))
+    wide = parts.filter(F.col("_blocks") > 1)
+    later = wide.select("order_id", F.col("_part").alias("_later"), F.col("_items").alias("_others"))
+    between = wide.join(later, "order_id").filter(F.col("_later") > F.col("_part")).select(
+        F.explode("_items").alias("_x"), "_others").select(F.explode(F.transform("_others", lambda y: pair(F.col("_x"), y))).alias("_pair"))
+    together = (
+        own.unionByName(between).select("_pair.*").groupBy("product_a", "product_b")
+        .agg(F.count("*").alias("orders_together")).filter(F.col("orders_together") >= min_orders)
     )
-    if wide.isEmpty():
-        together = from_narrow.filter(F.col("_narrow") >= min_orders).select(
-            "product_a", "product_b", F.col("_narrow").cast("long").alias("orders_together")
-        )
-    else:
-        together = _with_wide_baskets(from_narrow, wide, min_orders)
     pa = product_orders.select(F.col("product_name").alias("product_a"), F.col("_with").alias("_na"))
     pb = product_orders.select(F.col("product_name").alias("product_b"), F.col("_with").alias("_nb"))
     n = F.col("_orders")
@@ -710,41 +715,6 @@ def product_pairs(lines, min_orders: int = 2, wide_basket: int = 200):
     )
 
 
-def _with_wide_baskets(from_narrow: DataFrame, wide: DataFrame, min_orders: int) -> DataFrame:
-    """Pair counts including wide baskets, without expanding any wide basket into all its pairs."""
-    wa = wide.select(F.col("order_id").alias("_o"), F.col("product_name").alias("product_a"))
-    wb = wide.select(F.col("order_id").alias("_o"), F.col("product_name").alias("product_b"))
-    # Pairs found only in wide baskets: overlaps of two different wide baskets.
-    w1 = wide.select(F.col("order_id").alias("_o1"), "product_name")
-    w2 = wide.select(F.col("order_id").alias("_o2"), "product_name")
-    overlap = w1.join(w2, "product_name").filter(F.col("_o1") < F.col("_o2"))
-    oa = overlap.select("_o1", "_o2", F.col("product_name").alias("product_a"))
-    ob = overlap.select("_o1", "_o2", F.col("product_name").alias("product_b"))
-    wide_only = (
-        oa.join(ob, ["_o1", "_o2"]).filter(F.col("product_a") < F.col("product_b"))
-        .select("product_a", "product_b").distinct()
-    )
-    if min_orders <= 1:
-        wide_only = wide_only.unionByName(
-            wa.join(wb, "_o").filter(F.col("product_a") < F.col("product_b")).select("product_a", "product_b")
-        ).distinct()
-    candidates = from_narrow.select("product_a", "product_b").unionByName(wide_only).distinct()
-    in_wide = (
-        candidates.join(wa, "product_a").join(wb, ["product_b", "_o"])
-        .groupBy("product_a", "product_b").agg(F.count("*").alias("_wide"))
-    )
-    together = (
-        candidates.join(from_narrow, ["product_a", "product_b"], "left")
-        .join(in_wide, ["product_a", "product_b"], "left")
-        .select(
-            "product_a", "product_b",
-            (F.coalesce("_narrow", F.lit(0)) + F.coalesce("_wide", F.lit(0))).cast("long").alias("orders_together"),
-        )
-        .filter(F.col("orders_together") >= min_orders)
-    )
-    return together
-
-
 PRODUCT_PAIRS_SQL = ORDER_LINES_PREPARED_SQL + """
 , b AS (SELECT DISTINCT order_id, product_name FROM r WHERE order_id IS NOT NULL AND product_name IS NOT NULL),
 n AS (SELECT CAST(count(DISTINCT order_id) AS DOUBLE) AS orders FROM r WHERE order_id IS NOT NULL),

@@ -303,8 +303,8 @@ def test_product_pairs_wide_baskets_match_pairwise_count(spark):
     lines = spark.createDataFrame([(i, o, p) for i, (o, p) in enumerate(rows)], "row_id bigint, order_id string, product_name string")
     cols = ["product_a", "product_b", "orders_together", "support", "confidence_ab", "confidence_ba", "lift"]
     for min_orders in (1, 2):
-        plain = sorted(tuple(r) for r in retail.product_pairs(lines, min_orders, wide_basket=100).select(cols).collect())
-        split = sorted(tuple(r) for r in retail.product_pairs(lines, min_orders, wide_basket=2).select(cols).collect())
+        plain = sorted(tuple(r) for r in retail.product_pairs(lines, min_orders, block=100).select(cols).collect())
+        split = sorted(tuple(r) for r in retail.product_pairs(lines, min_orders, block=2).select(cols).collect())
         assert plain == split
     counts = {(r.product_a, r.product_b): r.orders_together for r in retail.product_pairs(lines, 2).collect()}
     assert counts == {("a", "b"): 3, ("a", "c"): 2, ("b", "c"): 2, ("c", "d"): 2, ("d", "e"): 2}
@@ -383,7 +383,7 @@ def test_readmissions_match_brute_force(spark):
     adm = spark.createDataFrame(
         rows, "admission_id bigint, name string, age int, date_of_admission date, discharge_date date, "
               "hospital string, medical_condition string")
-    keyed = [(n, (r[1].strip().lower(), r[2]), r) for n, r in enumerate(rows) if r[1] is not None]
+    keyed = [(n, (r[1].strip().lower(), r[2]), r) for n, r in enumerate(dict.fromkeys(rows)) if r[1] is not None]
     want = {}
     for n, key, r in keyed:
         if r[4] is None:
