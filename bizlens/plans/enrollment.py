@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bizlens.operators.keys import assign_keys
 from bizlens.operators.quantiles import exact_quantile
 from bizlens.operators.quality import count_rows, foreign_key_violations, key_violation_count, rule_table
 from bizlens.sources.catalog import append_rows, create_table, table_row_counts
@@ -188,7 +189,7 @@ def user_sessions(audit_log: DataFrame) -> DataFrame:
         F.min(F.struct("_l", "_acts")).alias("_first"),
         F.sum("_acts").alias("_all"),
     )
-    duration = F.unix_micros("logout_at") - F.unix_micros("login_at")
+    duration = F.timestamp_diff("MICROSECOND", F.col("login_at"), F.col("logout_at"))
     return sessions.select(
         "user_id", F.col("_n").alias("session_no"), "login_at", "logout_at",
         (duration / F.lit(1_000_000.0)).alias("duration_seconds"),
@@ -223,6 +224,131 @@ GROUP BY s.user_id, s.n, login_at, logout_at
 """
 
 
+# --------------------------------------------------------------------------- plans over time
+
+
+def _plan_spells(enrollments: DataFrame) -> DataFrame:
+    """Enrolled applications in order, each with the member's next one (``next_plan``, ``next_on``, null for the last).
+
+    Rows are numbered over all members at once and joined to the row that
+    follows, so a member with very many applications is no single task.
+    """
+    enrolled = enrollments.filter(F.lower("status") == "enrolled").select("member_id", "enrolled_on", "enrollment_id", "plan_id")
+    rows = assign_keys(enrolled, ["member_id", "enrolled_on", "enrollment_id"], out="_n")
+    later = rows.select((F.col("_n") - 1).alias("_n"), F.col("member_id").alias("_m"), F.col("plan_id").alias("next_plan"), F.col("enrolled_on").alias("next_on"))
+    same = F.col("member_id") == F.col("_m")
+    return rows.join(later, "_n", "left").select(
+        "plan_id", "enrolled_on", F.when(same, F.col("next_plan")).alias("next_plan"), F.when(same, F.col("next_on")).alias("next_on"))
+
+
+def plan_switches(enrollments: DataFrame) -> DataFrame:
+    """How often members moved from one plan to another with their next enrolled application."""
+    return (
+        _plan_spells(enrollments).filter(F.col("next_plan") != F.col("plan_id"))
+        .groupBy(F.col("plan_id").alias("from_plan_id"), F.col("next_plan").alias("to_plan_id")).agg(F.count("*").alias("switches"))
+    )
+
+
+PLAN_SWITCHES_SQL = """
+WITH e AS (
+  SELECT plan_id, lead(plan_id) OVER (PARTITION BY member_id ORDER BY enrolled_on, enrollment_id) AS next_plan
+  FROM enrollments WHERE lower(status) = 'enrolled'
+)
+SELECT plan_id AS from_plan_id, next_plan AS to_plan_id, count(*) AS switches FROM e WHERE next_plan <> plan_id GROUP BY 1, 2
+"""
+
+
+def premium_by_month(enrollments: DataFrame, plans: DataFrame) -> DataFrame:
+    """Members on each plan at the end of every month, and their premiums together.
+
+    A member is on the plan of the latest enrolled application until the next
+    one. Joining and leaving are added up per plan and month and then summed along the months.
+    """
+    month = lambda c: F.trunc(c, "month")
+    moves = _plan_spells(enrollments).select("plan_id", F.explode(F.array(
+        F.struct(month("enrolled_on").alias("month"), F.lit(1).alias("by")),
+        F.struct(month("next_on").alias("month"), F.lit(-1).alias("by")))).alias("_m")).filter(F.col("_m.month").isNotNull())
+    per_month = moves.groupBy("plan_id", F.col("_m.month").alias("month")).agg(F.sum("_m.by").alias("_by"))
+    months = per_month.agg(F.explode(F.sequence(F.min("month"), F.max("month"), F.expr("interval 1 month"))).alias("month"))
+    grid = per_month.select("plan_id").distinct().crossJoin(months)
+    along = Window.partitionBy("plan_id").orderBy("month")
+    members = grid.join(per_month, ["plan_id", "month"], "left").select("plan_id", "month", F.sum(F.coalesce("_by", F.lit(0))).over(along).alias("members"))
+    return members.filter(F.col("members") > 0).join(plans.select("plan_id", "premium"), "plan_id", "left").select(
+        F.date_format("month", "yyyy-MM").alias("year_month"), "plan_id", "members",
+        (F.col("members").cast("decimal(17,0)") * F.col("premium")).cast("decimal(28,0)").alias("premium"))
+
+
+PREMIUM_BY_MONTH_SQL = """
+WITH e AS (SELECT member_id, plan_id, enrolled_on, enrollment_id FROM enrollments WHERE lower(status) = 'enrolled'),
+m AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(enrolled_on)), date_trunc('month', max(enrolled_on)), INTERVAL 1 MONTH)) AS DATE) AS month FROM e),
+l AS (
+  SELECT m.month, e.member_id, arg_max(e.plan_id, (e.enrolled_on, e.enrollment_id)) AS plan_id
+  FROM m JOIN e ON e.enrolled_on < m.month + INTERVAL 1 MONTH GROUP BY 1, 2
+), c AS (SELECT month, plan_id, count(*) AS members FROM l GROUP BY 1, 2)
+SELECT strftime(month, '%Y-%m') AS year_month, c.plan_id, members, CAST(members * p.premium AS DECIMAL(28,0)) AS premium
+FROM c LEFT JOIN plans p ON p.plan_id = c.plan_id
+"""
+
+
+# --------------------------------------------------------------------------- finding discrepancies
+
+NEW_ISSUES = "new_discrepancies"
+
+
+def discrepancy_scan(tables: dict[str, DataFrame], database: str = "enrollment") -> DataFrame:
+    """Every enrollment with an issue of the four known types, and whether it is reported already.
+
+    ``Invalid ID``: the member or the plan is unknown. ``Incomplete Info``: a column is null.
+    ``Duplicate Record``: another enrollment has the same member, plan and day. ``Data Mismatch``: the
+    member id stands for several people. Issues not yet reported replace the table ``NEW_ISSUES`` of
+    ``database``, so a rerun leaves the same table. Returns (enrollment_id, issue_type, reported).
+    """
+    e, members = tables["enrollments"], tables["members"]
+    spark = e.sparkSession
+    shared = members.groupBy("member_id").agg(F.count("*").alias("_n")).filter(F.col("_n") > 1)
+    same = ["member_id", "plan_id", "enrolled_on"]
+    repeated = e.groupBy(*same).agg(F.count_distinct("enrollment_id").alias("_n")).filter(F.col("_n") > 1)
+    incomplete = F.lit(False)
+    for c in e.columns:
+        incomplete = incomplete | F.col(c).isNull()
+    found = {
+        "Invalid ID": e.join(members, "member_id", "left_anti").select("enrollment_id").unionByName(
+            e.join(tables["plans"], "plan_id", "left_anti").select("enrollment_id")),
+        "Incomplete Info": e.filter(incomplete).select("enrollment_id"),
+        "Duplicate Record": e.join(repeated, same, "left_semi").select("enrollment_id"),
+        "Data Mismatch": e.join(shared, "member_id", "left_semi").select("enrollment_id"),
+    }
+    parts = [df.distinct().withColumn("issue_type", F.lit(name)) for name, df in found.items()]
+    issues = parts[0]
+    for part in parts[1:]:
+        issues = issues.unionByName(part)
+    known = tables["discrepancies"].select("enrollment_id", F.lower("issue_type").alias("_type")).distinct().withColumn("_known", F.lit(True))
+    rows = issues.withColumn("_type", F.lower("issue_type")).join(known, ["enrollment_id", "_type"], "left").select(
+        "enrollment_id", "issue_type", F.coalesce("_known", F.lit(False)).alias("reported"))
+    new = rows.filter(~F.col("reported")).select("enrollment_id", "issue_type")
+    append_rows(spark, create_table(spark, database, NEW_ISSUES, new.schema), new, replace=True)
+    return rows
+
+
+DISCREPANCY_SCAN_SQL = """
+WITH i AS (
+  SELECT enrollment_id, 'Invalid ID' AS issue_type FROM enrollments e
+  WHERE NOT EXISTS (SELECT 1 FROM members m WHERE m.member_id = e.member_id)
+    OR NOT EXISTS (SELECT 1 FROM plans p WHERE p.plan_id = e.plan_id)
+  UNION SELECT enrollment_id, 'Incomplete Info' FROM enrollments
+  WHERE enrollment_id IS NULL OR member_id IS NULL OR plan_id IS NULL OR enrolled_on IS NULL OR status IS NULL OR submitted_by IS NULL
+  UNION SELECT enrollment_id, 'Duplicate Record' FROM enrollments a WHERE EXISTS (
+    SELECT 1 FROM enrollments b WHERE b.member_id = a.member_id AND b.plan_id = a.plan_id
+      AND b.enrolled_on = a.enrolled_on AND b.enrollment_id <> a.enrollment_id)
+  UNION SELECT enrollment_id, 'Data Mismatch' FROM enrollments
+  WHERE member_id IN (SELECT member_id FROM members GROUP BY 1 HAVING count(*) > 1)
+)
+SELECT enrollment_id, issue_type, EXISTS (
+  SELECT 1 FROM discrepancies d WHERE d.enrollment_id = i.enrollment_id AND lower(d.issue_type) = lower(i.issue_type)) AS reported
+FROM i
+"""
+
+
 # --------------------------------------------------------------------------- jobs over a table folder
 
 
@@ -244,3 +370,15 @@ def enrollment_discrepancy_resolution(spark, tables_dir):
 
 def audit_log_sessions(spark, tables_dir):
     return user_sessions(read_table(spark, tables_dir, "audit_log"))
+
+
+def enrollment_plan_switches(spark, tables_dir):
+    return plan_switches(read_table(spark, tables_dir, "enrollments"))
+
+
+def enrollment_premium_by_month(spark, tables_dir):
+    return premium_by_month(read_table(spark, tables_dir, "enrollments"), read_table(spark, tables_dir, "plans"))
+
+
+def enrollment_discrepancy_scan(spark, tables_dir):
+    return discrepancy_scan({t: read_table(spark, tables_dir, t) for t in ("members", "plans", "enrollments", "discrepancies")})

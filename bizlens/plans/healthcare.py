@@ -540,6 +540,56 @@ FROM f GROUP BY 1, 2
 """
 
 
+# --------------------------------------------------------------------------- workload
+
+
+def doctor_caseload(adm: DataFrame) -> DataFrame:
+    """Stays per doctor and month of admission, with the exact median length of stay in days.
+
+    Copies of a stay are one stay. The median counts distinct lengths, so its
+    memory grows with them and not with a doctor's number of stays.
+    """
+    stays = adm.dropDuplicates(["admission_id"])
+    return (
+        stays.select("doctor", F.date_format("date_of_admission", "yyyy-MM").alias("year_month"), stay_days(adm).alias("_days"))
+        .groupBy("doctor", "year_month")
+        .agg(F.count("*").alias("admissions"), F.percentile("_days", 0.5).alias("median_stay_days"))
+    )
+
+
+DOCTOR_CASELOAD_SQL = """
+SELECT doctor, strftime(date_of_admission, '%Y-%m') AS year_month, count(*) AS admissions,
+  quantile_cont(date_diff('day', date_of_admission, discharge_date)::DOUBLE, 0.5) AS median_stay_days
+FROM (SELECT DISTINCT ON (admission_id) * FROM admissions) GROUP BY 1, 2
+"""
+
+
+def bed_occupancy(adm: DataFrame) -> DataFrame:
+    """Patients in each hospital on each night with at least one.
+
+    Copies of a stay are one stay. Arrivals and departures are added up per
+    hospital and day; the running sum then covers the days between two changes,
+    so the work follows the calendar and not the length of the stays.
+    """
+    stays = adm.dropDuplicates(["admission_id"]).filter(F.col("discharge_date") > F.col("date_of_admission"))
+    change = F.explode(F.array(
+        F.struct(F.col("date_of_admission").alias("day"), F.lit(1).alias("by")),
+        F.struct(F.col("discharge_date").alias("day"), F.lit(-1).alias("by"))))
+    changes = stays.select("hospital", change.alias("_c")).groupBy("hospital", F.col("_c.day").alias("_from")).agg(F.sum("_c.by").alias("_by"))
+    order = Window.partitionBy("hospital").orderBy("_from")
+    spans = changes.select("hospital", "_from", F.lead("_from").over(order).alias("_to"), F.sum("_by").over(order).alias("patients"))
+    return spans.filter(F.col("patients") > 0).select(
+        "hospital", F.explode(F.sequence("_from", F.date_sub("_to", 1))).alias("day"), "patients")
+
+
+BED_OCCUPANCY_SQL = """
+SELECT hospital, CAST(d AS DATE) AS day, count(*) AS patients
+FROM (SELECT DISTINCT ON (admission_id) * FROM admissions) a,
+  LATERAL (SELECT unnest(generate_series(a.date_of_admission, a.discharge_date - 1, INTERVAL 1 DAY)) AS d)
+WHERE discharge_date > date_of_admission GROUP BY 1, 2
+"""
+
+
 # --------------------------------------------------------------------------- the SQL job
 
 QUERIES = (
@@ -696,3 +746,11 @@ def health_readmissions(spark, tables_dir):
 
 def health_admissions_report(spark, tables_dir):
     return admissions_report(_adm(spark, tables_dir))
+
+
+def health_doctor_caseload(spark, tables_dir):
+    return doctor_caseload(_adm(spark, tables_dir))
+
+
+def health_bed_occupancy(spark, tables_dir):
+    return bed_occupancy(_adm(spark, tables_dir))
