@@ -226,9 +226,12 @@ def kmeans_labels(df: DataFrame, features: Sequence[str], k: int = 3, seed: int
     Clusters are renumbered by their centroids sorted lexicographically, so
     the labels do not depend on initialisation order. The restarts are
     independent fits over one cached input and run side by side; the lowest
-    cost wins, ties going to the earliest seed.
+    cost wins, ties going to the earliest seed. An input that the caller has
+    cached is not cached again.
     """
-    data = assemble(df, features).persist()
+    data = assemble(df, features)
+    if not df.is_cached:
+        data.persist()
     try:
         def fit(r):
             km = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed + r,
@@ -244,7 +247,8 @@ def kmeans_labels(df: DataFrame, features: Sequence[str], k: int = 3, seed: int
         out = best.transform(data).withColumn("cluster", mapping[F.col("cluster")].cast("int"))
         return out.drop("features")
     finally:
-        data.unpersist()
+        if not df.is_cached:
+            data.unpersist()
 
 
 def principal_axes(df: DataFrame, features: Sequence[str], k: int = 2) -> np.ndarray:
