@@ -154,11 +154,12 @@ def sequences(texts: Sequence[str], steps: int = STEPS) -> tuple[np.ndarray, np.
 
 def train(texts: Sequence[str], labels: Sequence[str], units: int = UNITS, rounds: int = 500, lanes: int = 128,
           rate: float = 0.02, seed: int = 0) -> Network:
-    """Fit a network to labelled texts with Adam. Every round draws as many sequences from each language."""
+    """Fit a network to labelled texts with Adam. Every round draws as many sequences from each language.
+
+    Without labelled texts the network has no labels and determines nothing.
+    """
     rng = np.random.default_rng(seed)
     names = sorted(set(labels))
-    if not names:
-        raise ValueError("no labelled texts to learn from")
     net = Network.fresh(names, units, rng)
     codes, owner = sequences(texts)
     truth = np.searchsorted(names, np.asarray(labels, object)[owner].astype(str))
@@ -180,6 +181,8 @@ def train(texts: Sequence[str], labels: Sequence[str], units: int = UNITS, round
 
 def identify(net: Network, texts: Sequence[str | None]) -> tuple[list[str], np.ndarray]:
     """Language and score of each whole text: its label probabilities, averaged over all letter positions."""
+    if not net.labels:
+        return [UNDETERMINED] * len(texts), np.zeros(len(texts))
     texts = [t or "" for t in texts]
     codes, owner = sequences(texts)
     pooled = np.zeros((len(net.labels), len(texts)))
@@ -208,11 +211,8 @@ def learn(docs: DataFrame, per_language: int = SAMPLE_DOCUMENTS, characters: int
     return train([r.text for r in rows], [r.lang for r in rows])
 
 
-def with_language(docs: DataFrame, net: Network, text: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``. Only the text is looked at, all of it.
-
-    Null texts and texts without letters are ``und`` with score 0. Columns of those names are replaced.
-    """
+def _labelled(docs: DataFrame, net: Network, text: str) -> DataFrame:
+    """``docs`` with the struct ``_language`` of ``label`` and ``score``."""
     ship_to_executors(docs.sparkSession)
 
     @F.pandas_udf("label string, score double")
@@ -221,7 +221,15 @@ def with_language(docs: DataFrame, net: Network, text: str = "text") -> DataFram
             languages, scores = identify(net, texts.tolist())
             yield pd.DataFrame({"label": languages, "score": scores})
 
-    return docs.withColumn("_language", label(F.col(text).cast("string"))).withColumns(
+    return docs.withColumn("_language", label(F.col(text).cast("string")))
+
+
+def with_language(docs: DataFrame, net: Network, text: str = "text") -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score``. Only the text is looked at, all of it.
+
+    Null texts and texts without letters are ``und`` with score 0. Columns of those names are replaced.
+    """
+    return _labelled(docs, net, text).withColumns(
         {"lang_pred": F.col("_language.label"), "score": F.col("_language.score")}).drop("_language")
 
 
@@ -233,10 +241,14 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def in_known_language(docs: DataFrame, least_score: float = 0.35) -> DataFrame:
     """The rows of ``docs`` whose text is in one of the languages that ``lang`` names, by a network learned from them.
 
-    Texts without letters go, and those for which no language reaches ``least_score``.
+    Texts without letters go, and those for which no language reaches ``least_score``. Where no row names
+    a language, every text with letters stays. All columns stay as they are.
     """
     net = learn(docs.where(~held_out()))
-    return with_language(docs, net).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)).select(*docs.columns)
+    if not net.labels:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = _labelled(docs, net, "text")
+    return found.where((F.col("_language.label") != UNDETERMINED) & (F.col("_language.score") >= least_score)).drop("_language")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -314,13 +314,16 @@ def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float, heads: i
     rest = near.join(earliest, near.columns, "left_anti").join(found, place, "left_anti")
     still = stored(pairs.where("open").select(*place).distinct().join(found, place, "left_anti"), "open_lines")
     if not still.isEmpty():
-        mine = posted.join(still, place, "left_semi").select([F.col(c).alias(f"my_{c}") for c in posted.columns])
+        # Few lines are open, so the postings need not move again to meet theirs.
+        mine = join_measured(posted, still, place, "left_semi", 32)
+        mine = stored(mine.select("token", *[F.col(c).alias(f"my_{c}") for c in posted.columns if c != "token"]), "open_postings")
         total = F.col("my_size") + F.col("size")
         need = F.ceil(similarity / (1 + similarity) * total - 1e-9)
-        more = posted.join(mine, (F.col("token") == F.col("my_token")) & (F.struct(*place) < F.struct("my_doc_id", "my_line"))
-                           & (F.least("size", "my_size") >= similarity * F.greatest("size", "my_size") - 1e-9)
-                           & (F.least(F.col("size") - F.col("at"), F.col("my_size") - F.col("my_at")) >= need)
-                           & (F.bit_count(F.col("parity").bitwiseXOR(F.col("my_parity"))) <= total - 2 * need))
+        more = join_measured(posted, mine, ["token"], "inner", 80).where(
+            (F.struct(*place) < F.struct("my_doc_id", "my_line"))
+            & (F.least("size", "my_size") >= similarity * F.greatest("size", "my_size") - 1e-9)
+            & (F.least(F.col("size") - F.col("at"), F.col("my_size") - F.col("my_at")) >= need)
+            & (F.bit_count(F.col("parity").bitwiseXOR(F.col("my_parity"))) <= total - 2 * need))
         rest = rest.unionByName(possible(more.select(
             F.col("my_doc_id").alias("doc_id"), F.col("my_line").alias("line"), F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"))))
     rest = stored(rest.distinct(), "other_line_pairs")
@@ -336,7 +339,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, heads: int = HEADS,
     nothing, so a line of theirs is only compared with other ids; rows with a null id are left alone.
     """
     ship_to_executors(docs.sparkSession)
-    docs = docs.where("doc_id is not null")
+    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     counts = token_classes(docs)
     ranked = np.empty(CLASSES, np.uint64)
     ranked[np.argsort(counts, kind="stable")] = np.arange(CLASSES, dtype=np.uint64)
@@ -349,7 +352,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, heads: int = HEADS,
 
 
 def without_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``docs`` with every repeated line taken out of ``text``; ``removed_lines`` counts them.
+    """``docs`` with every repeated line taken out of ``text``; ``removed_lines`` counts them and replaces a column of that name.
 
     All rows come back with their columns, a null text stays null; a text of which only blank lines are left becomes empty.
     """
@@ -360,7 +363,8 @@ def without_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFram
         F.array_except(F.sequence(F.lit(0), F.size(all_) - 1), F.col("_lines")), lambda i: F.get(all_, i))), F.lit(0))
     joined = F.array_join(kept, "\n")
     text = F.when(F.col("_lines").isNull(), F.col("text")).when(joined.rlike(r"[^\x20\x09-\x0D]"), joined).otherwise("")
-    return rows.withColumns({"text": text, "removed_lines": F.coalesce(F.size("_lines"), F.lit(0))}).select(*docs.columns, "removed_lines")
+    removed = F.when(F.col("_lines").isNull(), 0).otherwise(F.size("_lines"))
+    return rows.withColumns({"text": text, "removed_lines": removed}).drop("_lines")
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
