@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 
 #: A table is sent whole to every executor only when its rows, measured, take no more bytes than this.
-BROADCAST_BYTES = 16 << 20
+BROADCAST_BYTES = 64 << 20
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -43,3 +46,14 @@ def join_measured(df: DataFrame, table: DataFrame, on: list[str], how: str, row_
 
 def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))
+
+
+def text_pieces(texts: pd.Series, characters: int = 250_000) -> Iterator[slice]:
+    """Parts of a batch with few characters each, or one long text, so that what a task makes of them stays small."""
+    ends = texts.str.len().fillna(0).cumsum().to_numpy()
+    start = 0
+    while start < len(texts):
+        done = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, done + characters, side="right")))
+        yield slice(start, stop)
+        start = stop

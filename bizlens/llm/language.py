@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bizlens.llm.common import read
+from bizlens.llm.common import read, text_pieces
 from bizlens.session import ship_to_executors
 
 #: Label of texts without any letter.
@@ -218,8 +218,8 @@ def _labelled(docs: DataFrame, net: Network, text: str) -> DataFrame:
     @F.pandas_udf("label string, score double")
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            languages, scores = identify(net, texts.tolist())
-            yield pd.DataFrame({"label": languages, "score": scores})
+            parts = [identify(net, texts.iloc[piece].tolist()) for piece in text_pieces(texts)]
+            yield pd.DataFrame({"label": [x for labels, _ in parts for x in labels], "score": np.concatenate([np.empty(0), *[s for _, s in parts]])})
 
     return docs.withColumn("_language", label(F.col(text).cast("string")))
 

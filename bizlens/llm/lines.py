@@ -10,13 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.llm.common import join_measured, read, stored
+from bizlens.llm.common import join_measured, read, stored, text_pieces
 from bizlens.session import ship_to_executors
 
 #: Rarity is counted in this many hashed classes of tokens, so that the counts have a fixed size.
 CLASSES = 1 << 16
 #: Keys of lines whose prefix a task has given already; the memory is emptied beyond it.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 17
 #: Earlier lines that a line is first paired with per shared token; pairs beyond them follow for the lines still open.
 HEADS = 4
 #: Lines of over ``LONG`` tokens carry ``WIDE`` further words of parity.
@@ -40,7 +40,7 @@ class _Powers:
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
-            n = max(n, 1 << 21)
+            n = max(n, 1 << 19)
             self.up, self.down = (
                 np.cumprod(np.r_[np.uint64(1), np.full(n - 1, b, np.uint64)], dtype=np.uint64) for b in (BASE, pow(BASE, -1, 1 << 64)))
         return self.up, self.down
@@ -71,24 +71,13 @@ def _tokens(texts: pd.Series, powers: _Powers) -> tuple[np.ndarray, np.ndarray,
     return values, line, np.repeat(np.arange(len(encoded)), counts), np.arange(len(breaks) - 1) - np.repeat(first, counts)
 
 
-def _pieces(texts: pd.Series, characters: int = 1_000_000) -> Iterator[slice]:
-    """Parts of a batch with few characters each, or one long text."""
-    ends = texts.str.len().fillna(0).cumsum().to_numpy()
-    start = 0
-    while start < len(texts):
-        done = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, done + characters, side="right")))
-        yield slice(start, stop)
-        start = stop
-
-
 def token_classes(docs: DataFrame) -> np.ndarray:
     """Number of tokens of all documents in each hashed class."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total, powers = np.zeros(CLASSES, np.int64), _Powers()
         for rows in batches:
-            for piece in _pieces(rows["text"]):
+            for piece in text_pieces(rows["text"]):
                 values = _tokens(rows["text"].iloc[piece], powers)[0]
                 total += np.bincount((values % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES)
         used = np.flatnonzero(total)
@@ -155,7 +144,7 @@ def line_table(docs: DataFrame, similarity: float, ranked: np.ndarray) -> DataFr
         powers, seen = _Powers(), set()
         for batch in batches:
             ids, texts = batch.column("doc_id"), batch.column("text").to_pandas()
-            for piece in _pieces(texts):
+            for piece in text_pieces(texts):
                 row, number, size, key, parity, values = _line_sets(texts.iloc[piece], powers, ranked)
                 if len(seen) >= REMEMBERED:
                     seen.clear()
@@ -251,7 +240,7 @@ def _token_sets(docs: DataFrame, places: DataFrame) -> DataFrame:
         for batch in batches:
             chosen = batch.column("lines").to_pylist()
             texts = pd.Series([_chosen(t, c) for t, c in zip(batch.column("text").to_pylist(), chosen)], dtype=object)
-            for piece in _pieces(texts):
+            for piece in text_pieces(texts):
                 row, number, size, _, _, values = _line_sets(texts.iloc[piece], powers, unranked)
                 number = np.array([chosen[piece.start + r][n] for r, n in zip(row.tolist(), number.tolist())], np.int32)
                 tokens = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(size)].astype(np.int32)), pa.array(values.view(np.int64)))
