@@ -163,11 +163,13 @@ def line_table(docs: DataFrame, similarity: float, ranked: np.ndarray) -> DataFr
 
 
 def _may_match(x: np.ndarray, y: np.ndarray, similarity: float) -> np.ndarray:
-    """Length, positional and parity filters for lines given as id, size, position of the shared token and parity."""
+    """Length, positional and parity filters for lines given as rows of :func:`_candidates`."""
     total = x[1] + y[1]
     need = np.ceil(similarity / (1 + similarity) * total - 1e-9)
+    apart = [np.bitwise_count((x[i] ^ y[i]).view(np.uint64)) for i in (3, 5, 6)]
     return (np.minimum(x[1], y[1]) >= similarity * np.maximum(x[1], y[1]) - 1e-9) & (
-        np.minimum(x[1] - x[2], y[1] - y[2]) >= need) & (np.bitwise_count((x[3] ^ y[3]).view(np.uint64)) <= total - 2 * need)
+        np.minimum(x[1] - x[2], y[1] - y[2]) >= need) & (apart[0] <= total - 2 * need) & (
+        (np.minimum(x[1], y[1]) <= LONG) | (apart[1] + apart[2] <= total - 2 * need))
 
 
 def _candidates(batches: Iterator[pd.DataFrame], similarity: float, heads: int, held: int) -> Iterator[pd.DataFrame]:
@@ -177,10 +179,10 @@ def _candidates(batches: Iterator[pd.DataFrame], similarity: float, heads: int,
     of its token and paired with the first ``heads`` that pass; where there are more to look at, a row
     that is ``open`` says so.
     """
-    token, kept, seen = None, np.empty((5, 0), np.int64), 0
+    token, kept, seen = None, np.empty((7, 0), np.int64), 0
     for rows in batches:
         tokens = rows["token"].to_numpy()
-        data = np.stack([rows[c].to_numpy().astype(np.int64) for c in ("doc_id", "size", "at", "parity", "line")])
+        data = np.stack([rows[c].to_numpy().astype(np.int64) for c in ("doc_id", "size", "at", "parity", "line", "wide0", "wide1")])
         # Most tokens belong to one line; only those that go on in another row can pair.
         same = tokens[1:] == tokens[:-1]
         shared = np.r_[same, True] | np.r_[tokens[:1] == token, same]
@@ -211,7 +213,7 @@ def _candidates(batches: Iterator[pd.DataFrame], similarity: float, heads: int,
         for group in np.flatnonzero(~small).tolist():
             i, j = int(cuts[group]), int(cuts[group + 1])
             if tokens[i] != token:
-                token, kept, seen = tokens[i], np.empty((5, 0), np.int64), 0
+                token, kept, seen = tokens[i], np.empty((7, 0), np.int64), 0
             new = data[:, i:j]
             before = np.concatenate([kept, new[:, :held - kept.shape[1]]], axis=1)
             for s in range(0, j - i, 1024):
@@ -277,7 +279,8 @@ def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float, heads: i
     place = ["doc_id", "line"]
     # A smaller set is only similar to itself.
     posted = lines.where(F.col("size") >= similarity / (1 - similarity) - 1e-9).select(
-        *place, "size", "parity", F.posexplode("prefix").alias("at", "token"))
+        *place, "size", "parity", *[F.coalesce(F.get("wide", F.lit(i)), F.lit(0)).alias(f"wide{i}") for i in (0, 1)],
+        F.posexplode("prefix").alias("at", "token"))
     pairs = stored(
         posted.repartition("token").sortWithinPartitions("token", *place)
         .mapInPandas(lambda batches: _candidates(batches, similarity, heads, held), "doc_id long, line int, first_doc long, first_line int, open boolean"), "line_pairs")
@@ -308,11 +311,14 @@ def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float, heads: i
         mine = stored(mine.select("token", *[F.col(c).alias(f"my_{c}") for c in posted.columns if c != "token"]), "open_postings")
         total = F.col("my_size") + F.col("size")
         need = F.ceil(similarity / (1 + similarity) * total - 1e-9)
-        more = join_measured(posted, mine, ["token"], "inner", 80).where(
+        more = join_measured(posted, mine, ["token"], "inner", 96).where(
             (F.struct(*place) < F.struct("my_doc_id", "my_line"))
             & (F.least("size", "my_size") >= similarity * F.greatest("size", "my_size") - 1e-9)
             & (F.least(F.col("size") - F.col("at"), F.col("my_size") - F.col("my_at")) >= need)
-            & (F.bit_count(F.col("parity").bitwiseXOR(F.col("my_parity"))) <= total - 2 * need))
+            & (F.bit_count(F.col("parity").bitwiseXOR(F.col("my_parity"))) <= total - 2 * need)
+            & ((F.least("size", "my_size") <= LONG) | (
+                F.bit_count(F.col("wide0").bitwiseXOR(F.col("my_wide0")))
+                + F.bit_count(F.col("wide1").bitwiseXOR(F.col("my_wide1"))) <= total - 2 * need)))
         rest = rest.unionByName(possible(more.select(
             F.col("my_doc_id").alias("doc_id"), F.col("my_line").alias("line"), F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"))))
     rest = stored(rest.distinct(), "other_line_pairs")
