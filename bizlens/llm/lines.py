@@ -339,10 +339,16 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, heads: int = HEADS,
     ranked = np.empty(CLASSES, np.uint64)
     ranked[np.argsort(counts, kind="stable")] = np.arange(CLASSES, dtype=np.uint64)
     lines = stored(line_table(docs, similarity, ranked), "lines")
-    similar = similar_lines(docs, lines.where("prefix is not null"), similarity, heads, held)
+    place = F.struct("doc_id", "line")
+    again = stored(lines.groupBy("key").agg(
+        F.min(place).alias("first"), F.min(F.when(F.col("prefix").isNotNull(), place)).alias("given"), F.count("*").alias("n"))
+        .where("n > 1").drop("n"), "equal_lines")
+    # Tasks read documents in any order: of equal lines one is posted, at the earliest place that any of them has.
+    posted = join_measured(lines.where("prefix is not null"), again, ["key"], "left", 96).where(F.col("given").isNull() | (F.col("given") == place))
+    posted = stored(posted.withColumns({c: F.coalesce(F.col(f"first.{c}"), F.col(c)) for c in ("doc_id", "line")}).select(*lines.columns), "posted_lines")
+    similar = similar_lines(docs, posted, similarity, heads, held)
     # Of equal lines the first stays, unless it is similar to another one before it.
-    again = stored(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1").select("key", "first"), "equal_lines")
-    copies = join_measured(lines.select("key", "doc_id", "line"), again, ["key"], "inner", 64).where(F.struct("doc_id", "line") > F.col("first"))
+    copies = join_measured(lines.select("key", "doc_id", "line"), again.drop("given"), ["key"], "inner", 64).where(place > F.col("first"))
     return copies.select("doc_id", "line").unionByName(similar).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 

@@ -121,6 +121,14 @@ def test_repeated_lines_equal_brute_force(docs, texts, heads, held):
     assert got == repeated(texts)
 
 
+def test_repeated_lines_whatever_order_documents_are_read_in(spark):
+    a, b = ([f"{c}{i}" for i in range(10)] for c in "ab")
+    both = " ".join(a) + "\n" + " ".join(b)
+    texts = [" ".join(["new", *b[1:]]), both, " ".join(["new", *a[1:]]), both]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)][::-1], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: set(r.lines) for r in lines.repeated_lines(docs).collect()} == repeated(texts) == {1: {1}, 2: {0}, 3: {0, 1}}
+
+
 def test_repeated_lines_leave_the_others_as_they_are(docs, texts):
     gone = repeated(texts)
     for row in lines.without_repeated_lines(docs).collect():
