@@ -213,3 +213,16 @@ def test_vector_groups_equal_brute_force(spark, monkeypatch):
     assert np.mean([by_id[i].component_id == reach[i] for i in range(len(vectors))]) >= 0.98
     assert all(by_id[i].n_links == 0 and by_id[i].component_id == i and by_id[i].kept for i in (*range(1000, 1007), 2000))
     assert embeddings.vector_groups(table.limit(0)).count() == 0
+
+
+def test_near_vectors_meet_in_a_crowd(spark):
+    rng = np.random.default_rng(1)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    crowd = unit(0.7**0.5 * unit(rng.normal(size=64)) + 0.3**0.5 * unit(rng.normal(size=(5000, 64))))
+    first = crowd[:800]
+    aside = rng.normal(size=first.shape)
+    aside = unit(aside - (aside * first).sum(axis=1, keepdims=True) * first)
+    vectors = np.concatenate([crowd, 0.94 * first + (1 - 0.94**2)**0.5 * aside])
+    table = spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>, label int")
+    component = {r.vec_id: r.component_id for r in embeddings.vector_groups(table).collect()}
+    assert np.mean([component[i] == component[5000 + i] for i in range(800)]) >= embeddings.RECALL
