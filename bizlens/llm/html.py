@@ -18,6 +18,9 @@ MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)""", re.S)
 #: Elements whose content is no text of the page; it ends at their own end tag only.
 RAW = frozenset("script style noscript template textarea title iframe svg math canvas object select audio video".split())
+#: Of these, the ones that a slash before the end of their tag closes; after a value without quotes it belongs to the value.
+SELF_CLOSING = frozenset(["svg", "math"])
+UNQUOTED_END = re.compile(r"""=\s*[^\s"']+\Z""")
 #: Elements that start and end a block. Cells and line breaks only part words.
 BLOCK = frozenset(
     "html body head main article section header footer nav aside form fieldset menu dialog div p h1 h2 h3 h4 h5 h6 "
@@ -111,7 +114,9 @@ def blocks(html: str) -> list[tuple[str, int, float]]:
         if not tag:
             continue
         tag, ends = tag.lower(), bool(m[1] or m[4])
-        if tag in RAW and not ends:
+        if tag in SELF_CLOSING and (m[3] or "").endswith("/") and not UNQUOTED_END.search(m[3]):
+            parts.append(" ")
+        elif tag in RAW and not ends:
             close = re.compile(rf"</{re.escape(tag)}[\s/>]", re.I).search(html, at)
             at = close.start() if close else size
             parts.append(" ")

@@ -39,6 +39,12 @@ def test_pages_without_text(page):
     assert html.main_text(page) == ""
 
 
+@pytest.mark.parametrize("tag", ["<svg/>", '<svg class="icon" />', "<math a='b'/>", "<SVG hidden/>"])
+def test_text_after_a_self_closed_drawing(tag):
+    assert html.main_text(f"<article><p>before {tag} after</p><p>more</p></article>") == "before after\nmore"
+    assert html.main_text("<article><p>before <svg fill=none/><text>drawn</text></svg> after</p></article>") == "before after"
+
+
 def test_deep_and_long_pages():
     assert html.main_text("<div>" * 20_000 + "<article><p>deep" + "</div>" * 20_000) == "deep"
     many = "<article>" + "".join(f"<p>paragraph {i}</p><aside>note {i}</aside>" for i in range(5000)) + "</article>"
