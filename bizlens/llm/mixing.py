@@ -78,11 +78,12 @@ def mix(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), seed: int = 0, bloc
     each time. Reads ``doc_id``, ``text`` and ``source``.
     """
     sized = stored(docs.select("doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size")), "document_sizes")
-    shards = max(1, -(-sized.count() // SHARD_ROWS))
     # A null source joins like any other by its key.
-    sized = sized.withColumns({
-        "key": F.coalesce(F.concat(F.lit("="), "source"), F.lit("")),
-        "order": F.xxhash64(F.lit(seed), "doc_id", "size"), "shard": F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id", "size"), F.lit(shards))})
+    sized = sized.withColumn("key", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
+    # Each source has shards by its own rows: in cells of a few words, whole blocks would leave much of a small one out.
+    shards = stored(sized.groupBy("key").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("shards")), "source_shards")
+    sized = join_measured(sized, shards, ["key"], "inner", 128).withColumns({
+        "order": F.xxhash64(F.lit(seed), "doc_id", "size"), "shard": F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id", "size"), F.col("shards"))}).drop("shards")
     cells = stored(sized.groupBy("key", "source", "shard").agg(F.sum("size").alias("words")), "mix_cells")
     sources = stored(cells.groupBy("source").agg(F.sum("words").alias("source_size")), "mix_sources")
     targets = stored(source_targets(sources, weights, most_repeats).withColumn("key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).drop("source"), "mix_targets")

@@ -196,6 +196,14 @@ def test_mix_meets_targets(spark):
     assert again == {r.doc_id: r.taken for r in got}
 
 
+def test_small_source_in_a_large_mix(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_ROWS", 300)
+    docs = spark.range(30_000).select(
+        F.col("id").alias("doc_id"), F.lit("one two three four five").alias("text"), F.when(F.col("id") < 300, "small").otherwise("large").alias("source"))
+    row = mixing.mix(docs).where("source = 'small'").agg(F.sum("taken").alias("taken"), F.max("target").alias("target")).first()
+    assert row.target == 3 * 300 * 5 and row.taken >= 0.99 * row.target
+
+
 def test_apportionment_equals_one_seat_at_a_time(spark):
     rng = random.Random(4)
     for blocks, n in ((57, 9), (400, 31), (13, 20)):
