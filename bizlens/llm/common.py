@@ -7,6 +7,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,12 +50,22 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
-def text_pieces(texts: pd.Series, characters: int = 250_000) -> Iterator[slice]:
-    """Parts of a batch with few characters each, or one long text, so that what a task makes of them stays small."""
-    ends = texts.str.len().fillna(0).cumsum().to_numpy()
+def pieces(sizes: np.ndarray, limit: int = 250_000) -> Iterator[slice]:
+    """Parts of a batch whose ``sizes`` add up to at most ``limit``, or one large row, so that what a task makes of them stays small."""
+    ends = np.cumsum(sizes)
     start = 0
-    while start < len(texts):
+    while start < len(ends):
         done = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, done + characters, side="right")))
+        stop = max(start + 1, int(np.searchsorted(ends, done + limit, side="right")))
         yield slice(start, stop)
         start = stop
+
+
+def text_pieces(texts: pd.Series, characters: int = 250_000) -> Iterator[slice]:
+    """:func:`pieces` of a batch of texts by their number of characters."""
+    return pieces(texts.str.len().fillna(0).to_numpy(), characters)
+
+
+def byte_sizes(texts: pa.Array) -> np.ndarray:
+    """Bytes of each text of an Arrow column, 0 for nulls, without making Python strings of them."""
+    return pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
