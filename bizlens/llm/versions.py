@@ -7,116 +7,96 @@ from pyspark.sql import functions as F
 
 from bizlens.llm.common import join_measured, stored, text_or_empty
 
-#: A paragraph is a line or a sentence; longer ones are cut, so that a change stays local where nothing ends a sentence.
-PARAGRAPH = r"[^\n.!?]{1,80}[.!?]*|[.!?]+"
+#: A paragraph is a line; a longer line is cut at the ends of sentences, or where none comes for long, so that a change stays local.
+PARAGRAPH = r"[^\n]{1,80}[^\n.!?]{0,80}[.!?]*"
 #: A sketch has three tables of so many cells; every digest lies in one cell of each.
 WIDTH = 8
 CELLS = 3 * WIDTH
-#: Rounds of peeling. A sketch that is not empty then is tried again as ``PARTS`` sketches.
+#: Rounds of peeling. A sketch that is not empty then is tried again as several, one for every ``LOAD`` digests.
 ROUNDS = 8
-PARTS = 8
+LOAD = 8
+MOST_PARTS = 64
 #: The low bits of a digest follow from its others, which tells a digest from a sum of several.
 CHECKED = 24
 CHECK = (1 << CHECKED) - 1
 
 
-def _let(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` computed once per row."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
+# The functions below write SQL expressions. Each is built from large nested ones, which as text reach Spark in one piece.
 
 
-def _signed(digest: Column) -> Column:
-    high = F.shiftrightunsigned(digest, CHECKED)
-    return F.shiftleft(high, CHECKED).bitwiseOR(F.xxhash64(high).bitwiseAND(CHECK))
+def _once(value: str, name: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, computed once per row."""
+    return f"get(transform(array({value}), {name} -> {body}), 0)"
 
 
-def paragraph_digests(text: Column) -> Column:
-    """The digests of all different paragraphs of ``text``; a null text has none."""
-    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), F.lit(0))
-    return F.array_distinct(F.transform(found, lambda p: _signed(F.xxhash64(p))))
-
+def _checked(digest: str) -> str:
+    return f"(shiftleft(shiftrightunsigned({digest}, {CHECKED}), {CHECKED}) | (xxhash64(shiftrightunsigned({digest}, {CHECKED})) & {CHECK}))"
 
-def _dealt(digests: Column, salt: int) -> Column:
-    """Each digest with its ``place``, whose octal digits name its cells; ``salt`` deals all digests anew."""
-    return F.transform(digests, lambda d: F.struct(d.alias("digest"), F.xxhash64(d, F.lit(salt)).alias("place")))
 
+def paragraph_digests(text: str) -> Column:
+    """The digests of all different paragraphs of ``text``; a null text has none."""
+    return F.expr(f"""array_distinct(transform(regexp_extract_all(coalesce({text}, ''), r'{PARAGRAPH}', 0), p -> {_once("xxhash64(p)", "h", _checked("h"))}))""")
 
-def _in_cell(place: Column, table: int, cell: Column) -> Column:
-    return F.shiftrightunsigned(place, 3 * table).bitwiseAND(WIDTH - 1) == cell
 
+def _place(digest: str, salt: int) -> str:
+    """One bit for each of the three cells of a digest; ``salt`` deals digests to other cells."""
+    bits = " | ".join(f"shiftleft(1, cast(shiftrightunsigned(h, {3 * t}) & {WIDTH - 1} as int) + {WIDTH * t})" for t in range(3))
+    return _once(f"xxhash64({digest}, {salt})", "h", bits)
 
-def sketch(digests: Column, salt: int = 0) -> Column:
-    """Number and sum (exclusive or) of the digests in each cell, table by table."""
-    def cells(dealt: Column, table: int) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.lit(WIDTH - 1)), lambda cell: F.aggregate(
-            F.filter(dealt, lambda d: _in_cell(d["place"], table, cell)), F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("sum")),
-            lambda a, d: F.struct((a["n"] + 1).alias("n"), a["sum"].bitwiseXOR(d["digest"]).alias("sum"))))
 
-    return _let(_dealt(digests, salt), lambda dealt: F.concat(*[cells(dealt, t) for t in range(3)]))
+def _sketch(digests: str, salt: int, less: str = "") -> str:
+    """Number and sum (exclusive or) of the digests in each cell, minus those of the digests in ``less``."""
+    sides = [f"transform({x}, d -> struct(d AS digest, {n} AS n, {_place('d', salt)} AS place))" for x, n in ((digests, 1), (less, -1)) if x]
+    return _once(f"concat({', '.join(sides)})", "dealt", f"""transform(sequence(0, {CELLS - 1}), i -> aggregate(
+        filter(dealt, d -> getbit(d.place, i) = 1), struct(0 AS n, 0L AS sum), (c, d) -> struct(c.n + d.n AS n, c.sum ^ d.digest AS sum)))""")
 
 
-def fingerprint(digests: Column) -> Column:
+def fingerprint(digests: str) -> Column:
     """The sketch as text; equal texts have equal ones."""
-    return F.base64(F.unhex(F.array_join(F.transform(sketch(digests), lambda c: F.concat(
-        F.lpad(F.hex(c["n"].bitwiseAND(0xFFFF)), 4, "0"), F.lpad(F.hex(c["sum"]), 16, "0"))), "")))
-
+    return F.expr(f"base64(unhex(array_join(transform({_sketch(digests, 0)}, c -> concat(lpad(hex(c.n & 65535), 4, '0'), lpad(hex(c.sum), 16, '0'))), '')))")
 
-def _peeled(cells: Column, salt: int) -> Column:
-    """``found``, the digests that can be peeled off a difference of two sketches with the side they are on, and the ``cells`` left."""
-    def single(cell: Column) -> Column:
-        return (F.abs(cell["n"]) == 1) & (_signed(cell["sum"]) == cell["sum"])
 
-    def without(single_ones: Column):
-        def less(cell: Column, i: Column) -> Column:
-            here = F.filter(single_ones, lambda s: F.call_function(
-                "shiftrightunsigned", s["place"], F.lit(3) * (i / WIDTH).cast("int")).bitwiseAND(WIDTH - 1) == i % WIDTH)
-            return F.aggregate(here, cell, lambda c, s: F.struct((c["n"] - s["n"]).alias("n"), c["sum"].bitwiseXOR(s["digest"]).alias("sum")))
-        return less
+def _peeled(cells: str, salt: int) -> str:
+    """``only_a`` and ``only_b``, how many digests of either side peel off a difference, and the ``cells`` left.
 
-    def peel(state: Column, _: Column) -> Column:
-        singles = F.array_distinct(F.transform(F.filter(state["cells"], single), lambda c: F.struct(
-            c["sum"].alias("digest"), c["n"].alias("n"), F.xxhash64(c["sum"], F.lit(salt)).alias("place"))))
-        return _let(singles, lambda one: F.when(F.size(one) == 0, state).otherwise(F.struct(
-            F.transform(state["cells"], without(one)).alias("cells"),
-            F.concat(state["found"], F.transform(one, lambda s: F.struct(s["digest"], s["n"]))).alias("found"))))
-
-    start = F.struct(cells.alias("cells"), F.array().cast("array<struct<digest:bigint,n:int>>").alias("found"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, peel)
+    A cell with one digest tells which it is; taking it out of its other cells leaves more such cells.
+    """
+    single = f"abs(c.n) = 1 AND c.sum = {_checked('c.sum')}"
+    singles = f"array_distinct(transform(filter(state.cells, c -> {single}), c -> struct(c.sum AS digest, c.n AS n, {_place('c.sum', salt)} AS place)))"
+    less = f"""transform(state.cells, (cell, i) -> aggregate(
+        filter(singles, s -> getbit(s.place, i) = 1), cell, (c, s) -> struct(c.n - s.n AS n, c.sum ^ s.digest AS sum)))"""
+    step = _once(singles, "singles", f"""if(size(singles) = 0, state, struct({less} AS cells,
+        state.only_a + size(filter(singles, s -> s.n = 1)) AS only_a, state.only_b + size(filter(singles, s -> s.n = -1)) AS only_b))""")
+    return f"aggregate(sequence(1, {ROUNDS}), struct({cells} AS cells, 0 AS only_a, 0 AS only_b), (state, _) -> {step})"
 
 
 def differences(pairs: DataFrame, keys: list[str]) -> DataFrame:
     """``only_a`` and ``only_b``: how many digests only one of the lists ``a`` and ``b`` holds, by ``keys``, which tell pairs apart.
 
     The sketches of both lists are subtracted, which leaves what they do not share, and peeled. Where
-    too much is left to peel, the lists are dealt over ``PARTS`` sketches, and again those of them that fail. So the
+    too much is left to peel, the lists are dealt over more sketches, and again those of them that fail. So the
     work follows the size of the lists, and a very long list becomes many rows. Nothing is estimated.
     """
     done, tries, left = None, 0, pairs.select(*keys, "a", "b")
     while True:
-        subtracted = F.zip_with(sketch(F.col("a"), tries), sketch(F.col("b"), tries), lambda x, y: F.struct(
-            (x["n"] - y["n"]).alias("n"), x["sum"].bitwiseXOR(y["sum"]).alias("sum")))
-        result = _let(_peeled(subtracted, tries), lambda p: _let(F.exists(p["cells"], lambda c: (c["n"] != 0) | (c["sum"] != 0)), lambda failed: F.struct(
-            F.when(failed, F.col("a")).alias("a"), F.when(failed, F.col("b")).alias("b"),
-            F.when(~failed, F.size(F.filter(p["found"], lambda d: d["n"] == 1))).alias("only_a"),
-            F.when(~failed, F.size(F.filter(p["found"], lambda d: d["n"] == -1))).alias("only_b"))))
-        tried = stored(left.select(*keys, result.alias("x")).select(*keys, "x.*"), "sketch_differences")
+        peeled = left.select(*keys, "a", "b", F.expr(_peeled(_sketch("a", tries, less="b"), tries)).alias("x"))
+        failed = F.expr("exists(x.cells, c -> c.n <> 0 OR c.sum <> 0)")
+        tried = stored(peeled.withColumn("failed", failed).select(
+            *keys, *[F.when(F.col("failed"), F.col(c)).alias(c) for c in "ab"], *[F.when(~F.col("failed"), F.col(f"x.{c}")).alias(c) for c in ("only_a", "only_b")]), "sketch_differences")
         solved = tried.where("a is null").select(*keys, "only_a", "only_b")
         done = solved if done is None else done.unionByName(solved)
-        failed = tried.where("a is not null")
-        if failed.isEmpty():
+        again = tried.where("a is not null")
+        if again.isEmpty():
             return done.groupBy(*keys).agg(F.sum("only_a").alias("only_a"), F.sum("only_b").alias("only_b"))
         tries += 1
-
-        def part(digests: str, number: Column) -> Column:
-            return F.filter(digests, lambda d: F.xxhash64(F.lit(-tries), d).bitwiseAND(PARTS - 1) == number)
-
-        left = failed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))).select(
-            *keys, part("a", F.col("part")).alias("a"), part("b", F.col("part")).alias("b"))
+        parts = again.withColumn("parts", F.expr(f"least({MOST_PARTS}, greatest(2, ceil((size(a) + size(b)) / {LOAD})))"))
+        left = parts.withColumn("part", F.expr("explode(sequence(0, parts - 1))")).select(
+            *keys, *[F.expr(f"filter({c}, d -> pmod(xxhash64({-tries}, d), parts) = part)").alias(c) for c in "ab"])
 
 
-def _likeness(differing: Column, a: str, b: str) -> Column:
+def _likeness(differing: str, a: str, b: str) -> Column:
     """Share of the digests of ``a`` and ``b`` that are in both; 1 where neither has any."""
-    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(1 - differing / (F.size(a) + F.size(b)))
+    return F.expr(f"if(size({a}) + size({b}) = 0, 1D, 1 - {differing} / (size({a}) + size({b})))")
 
 
 def compare_versions(docs: DataFrame) -> DataFrame:
@@ -129,12 +109,12 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     """
     rows = stored(docs.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", F.length(text_or_empty("text")).cast("long").alias("n_chars"),
-        F.sha2(text_or_empty("edited"), 256).alias("edited_sha256"), paragraph_digests(F.col("text")).alias("text"),
-        paragraph_digests(F.col("edited")).alias("edited"), F.coalesce("next", F.array().cast("array<long>")).alias("next")), "paragraph_digests")
+        F.sha2(text_or_empty("edited"), 256).alias("edited_sha256"), paragraph_digests("text").alias("text"),
+        paragraph_digests("edited").alias("edited"), F.coalesce("next", F.array().cast("array<long>")).alias("next")), "paragraph_digests")
     pairs = rows.select("row", F.explode(F.array(*[F.struct(F.lit(c).alias("other"), F.col("text").alias("a"), F.col(c).alias("b")) for c in ("edited", "next")])).alias("x"))
     apart = differences(pairs.select("row", "x.*"), ["row", "other"])
     counts = apart.groupBy("row").agg(*[F.sum(F.when(F.col("other") == c, F.col("only_a") + F.col("only_b"))).alias(f"_{c}") for c in ("edited", "next")])
     found = join_measured(rows, stored(counts, "version_differences"), ["row"], "inner")
     return found.select(
-        "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("text")).alias("fingerprint"), fingerprint(F.col("edited")).alias("edited_fingerprint"),
-        *[_likeness(F.col(f"_{c}"), "text", c).alias(f"near_{c}") for c in ("edited", "next")])
+        "doc_id", "n_chars", "edited_sha256", fingerprint("text").alias("fingerprint"), fingerprint("edited").alias("edited_fingerprint"),
+        *[_likeness(f"_{c}", "text", c).alias(f"near_{c}") for c in ("edited", "next")])

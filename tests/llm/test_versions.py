@@ -41,7 +41,7 @@ def rows() -> list[tuple]:
 
 def test_likeness_equals_that_of_the_paragraph_sets(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string, edited string, next string").withColumns(
-        {"next": versions.paragraph_digests(F.col("next")), "row": F.lit("x"), "a": F.lit(1)}).repartition(5)
+        {"next": versions.paragraph_digests("next"), "row": F.lit("x"), "a": F.lit(1)}).repartition(5)
     got = versions.compare_versions(docs).collect()
     assert len(got) == len(rows)
     want = {(i, len(a or ""), hashlib.sha256((b or "").encode()).hexdigest(), round(likeness(paragraphs(a), paragraphs(b)), 9), round(likeness(paragraphs(a), paragraphs(c)), 9))
@@ -58,6 +58,6 @@ def test_likeness_equals_that_of_the_paragraph_sets(spark, rows):
 def test_differences_are_told_by_side(spark):
     lists = [(1, list(range(300)), list(range(250, 320))), (2, [5], [5]), (3, [], list(range(9)))]
     pairs = spark.createDataFrame(lists, "id long, a array<long>, b array<long>")
-    digests = {c: F.transform(c, lambda d: versions._signed(F.xxhash64(d))) for c in "ab"}
+    digests = {c: F.expr(f"transform({c}, d -> {versions._checked('xxhash64(d)')})") for c in "ab"}
     got = {r.id: (r.only_a, r.only_b) for r in versions.differences(pairs.withColumns(digests), ["id"]).collect()}
     assert got == {1: (250, 20), 2: (0, 0), 3: (0, 9)}
