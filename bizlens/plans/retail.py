@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions.dates import days_between, parse_date, year_dash_quarter, year_month
+from bizlens.operators.baskets import BLOCK, code_items, pair_counts, recommend
 from bizlens.operators.forecast import forecast_series
+from bizlens.operators.joins import join_small, stored
 from bizlens.operators.ml import fit_least_squares, linear_prediction, regression_metrics, with_split
 from bizlens.operators.quantiles import exact_quantile
 from bizlens.operators.stats import mean_of, share_of_total
@@ -659,56 +661,27 @@ SELECT region, rank, period, sales FROM k WHERE rank <= 3
 """
 
 
-# Products of one order that are paired with each other in one row's work.
-BASKET_BLOCK = 100
-
-
-def product_pairs(lines, min_orders: int = 2, block: int = BASKET_BLOCK):
+def product_pairs(lines, min_orders: int = 2, block: int = BLOCK):
     """Product pairs bought together in at least ``min_orders`` orders, with support, confidence, lift.
 
-    Baskets are the distinct product names per order. Products in fewer than
-    ``min_orders`` orders cannot be in a kept pair and are pruned first. Each
-    basket is cut into blocks of about ``block`` products: a block yields its own
-    pairs, and each two blocks of one order the pairs between them. Most orders
-    are one block; a very wide one is spread over many tasks.
+    Baskets are the distinct product names per order, read once and stored with numbers for names. Products in fewer than
+    ``min_orders`` orders cannot be in a kept pair and are pruned first.
     """
-    named = _not_null(lines, ["order_id"])
-    all_orders = named.agg(F.count_distinct("order_id").cast("double").alias("_orders"))
-    basket = _not_null(named, ["product_name"]).select("order_id", "product_name").distinct()
-    product_orders = basket.groupBy("product_name").agg(F.count("*").alias("_with"))
-    frequent = product_orders.filter(F.col("_with") >= min_orders).select("product_name")
-    kept = basket.join(frequent, "product_name", "left_semi")
-    blocks = kept.groupBy("order_id").agg(F.ceil(F.count("*") / block).cast("int").alias("_blocks"))
-    parts = (
-        kept.join(blocks, "order_id")
-        .groupBy("order_id", "_blocks", F.pmod(F.xxhash64("product_name"), F.col("_blocks")).cast("int").alias("_part"))
-        .agg(F.sort_array(F.collect_list("product_name")).alias("_items"))
-    )
-
-    def pair(x, y):
-        return F.struct(F.least(x, y).alias("product_a"), F.greatest(x, y).alias("product_b"))
-
-    own = parts.select(F.explode(F.flatten(F.transform("_items", lambda x: F.transform(
-        F.filter("_items", lambda y: y > x), lambda y: pair(x, y))))).alias("_pair"))
-    wide = parts.filter(F.col("_blocks") > 1)
-    later = wide.select("order_id", F.col("_part").alias("_later"), F.col("_items").alias("_others"))
-    between = wide.join(later, "order_id").filter(F.col("_later") > F.col("_part")).select(
-        F.explode("_items").alias("_x"), "_others").select(F.explode(F.transform("_others", lambda y: pair(F.col("_x"), y))).alias("_pair"))
-    together = (
-        own.unionByName(between).select("_pair.*").groupBy("product_a", "product_b")
-        .agg(F.count("*").alias("orders_together")).filter(F.col("orders_together") >= min_orders)
-    )
-    pa = product_orders.select(F.col("product_name").alias("product_a"), F.col("_with").alias("_na"))
-    pb = product_orders.select(F.col("product_name").alias("product_b"), F.col("_with").alias("_nb"))
-    n = F.col("_orders")
-    support = F.col("orders_together") / n
+    basket, names = code_items(_not_null(lines, ["order_id"]).select("order_id", "product_name").distinct(), "product_name")
+    orders = lines.agg(F.count_distinct("order_id").cast("double")).first()[0]
+    product_orders = stored(basket.groupBy("item").agg(F.count("*").alias("_with")).join(names, "item"), "product_orders")
+    kept = join_small(basket, stored(product_orders.filter(F.col("_with") >= min_orders).select("item"), "frequent_products"), ["item"], "left_semi")
+    together = pair_counts(kept, "order_id", block).filter(F.col("together") >= min_orders)
+    pa, pb = (product_orders.select(F.col("item").alias(side), F.col("name").alias(f"product_{side}"), F.col("_with").alias(f"_n{side}")) for side in "ab")
+    n = F.lit(orders)
+    support = F.col("together") / n
     return (
-        together.join(pa, "product_a").join(pb, "product_b").crossJoin(F.broadcast(all_orders))
+        together.join(pa, "a").join(pb, "b")
         .select(
-            "product_a", "product_b", "orders_together",
+            "product_a", "product_b", F.col("together").alias("orders_together"),
             support.alias("support"),
-            (F.col("orders_together") / F.col("_na")).alias("confidence_ab"),
-            (F.col("orders_together") / F.col("_nb")).alias("confidence_ba"),
+            (F.col("together") / F.col("_na")).alias("confidence_ab"),
+            (F.col("together") / F.col("_nb")).alias("confidence_ba"),
             (support / ((F.col("_na") / n) * (F.col("_nb") / n))).alias("lift"),
         )
         .orderBy(F.col("orders_together").desc(), "product_a", "product_b")
@@ -731,6 +704,27 @@ FROM t JOIN p pa ON pa.product_name = product_a JOIN p pb ON pb.product_name = p
 """
 
 
+def recommendations(lines, k: int = 10):
+    """For each customer the ``k`` products most often ordered together with what they bought, for campaigns.
+
+    Products compare as exact text; ties go to the name that comes first in binary order.
+    """
+    coded, names = code_items(lines.select("customer_id", "order_id", "product_name").distinct(), "product_name")
+    together = stored(pair_counts(_not_null(coded, ["order_id"]).select("order_id", "item").distinct(), "order_id"), "products_together")
+    best = recommend(coded, "customer_id", together, k)
+    return join_small(best, names, ["item"]).select("customer_id", "rank", F.col("name").alias("product_name"), "score")
+
+
+RECOMMENDATIONS_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_name FROM order_lines WHERE order_id IS NOT NULL AND product_name IS NOT NULL),
+t AS (SELECT x.product_name AS a, y.product_name AS b, count(*) AS n FROM b x JOIN b y USING (order_id) WHERE x.product_name <> y.product_name GROUP BY 1, 2),
+c AS (SELECT DISTINCT customer_id, product_name FROM order_lines WHERE customer_id IS NOT NULL AND product_name IS NOT NULL),
+s AS (SELECT customer_id, t.b AS product_name, CAST(sum(n) AS BIGINT) AS score FROM c JOIN t ON t.a = c.product_name GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_name) AS INTEGER) AS rank FROM s ANTI JOIN c USING (customer_id, product_name))
+SELECT customer_id, rank, product_name, score FROM r WHERE rank <= 10
+"""
+
+
 def profit_drivers(lines):
     """Standardised least-squares coefficients of profit on sales, quantity and discount, ranked."""
     features = ["sales", "quantity", "discount"]
@@ -947,6 +941,10 @@ def retail_product_pairs(spark, tables_dir):
     return product_pairs(_lines(spark, tables_dir))
 
 
+def retail_recommendations(spark, tables_dir):
+    return recommendations(read_table(spark, tables_dir, "order_lines"))
+
+
 def retail_profit_drivers(spark, tables_dir):
     return profit_drivers(_lines(spark, tables_dir))
 
