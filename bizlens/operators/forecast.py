@@ -27,11 +27,11 @@ from bizlens.session import ship_to_executors
 _LIMIT = 0.995
 
 
-def _arma11_filter(w: np.ndarray, phi: np.ndarray, theta: np.ndarray):
+def _arma11_steps(w: np.ndarray, phi: np.ndarray, theta: np.ndarray):
     """Kalman filter of ARMA(1,1) for many (phi, theta) at once.
 
-    Returns the concentrated log-likelihood and the one-step-ahead predicted
-    state after the last observation, for each candidate.
+    Yields, after every observation, the concentrated log-likelihood of those so far and the
+    one-step-ahead predicted state, for each candidate.
     """
     phi = np.asarray(phi, dtype=float)
     theta = np.asarray(theta, dtype=float)
@@ -43,7 +43,7 @@ def _arma11_filter(w: np.ndarray, phi: np.ndarray, theta: np.ndarray):
     a2 = np.zeros_like(phi)
     ssq = np.zeros_like(phi)
     logf = np.zeros_like(phi)
-    for obs in w:
+    for m, obs in enumerate(w, 1):
         f = p11
         v = obs - a1
         ssq = ssq + v * v / f
@@ -62,11 +62,14 @@ def _arma11_filter(w: np.ndarray, phi: np.ndarray, theta: np.ndarray):
         p11 = phi * phi * q11 + 2.0 * phi * q12 + q22 + 1.0
         p12 = theta * np.ones_like(phi)
         p22 = theta * theta
-    m = len(w)
-    sigma2 = ssq / m
-    with np.errstate(divide="ignore", invalid="ignore"):
-        loglik = -0.5 * m * np.log(sigma2) - 0.5 * logf
-    return loglik, a1
+        with np.errstate(divide="ignore", invalid="ignore"):
+            yield -0.5 * m * np.log(ssq / m) - 0.5 * logf, a1
+
+
+def _arma11_filter(w: np.ndarray, phi: np.ndarray, theta: np.ndarray):
+    """The last of :func:`_arma11_steps`: likelihood of all of ``w`` and the state predicted after it."""
+    *_, last = _arma11_steps(w, phi, theta)
+    return last
 
 
 def _arma11_loglik(w: Sequence[float], phi: float, theta: float) -> float:
@@ -134,27 +137,25 @@ def _nelder_mead(fun, x0: np.ndarray, step: float = 0.1, iters: int = 300, tol:
     return pts[best], vals[best]
 
 
-def fit_arima_111(y: Sequence[float]) -> tuple[float, float]:
-    """Maximum-likelihood ``(phi, theta)`` of ARIMA(1,1,1) without constant."""
-    w = np.diff(np.asarray(y, dtype=float))
-    if len(w) < 2 or not np.all(np.isfinite(w)) or np.allclose(w, w[0]) and w[0] == 0.0:
-        raise ValueError("series too short or flat to fit")
-    scale = np.std(w) or 1.0
-    ws = w / scale
-    grid = np.linspace(-0.97, 0.97, 49)
-    gp, gt = np.meshgrid(grid, grid, indexing="ij")
-    ll, _ = _arma11_filter(ws, gp.ravel(), gt.ravel())
-    ll = np.where(np.isfinite(ll), ll, -np.inf)
-    if not np.isfinite(ll).any():
-        raise ValueError("likelihood not finite")
-    best = int(np.argmax(ll))
-    start = np.arctanh(np.array([gp.ravel()[best], gt.ravel()[best]]) / _LIMIT)
+_GRID_PHI, _GRID_THETA = (g.ravel() for g in np.meshgrid(*[np.linspace(-0.97, 0.97, 49)] * 2, indexing="ij"))
+
 
-    wl = ws.tolist()
+def _can_fit(w: np.ndarray) -> bool:
+    return len(w) >= 2 and bool(np.all(np.isfinite(w))) and not (np.allclose(w, w[0]) and w[0] == 0.0)
+
+
+def _refined(w: np.ndarray, loglik: np.ndarray) -> tuple[float, float]:
+    """Maximum-likelihood ``(phi, theta)`` for differences ``w``, searched from the best candidate of the grid."""
+    loglik = np.where(np.isfinite(loglik), loglik, -np.inf)
+    if not np.isfinite(loglik).any():
+        raise ValueError("likelihood not finite")
+    best = int(np.argmax(loglik))
+    start = np.arctanh(np.array([_GRID_PHI[best], _GRID_THETA[best]]) / _LIMIT)
+    scaled = (w / (np.std(w) or 1.0)).tolist()
 
     def neg(z: np.ndarray) -> float:
         p, t = (_LIMIT * np.tanh(z)).tolist()
-        v = _arma11_loglik(wl, p, t)
+        v = _arma11_loglik(scaled, p, t)
         return -v if math.isfinite(v) else 1e300
 
     z, _ = _nelder_mead(neg, start, step=0.2)
@@ -162,12 +163,17 @@ def fit_arima_111(y: Sequence[float]) -> tuple[float, float]:
     return float(phi), float(theta)
 
 
-def forecast_arima_111(y: Sequence[float], steps: int = 1) -> float:
-    """``steps``-ahead forecast of the last value of ``y`` under the fitted model."""
-    y = np.asarray(y, dtype=float)
-    phi, theta = fit_arima_111(y)
-    w = np.diff(y)
-    _, a1 = _arma11_filter(w, np.array([phi]), np.array([theta]))
+def fit_arima_111(y: Sequence[float]) -> tuple[float, float]:
+    """Maximum-likelihood ``(phi, theta)`` of ARIMA(1,1,1) without constant."""
+    w = np.diff(np.asarray(y, dtype=float))
+    if not _can_fit(w):
+        raise ValueError("series too short or flat to fit")
+    loglik, _ = _arma11_filter(w / (np.std(w) or 1.0), _GRID_PHI, _GRID_THETA)
+    return _refined(w, loglik)
+
+
+def _ahead(y: np.ndarray, phi: float, theta: float, steps: int) -> float:
+    _, a1 = _arma11_filter(np.diff(y), np.array([phi]), np.array([theta]))
     nxt = float(a1[0])
     total = 0.0
     for h in range(steps):
@@ -178,6 +184,55 @@ def forecast_arima_111(y: Sequence[float], steps: int = 1) -> float:
     return value
 
 
+def forecast_arima_111(y: Sequence[float], steps: int = 1) -> float:
+    """``steps``-ahead forecast of the last value of ``y`` under the fitted model."""
+    y = np.asarray(y, dtype=float)
+    return _ahead(y, *fit_arima_111(y), steps)
+
+
+def backtest_arima_111(y: Sequence[float], min_points: int = 6) -> list[float]:
+    """For every value of ``y`` but the first, its forecast from the values before it alone.
+
+    Each equals :func:`forecast_arima_111` of those values, or the last of them where they are fewer
+    than ``min_points`` or cannot be fitted. The likelihoods of the grid are carried on from one
+    origin to the next, so the search over it costs one pass in all.
+    """
+    y = np.asarray(y, dtype=float)
+    w = np.diff(y)
+    out = y[:1].tolist() if len(y) > 1 else []
+    for m, (loglik, _) in enumerate(_arma11_steps(w[:-1], _GRID_PHI, _GRID_THETA), 1):
+        value = float(y[m])
+        if m + 1 >= min_points and _can_fit(w[:m]):
+            try:
+                value = _ahead(y[:m + 1], *_refined(w[:m], loglik), 1)
+            except (ValueError, FloatingPointError, np.linalg.LinAlgError):
+                pass
+        out.append(value)
+    return out
+
+
+def backtest_series(df: DataFrame, keys: Sequence[str], time_col: str, value_col: str, min_points: int = 6) -> DataFrame:
+    """How :func:`forecast_series` would have done: one row per period of every series except the first.
+
+    Returns ``(*keys, time_col, points, actual, last_value, forecast)``: the number of earlier periods, the
+    period's value, the one before it, and the forecast one step ahead from the earlier periods alone.
+    """
+    ship_to_executors(df.sparkSession)
+    keys = list(keys)
+    value = df.schema[value_col].dataType
+    out_schema = T.StructType(
+        [T.StructField(f.name, f.dataType) for f in (*(df.schema[k] for k in keys), df.schema[time_col])]
+        + [T.StructField("points", T.LongType()), T.StructField("actual", value), T.StructField("last_value", value), T.StructField("forecast", T.DoubleType())]
+    )
+
+    def test_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(time_col, ignore_index=True)
+        out = pdf[[*keys, time_col]].assign(points=range(len(pdf)), actual=pdf[value_col], last_value=pdf[value_col].shift())[1:]
+        return out.assign(forecast=backtest_arima_111(pdf[value_col].astype(float), min_points))
+
+    return df.select(*keys, time_col, value_col).groupBy(*keys).applyInPandas(test_group, out_schema)
+
+
 def forecast_series(
     df: DataFrame,
     keys: Sequence[str],

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from bizlens.functions.dates import month_start, year_month, year_quarter
 from bizlens.functions.text import label_key
-from bizlens.operators.forecast import forecast_series
+from bizlens.operators.forecast import backtest_series, forecast_series
 from bizlens.operators.quantiles import approx_quantile, exact_quantile
 from bizlens.operators.quality import require_columns
 from bizlens.operators.stats import mean_of, trend_slope
@@ -742,6 +742,16 @@ def category_forecast(fin: DataFrame, steps: int = 1) -> DataFrame:
     ).orderBy("category")
 
 
+def forecast_backtest(fin: DataFrame) -> DataFrame:
+    """How :func:`category_forecast` would have done in every past month, next to repeating the month before.
+
+    One row per category and month with debits, but the first of each category. Every forecast sees earlier
+    months only.
+    """
+    tested = backtest_series(monthly_category_expense(fin), ["category"], "year_month", "total_debit")
+    return tested.select("category", "year_month", F.col("points").alias("months_used"), "actual", "last_value", "forecast").orderBy("category", "year_month")
+
+
 # --------------------------------------------------------------------------- flows
 
 def flows_by(fin: DataFrame, key: str) -> DataFrame:
@@ -1037,6 +1047,10 @@ def fin_category_forecast(spark, tables_dir):
     return category_forecast(_fin(spark, tables_dir))
 
 
+def fin_forecast_backtest(spark, tables_dir):
+    return forecast_backtest(_fin(spark, tables_dir))
+
+
 def fin_flows_by_account(spark, tables_dir):
     return flows_by_account(_fin(spark, tables_dir))
 

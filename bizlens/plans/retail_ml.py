@@ -9,8 +9,13 @@ are a seeded 80/20 hash of the line id.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +34,13 @@ from bizlens.operators.ml import (
     standardize,
     with_split,
 )
+from bizlens.session import work_dir
 from bizlens.sources.tables import read_table
 
 FEATURES = ("sales", "quantity", "discount", "category_code", "sub_category_code", "segment_code")
 CODED = ("category", "sub_category", "segment", "region")
+SCORED_NUMBERS = ("sales", "quantity", "discount")
+SCORED_LABELS = ("category", "sub_category", "segment")
 SEED = 42
 TEST_FRACTION = 0.2
 
@@ -43,12 +51,16 @@ PREPARED_COLUMNS = (
 )
 
 
-def prepare(lines: DataFrame) -> DataFrame:
-    """Strictly parse dates, keep positive sales and add the four label codes."""
+def positive_sales(lines: DataFrame) -> DataFrame:
+    """Lines with sales above zero, their dates parsed strictly."""
     require_parseable(lines, ["order_date", "ship_date"])
     parsed = lines.withColumns({"order_date": parse_date("order_date"), "ship_date": parse_date("ship_date")})
-    kept = parsed.filter(F.col("sales") > 0)
-    return add_label_codes(kept, CODED).select(*PREPARED_COLUMNS)
+    return parsed.filter(F.col("sales") > 0)
+
+
+def prepare(lines: DataFrame) -> DataFrame:
+    """Strictly parse dates, keep positive sales and add the four label codes."""
+    return add_label_codes(positive_sales(lines), CODED).select(*PREPARED_COLUMNS)
 
 
 def _split(df: DataFrame, seed: int = SEED) -> DataFrame:
@@ -93,6 +105,46 @@ def loss_model(prepared: DataFrame, features: Sequence[str] = FEATURES, trees: i
         split.unpersist()
 
 
+def _loss_inputs(lines: DataFrame) -> DataFrame:
+    """Each line once, with the numbers that the loss scorer reads; a missing one is -1, which no line has."""
+    once = positive_sales(lines).dropDuplicates(["row_id"])
+    return once.withColumns({f"{c}_number": F.coalesce(F.col(c).cast("double"), F.lit(-1.0)) for c in SCORED_NUMBERS})
+
+
+def fit_loss_scorer(lines: DataFrame, path: str, before: str = "2024-01-01", trees: int = 50, max_depth: int = 10) -> None:
+    """Learn from lines ordered before a date which lose money, and store the model at ``path``, a new folder.
+
+    The stored pipeline holds the codes of categories, sub-categories and segments with the forest, so that a later
+    run gives equal lines equal scores whatever else it reads. Values that it has not seen, and nulls, share a code of their own.
+    """
+    past = _loss_inputs(lines).filter((F.col("order_date") < F.lit(before).cast("date")) & F.col("profit").isNotNull())
+    codes = [f"{c}_position" for c in SCORED_LABELS]
+    stages = [
+        StringIndexer(inputCols=list(SCORED_LABELS), outputCols=codes, stringOrderType="alphabetAsc", handleInvalid="keep"),
+        VectorAssembler(inputCols=[f"{c}_number" for c in SCORED_NUMBERS] + codes, outputCol="features"),
+        RandomForestClassifier(labelCol="label", numTrees=trees, maxDepth=max_depth, maxBins=64, featureSubsetStrategy="sqrt", seed=SEED),
+    ]
+    labelled = past.withColumn("label", (F.col("profit") < 0).cast("double")).persist()
+    try:
+        if labelled.select("label").distinct().count() < 2:
+            raise ValueError(f"lines ordered before {before} must hold both losses and others")
+        Pipeline(stages=stages).fit(labelled).save(path)
+    finally:
+        labelled.unpersist()
+
+
+def score_losses(lines: DataFrame, path: str, since: str = "2024-01-01") -> DataFrame:
+    """Score the lines ordered on or after a date with the model stored at ``path``, one row each.
+
+    ``actual_loss`` tells what became of a line; the model does not read its profit.
+    """
+    later = _loss_inputs(lines).filter(F.col("order_date") >= F.lit(since).cast("date"))
+    scored = PipelineModel.load(path).transform(later).withColumn("loss_probability", vector_to_array("probability")[1])
+    return scored.select(
+        "row_id", "loss_probability", (F.col("loss_probability") > 0.5).cast("int").alias("predicted_loss"),
+        F.when(F.col("profit") < 0, 1).otherwise(0).alias("actual_loss"))
+
+
 def ship_mode_model(prepared: DataFrame, features: Sequence[str] = FEATURES, trees: int = 100,
                     max_depth: int = 10) -> DataFrame:
     """Random forest for the ship mode; number of classes, test rows and accuracy."""
@@ -223,6 +275,14 @@ def retail_ml_loss(spark, tables_dir):
     return loss_model(_prepared(spark, tables_dir))
 
 
+def retail_loss_scoring(spark, tables_dir):
+    """Learn from orders before 2024, store the model, and score the orders since then with it."""
+    lines = read_table(spark, tables_dir, "order_lines")
+    model = work_dir(spark, f"loss-model-{uuid.uuid4().hex}")
+    fit_loss_scorer(lines, model)
+    return score_losses(lines, model)
+
+
 def retail_ml_customer_features(spark, tables_dir):
     return customer_features(_prepared(spark, tables_dir))
 
