@@ -22,11 +22,16 @@ UNITS, STEPS = 8, 64
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 400, 512
 #: Sequences computed side by side; their states fit the processor's cache.
 LANES = 2048
+#: Letters, and a few numbers such as ² and ½, which has_letter leaves out.
 LETTER = re.compile(r"[^\W\d_]")
 #: Bytes that belong to letters: ASCII letters and all of other scripts. Only these positions are pooled.
 LETTER_BYTES = np.array([65 <= b <= 90 or 97 <= b <= 122 or b >= 128 for b in range(256)])
 
 
+def has_letter(text: str) -> bool:
+    return any(m[0].isalpha() for m in LETTER.finditer(text))
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     x *= 0.5
     np.tanh(x, out=x)
@@ -191,7 +196,7 @@ def identify(net: Network, texts: Sequence[str | None]) -> tuple[list[str], np.n
         for row, sums in zip(pooled, part):
             row += np.bincount(owner[i:i + LANES], weights=sums, minlength=len(texts))
     total = pooled.sum(axis=0)
-    known = np.array([LETTER.search(t) is not None for t in texts], bool) & (total > 0)
+    known = np.array([has_letter(t) for t in texts], bool) & (total > 0)
     best = pooled.argmax(axis=0)
     score = np.where(known, pooled.max(axis=0) / np.where(known, total, 1), 0.0)
     return [net.labels[b] if k else UNDETERMINED for b, k in zip(best, known)], np.clip(score, 0, 1)

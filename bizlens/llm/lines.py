@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.llm.common import join_measured, read, stored, text_pieces
+from bizlens.llm.common import byte_sizes, join_measured, pieces, read, stored, text_pieces
 from bizlens.session import ship_to_executors
 
 #: Rarity is counted in this many hashed classes of tokens, so that the counts have a fixed size.
@@ -25,6 +25,8 @@ LONG, WIDE = 48, 8
 SMALL = 64
 #: Lines per token that are looked at for that.
 HELD = 1024
+#: Lines compared with them at a time.
+COMPARED = 128
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Tokens are hashed as polynomials modulo 2^64: a random number per byte times a power of an odd base.
 BASE = 0xD1342543DE82EF95
@@ -143,9 +145,9 @@ def line_table(docs: DataFrame, similarity: float, ranked: np.ndarray) -> DataFr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers, seen = _Powers(), set()
         for batch in batches:
-            ids, texts = batch.column("doc_id"), batch.column("text").to_pandas()
-            for piece in text_pieces(texts):
-                row, number, size, key, parity, values = _line_sets(texts.iloc[piece], powers, ranked)
+            ids, texts = batch.column("doc_id"), batch.column("text")
+            for piece in pieces(byte_sizes(texts)):
+                row, number, size, key, parity, values = _line_sets(texts.slice(piece.start, piece.stop - piece.start).to_pandas(), powers, ranked)
                 if len(seen) >= REMEMBERED:
                     seen.clear()
                 fresh = np.fromiter((k not in seen and not seen.add(k) for k in key.tolist()), bool, len(key))
@@ -216,8 +218,8 @@ def _candidates(batches: Iterator[pd.DataFrame], similarity: float, heads: int,
                 token, kept, seen = tokens[i], np.empty((7, 0), np.int64), 0
             new = data[:, i:j]
             before = np.concatenate([kept, new[:, :held - kept.shape[1]]], axis=1)
-            for s in range(0, j - i, 1024):
-                some = new[:, s:s + 1024, None]
+            for s in range(0, j - i, COMPARED):
+                some = new[:, s:s + COMPARED, None]
                 number = np.arange(seen + s, seen + s + some.shape[1])
                 fits = _may_match(some, before[:, None], similarity) & (np.arange(before.shape[1]) < number[:, None])
                 rank = np.cumsum(fits, axis=1)
@@ -241,9 +243,10 @@ def _token_sets(docs: DataFrame, places: DataFrame) -> DataFrame:
         powers, unranked = _Powers(), np.zeros(CLASSES, np.uint64)
         for batch in batches:
             chosen = batch.column("lines").to_pylist()
-            texts = pd.Series([_chosen(t, c) for t, c in zip(batch.column("text").to_pylist(), chosen)], dtype=object)
-            for piece in text_pieces(texts):
-                row, number, size, _, _, values = _line_sets(texts.iloc[piece], powers, unranked)
+            for piece in pieces(byte_sizes(batch.column("text"))):
+                whole = batch.column("text").slice(piece.start, piece.stop - piece.start).to_pylist()
+                texts = pd.Series([_chosen(t, c) for t, c in zip(whole, chosen[piece])], dtype=object)
+                row, number, size, _, _, values = _line_sets(texts, powers, unranked)
                 number = np.array([chosen[piece.start + r][n] for r, n in zip(row.tolist(), number.tolist())], np.int32)
                 tokens = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(size)].astype(np.int32)), pa.array(values.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row + piece.start)), pa.array(number), tokens], schema=schema)

@@ -169,11 +169,11 @@ def merge_captures(captures: DataFrame) -> DataFrame:
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every page, read the archive back and return its index, ordered by address and time.
 
-    The pages carry no capture time; their ids, taken as seconds, stand in for it.
+    The pages carry no capture time; their ids, taken as seconds, stand in for it. Ids beyond 32 bits start over.
     """
     archive = str(uuid.uuid4())
     path = work_dir(spark, f"archive-{archive}")
-    pages = read(spark, tables_dir, "pages").select("page_id", "url", "html", F.timestamp_seconds(F.coalesce("page_id", F.lit(0))).alias("captured"))
+    pages = read(spark, tables_dir, "pages").select("page_id", "url", "html", F.timestamp_seconds(F.pmod(F.coalesce("page_id", F.lit(0)), F.lit(1 << 32))).alias("captured"))
     write_archive(pages, path, archive)
     records = read_archive(spark, path, archive).drop("payload").withColumn("url_key", url_key())
     return merge_captures(records).select(

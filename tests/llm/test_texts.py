@@ -127,6 +127,13 @@ def test_archive_round_trip(spark, tmp_path):
     assert found == len(pages) + 1
 
 
+def test_pages_with_very_large_ids(spark, tmp_path):
+    pages = [(6148914691236517205, "http://a.example/", "<p>one</p>" * 20), (-5, "http://a.example/", "<p>one</p>" * 20), (None, None, None)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    rows = {r.page_id: (r.record_type, r.refers_to) for r in warc.archived_pages(spark, str(tmp_path)).collect()}
+    assert rows == {-5: ("response", None), 6148914691236517205: ("revisit", -5), None: ("response", None)}
+
+
 def test_loser_tree_merges_runs():
     rng = random.Random(1)
     for k in (1, 2, 3, 7, 16):
@@ -178,6 +185,11 @@ def test_languages_of_held_out_texts(spark):
     assert language.with_language(docs.limit(0), net).count() == 0
 
 
+@pytest.mark.parametrize(("text", "letters"), [("25²", False), ("½ + 1_0", False), ("٣ 三", True), ("²é", True), ("", False)])
+def test_numbers_are_no_letters(text, letters):
+    assert language.has_letter(text) == letters
+
+
 def test_gradients_by_differences():
     rng = np.random.default_rng(2)
     net = language.Network.fresh(["a", "b", "c"], 3, rng)
