@@ -742,6 +742,24 @@ def category_forecast(fin: DataFrame, steps: int = 1) -> DataFrame:
     ).orderBy("category")
 
 
+def approver_backlog(fin: DataFrame, max_days: int = 30) -> DataFrame:
+    """Debits per approver and month of the transaction that were posted more than ``max_days`` calendar days after it."""
+    delay = F.datediff(F.to_date("posted_at"), "txn_date")
+    late = fin.filter(F.col("is_debit") & F.col("approved_by").isNotNull()).withColumn("_delay", delay).filter(F.col("_delay") > max_days)
+    return (
+        late.groupBy("approved_by", "year_month")
+        .agg(F.count("*").alias("late_debits"), F.sum("amount").cast(MONEY).alias("late_amount"), F.max("_delay").alias("longest_delay"))
+        .orderBy("approved_by", "year_month")
+    )
+
+
+APPROVER_BACKLOG_SQL = LEDGER_PREPARED_SQL + """
+SELECT approved_by, year_month, count(*) AS late_debits, CAST(sum(amount) AS DECIMAL(28,2)) AS late_amount,
+  CAST(max(date_diff('day', txn_date, CAST(posted_at AS DATE))) AS INTEGER) AS longest_delay
+FROM fin WHERE is_debit AND approved_by IS NOT NULL AND date_diff('day', txn_date, CAST(posted_at AS DATE)) > 30 GROUP BY 1, 2
+"""
+
+
 def forecast_backtest(fin: DataFrame) -> DataFrame:
     """How :func:`category_forecast` would have done in every past month, next to repeating the month before.
 
@@ -1047,6 +1065,10 @@ def fin_category_forecast(spark, tables_dir):
     return category_forecast(_fin(spark, tables_dir))
 
 
+def fin_approver_backlog(spark, tables_dir):
+    return approver_backlog(_fin(spark, tables_dir))
+
+
 def fin_forecast_backtest(spark, tables_dir):
     return forecast_backtest(_fin(spark, tables_dir))
 

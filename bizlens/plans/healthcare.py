@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from bizlens.functions.dates import days_between
 from bizlens.functions.text import equals_ignore_case, regex_ignore_case
+from bizlens.operators.joins import is_small, join_small, stored
 from bizlens.session import REPORT_PARALLELISM, work_dir
 from bizlens.sources.files import store_reports
 from bizlens.sources.tables import SCHEMAS, read_table
@@ -543,6 +544,84 @@ FROM f GROUP BY 1, 2
 # --------------------------------------------------------------------------- workload
 
 
+def long_stays(ward_stays: DataFrame, as_of: str = "2024-12-31", factor: int = 2) -> DataFrame:
+    """Stays over ``factor`` times the exact 95th percentile of their condition, to review discharges that were missed.
+
+    An open stay counts up to ``as_of`` but changes no percentile. Each condition is ranked over its different lengths
+    with their counts, so memory grows with those and not with its stays; all comparisons are between
+    whole numbers. Stays without a condition are one group. Copies of a stay count once.
+    """
+    known = F.col("medical_condition").isNotNull().alias("_known")
+    stays = ward_stays.dropDuplicates(["stay_id"]).withColumns({
+        "days": F.datediff(F.coalesce("discharged_on", F.lit(as_of).cast("date")), "admitted_on"),
+        "_known": known, "_condition": F.coalesce("medical_condition", F.lit(""))})
+    keys = ["_known", "_condition"]
+    lengths = stays.filter("discharged_on IS NOT NULL AND days IS NOT NULL").groupBy(*keys, "days").agg(F.count("*").alias("_n"))
+    each = Window.partitionBy(*keys)
+    ranked = lengths.withColumns({
+        "_upto": F.sum("_n").over(each.orderBy("days")), "_last": 95 * (F.sum("_n").over(each) - 1)})
+    # Position 0.95 (n - 1) lies between two stays; hundredths of the second one's weight are left over.
+    limits = ranked.groupBy(*keys).agg(
+        F.min(F.when(F.col("_upto") * 100 > F.col("_last") - F.col("_last") % 100, F.col("days"))).alias("_low"),
+        F.min(F.when((F.col("_upto") - 1) * 100 >= F.col("_last") - F.col("_last") % 100 + F.sign(F.col("_last") % 100) * 100, F.col("days"))).alias("_high"),
+        F.first(F.col("_last") % 100).alias("_rest"))
+    hundredths = F.col("_low") * (100 - F.col("_rest")) + F.coalesce("_high", "_low") * F.col("_rest")
+    limits = stored(limits.select(*keys, hundredths.alias("_p95")), "long_stay_limits")
+    return join_small(stays, limits, keys).filter(F.col("days") * 100 > factor * F.col("_p95")).select(
+        "stay_id", "hospital", "ward", "medical_condition", "admitted_on", "discharged_on", "days", (F.col("_p95") / 100).cast("double").alias("p95_days"))
+
+
+LONG_STAYS_SQL = """
+WITH s AS (
+  SELECT *, CAST(date_diff('day', admitted_on, coalesce(discharged_on, DATE '2024-12-31')) AS INTEGER) AS days
+  FROM (SELECT DISTINCT ON (stay_id) * FROM ward_stays)
+), l AS (SELECT medical_condition, list(days ORDER BY days) AS d, 95 * (count(*) - 1) AS p FROM s WHERE discharged_on IS NOT NULL GROUP BY 1),
+q AS (SELECT medical_condition, d[p // 100 + 1] * (100 - p % 100) + coalesce(d[p // 100 + 2], 0) * (p % 100) AS h FROM l)
+SELECT s.stay_id, s.hospital, s.ward, s.medical_condition, s.admitted_on, s.discharged_on, s.days, h / 100 AS p95_days
+FROM s JOIN q ON s.medical_condition IS NOT DISTINCT FROM q.medical_condition WHERE s.days * 100 > 2 * h
+"""
+
+
+def _patients(stays: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """``stays`` with ``_patients``, how many people their group has; nulls are equal."""
+    counts = stored(stays.groupBy(*groups).agg(F.count_distinct("_name").alias("_patients")), "patients_per_group")
+    counts = counts.select(*[F.col(g).alias(f"_of_{g}") for g in groups], "_patients")
+    same = [F.col(g).eqNullSafe(F.col(f"_of_{g}")) for g in groups]
+    return stays.join(F.broadcast(counts) if is_small(counts) else counts, same).drop(*[f"_of_{g}" for g in groups])
+
+
+def release_stays(adm: DataFrame, k: int = 5) -> DataFrame:
+    """Stays for research in which age (by tens), gender and hospital never single out fewer than ``k`` patients.
+
+    The hospital is withheld in smaller groups; stays that are still in a group of fewer than ``k`` then are left out.
+    Patients are told apart by name, whatever its case and surrounding white space. The stays are stored
+    without names and ids as a table in the work folder, which is returned. Copies of a stay count once.
+    """
+    name = F.lower(F.btrim("name", F.lit(" \t\n\x0b\f\r")))
+    stays = adm.dropDuplicates(["admission_id"]).select(
+        (F.floor(F.col("age") / 10) * 10).cast("int").alias("age_from"), "gender", "hospital", "medical_condition", "test_results",
+        stay_days(adm).alias("stay_days"), name.alias("_name"))
+    groups = ["age_from", "gender", "hospital"]
+    withheld = _patients(stays, groups).withColumn("hospital", F.when(F.col("_patients") >= k, F.col("hospital"))).drop("_patients")
+    kept = _patients(withheld, groups).filter(F.col("_patients") >= k)
+    return stored(kept.select(*groups, "medical_condition", "test_results", "stay_days"), "released-stays")
+
+
+RELEASE_STAYS_SQL = """
+WITH s AS (
+  SELECT CAST(floor(age / 10) * 10 AS INTEGER) AS age_from, gender, hospital, medical_condition, test_results,
+    CAST(date_diff('day', date_of_admission, discharge_date) AS INTEGER) AS stay_days, lower(trim(name, E' \t\n\x0b\f\r')) AS name
+  FROM (SELECT DISTINCT ON (admission_id) * FROM admissions)
+), g AS (SELECT age_from, gender, hospital FROM s GROUP BY ALL HAVING count(DISTINCT name) >= 5),
+w AS (
+  SELECT s.* REPLACE (CASE WHEN g.found THEN s.hospital END AS hospital) FROM s LEFT JOIN (SELECT *, true AS found FROM g) g
+  ON s.age_from IS NOT DISTINCT FROM g.age_from AND s.gender IS NOT DISTINCT FROM g.gender AND s.hospital IS NOT DISTINCT FROM g.hospital
+), k AS (SELECT age_from, gender, hospital FROM w GROUP BY ALL HAVING count(DISTINCT name) >= 5)
+SELECT w.age_from, w.gender, w.hospital, medical_condition, test_results, stay_days FROM w JOIN k
+ON w.age_from IS NOT DISTINCT FROM k.age_from AND w.gender IS NOT DISTINCT FROM k.gender AND w.hospital IS NOT DISTINCT FROM k.hospital
+"""
+
+
 def doctor_caseload(adm: DataFrame) -> DataFrame:
     """Stays per doctor and month of admission, with the exact median length of stay in days.
 
@@ -640,6 +719,14 @@ def admissions_report(adm: DataFrame, name_pattern: str = DEFAULT_NAME_PATTERN,
 # --------------------------------------------------------------------------- jobs over a table folder
 
 
+def health_long_stays(spark, tables_dir):
+    return long_stays(read_table(spark, tables_dir, "ward_stays"))
+
+
+def health_release_stays(spark, tables_dir):
+    return release_stays(_adm(spark, tables_dir))
+
+
 def _adm(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "admissions")
 

@@ -41,6 +41,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("product_category", _S), ("purchase_amount", T.DecimalType(18, 2)),
         ("signup_date", _D), ("last_purchase_date", _D),
     ),
+    "ward_stays": _schema(
+        ("stay_id", _L), ("hospital", _S), ("ward", _S), ("medical_condition", _S), ("admitted_on", _D), ("discharged_on", _D),
+    ),
     "admissions": _schema(
         ("admission_id", _L), ("name", _S), ("age", _I), ("gender", _S), ("blood_type", _S),
         ("medical_condition", _S), ("date_of_admission", _D), ("doctor", _S),

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "order_lines", "ledger", "purchases", "admissions", "departments", "students", "courses",
-    "plans", "members", "enrollments", "discrepancies", "audit_log",
+    "plans", "members", "enrollments", "discrepancies", "audit_log", "ward_stays",
 )
 
 

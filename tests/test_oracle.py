@@ -11,14 +11,14 @@ import os
 
 import pytest
 
-from bizlens.plans import customers, enrollment, finance, healthcare, retail, retail_ml, toolkit, university
+from bizlens.plans import customers, enrollment, finance, healthcare, retail, retail_ml, toolkit, university, warehouse
 from oracle import assert_same, duck
 
 # (module, job function name, SQL constant name)
 CASES = []
 _PREFIX = {
     finance: "fin_", retail: "retail_", retail_ml: "retail_ml_", customers: "cust_",
-    healthcare: "health_", university: "uni_", enrollment: "enrollment_", toolkit: "",
+    healthcare: "health_", university: "uni_", enrollment: "enrollment_", toolkit: "", warehouse: "retail_",
 }
 _SPECIAL = {
     (finance, "PREPARE_LEDGER_SQL"): "fin_prepare",
