@@ -43,16 +43,21 @@ COMMENTS = frozenset("comment comments commentlist disqus respond reply replies"
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
-#: Capacities. A known place outweighs all smoothness edges of a block together.
-KNOWN_ASIDE, KNOWN_ARTICLE = -20.0, 3.0
-SAME_PARENT, NEXT_TO = 0.8, 0.3
+#: Evidence for content: per word up to ``LONG`` words, for the end of a sentence, for a heading, and where a text starts from.
+PER_WORD, LONG, SENTENCE, HEADING, SHORT = 0.12, 30, 0.6, 1.2, -1.0
+#: Evidence of the place: inside a side element, inside the article.
+IN_ASIDE, IN_ARTICLE = -5.5, 1.5
+#: Evidence of a text that is all links, which is common in an article and rare beside menus.
+LINKED, LINKED_IN_ARTICLE = -4.0, -1.5
+#: What it costs to part two siblings of one kind, and two blocks that follow each other.
+SIBLINGS, NEXT_TO = 0.8, 0.3
 
 
 class _Open:
-    __slots__ = ("tag", "number", "aside", "article", "comments")
+    __slots__ = ("tag", "number", "aside", "article", "comments", "names")
 
-    def __init__(self, tag: str, number: int, aside: bool, article: bool, comments: bool):
-        self.tag, self.number, self.aside, self.article, self.comments = tag, number, aside, article, comments
+    def __init__(self, tag: str, number: int, aside: bool, article: bool, comments: bool, names: frozenset[str] = frozenset()):
+        self.tag, self.number, self.aside, self.article, self.comments, self.names = tag, number, aside, article, comments, names
 
 
 def _enter(tag: str, attributes: str, number: int, parent: _Open) -> _Open:
@@ -68,17 +73,26 @@ def _enter(tag: str, attributes: str, number: int, parent: _Open) -> _Open:
     comments = comments or bool(words & COMMENTS)
     if tag == "main" or tag == "article" and not comments:
         # A wrapper may be named after the side bar beside the article; the article itself is none.
-        return _Open(tag, number, parent.aside and parent.tag in ASIDE, True, comments)
+        return _Open(tag, number, parent.aside and parent.tag in ASIDE, True, comments, frozenset(words))
     aside = aside or tag in ASIDE or comments or tag not in ("html", "body") and bool(words & ASIDE_NAMES)
     if attributes and HIDDEN.search(attributes):
         aside = True
-    return _Open(tag, number, aside, article, comments)
+    return _Open(tag, number, aside, article, comments, frozenset(words))
 
 
-def blocks(html: str) -> list[tuple[str, int, float]]:
-    """The text blocks of a page in order: text, number of the parent element, evidence for content."""
+def _evidence(text: str, linked: float, place: _Open) -> float:
+    """How much speaks for content in a block whose share ``linked`` lies in links; below zero for boilerplate."""
+    score = SHORT + PER_WORD * min(text.count(" ") + 1, LONG) + SENTENCE * text.endswith((".", "!", "?", "…", "。"))
+    score += HEADING * (place.tag in ("h1", "h2", "h3"))
+    if place.aside and not (place.tag == "h1" and place.article and not place.comments):
+        return score + IN_ASIDE + LINKED * linked
+    return score + (IN_ARTICLE + LINKED_IN_ARTICLE * linked if place.article else LINKED * linked)
+
+
+def blocks(html: str) -> list[tuple[str, tuple[int, str, frozenset[str]], float]]:
+    """The text blocks of a page in order: text, family (parent element, own tag and names), evidence for content."""
     stack = [_Open("", 0, False, False, False)]
-    out: list[tuple[str, int, float]] = []
+    out: list[tuple[str, tuple[int, str, frozenset[str]], float]] = []
     parts: list[str] = []
     links = [0, 0]  # characters inside links, and how many links are open
     at, number = 0, 0
@@ -88,15 +102,8 @@ def blocks(html: str) -> list[tuple[str, int, float]]:
         parts.clear()
         if text:
             top = stack[-1]
-            if top.aside and not (top.tag == "h1" and top.article and not top.comments):
-                evidence = KNOWN_ASIDE
-            elif top.article:
-                evidence = KNOWN_ARTICLE
-            else:
-                n = text.count(" ") + 1
-                evidence = 0.12 * min(n, 30) - 1.0 + 0.6 * text.endswith((".", "!", "?", "…", "。")) - 4 * min(1.0, links[0] / len(text))
-                evidence += 1.2 * (top.tag in ("h1", "h2", "h3"))
-            out.append((text, stack[-2].number if len(stack) > 1 else 0, evidence))
+            family = (stack[-2].number if len(stack) > 1 else 0, top.tag, top.names)
+            out.append((text, family, _evidence(text, min(1.0, links[0] / len(text)), top)))
         links[0] = 0
 
     size = len(html)
@@ -205,13 +212,13 @@ def main_text(html: str | None) -> str:
     """The article of one page: its content blocks, one per line."""
     found = blocks(html or "")
     edges = []
-    last: dict[int, int] = {}
-    for i, (_, parent, _) in enumerate(found):
+    last: dict[tuple[int, str, frozenset[str]], int] = {}
+    for i, (_, family, _) in enumerate(found):
         if i:
             edges.append((i - 1, i, NEXT_TO))
-        if parent in last:
-            edges.append((last[parent], i, SAME_PARENT))
-        last[parent] = i
+        if family in last:
+            edges.append((last[family], i, SIBLINGS))
+        last[family] = i
     content = minimum_cut([x[2] for x in found], edges)
     return "\n".join(text for (text, _, _), keep in zip(found, content) if keep)
 
@@ -220,8 +227,9 @@ def with_main_text(pages: DataFrame, html: str = "html", out: str = "text") -> D
     """``pages`` with ``out``: the main text of the whole page.
 
     Every text block gets a cost for being called content and one for being boilerplate, from its
-    place in the page, its length and its share of links. Blocks next to each other or with one
-    parent pay for different labels. The cheapest labelling is a minimum cut. Null, empty and
+    place in the page, its length and its share of links. Blocks next to each other and siblings of
+    one kind pay for different labels, so a short or linked line inside running text stays with its
+    neighbours. The cheapest labelling is a minimum cut. Null, empty and
     text-free pages give an empty string; a column named ``out`` is replaced.
     """
     ship_to_executors(pages.sparkSession)

@@ -34,6 +34,19 @@ def test_page_without_semantic_elements():
     assert html.main_text(page).split("\n") == [long.strip(), "Short bit.", long.strip()]
 
 
+def test_neighbours_overrule_the_own_cost_of_a_block():
+    text = "A sentence of the article with more than a few words in it."
+    line = '<p><a href="/x">linked title</a></p>'
+    page = f"<article><p>{text}</p>{line}<p>{text}</p></article>"
+    own = {block: evidence for block, _, evidence in html.blocks(page)}
+    assert own["linked title"] < 0 < own[text]
+    assert html.main_text(page) == f"{text}\nlinked title\n{text}"
+    assert html.main_text(f"<article>{line}</article>") == ""
+    # No cost is out of reach: among enough siblings of its kind a text leaves the side it started on.
+    evidence = [x[2] for x in html.blocks(f'<div class="promo"><p>{text}</p></div>')]
+    assert evidence[0] < 0 and html.minimum_cut([*evidence, 9.0, 9.0], [(0, 1, 3.0), (0, 2, 3.0)]) == [True] * 3
+
+
 @pytest.mark.parametrize("page", [None, "", " \n", "<p>", "<script>x", "<!-- open", "<a href='", "<", "</p></div>"])
 def test_pages_without_text(page):
     assert html.main_text(page) == ""
