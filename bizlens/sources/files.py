@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bizlens.session import REPORT_PARALLELISM, run_parallel
+from bizlens.sources.csv_records import SPLITTABLE, csv_records
 
 # Text that spreadsheet exports write for a missing value.
 NA_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL")
@@ -21,24 +22,25 @@ def read_csv(
     schema: T.StructType | None = None,
     encoding: str = "UTF-8",
     na_tokens: Sequence[str] = NA_TOKENS,
+    whole_files: bool = False,
 ) -> DataFrame:
     """Read a headed CSV file or folder.
 
-    Quoted fields may hold doubled quotes (``""``) and line breaks, so a file
-    is read by one task; large exports should come as several files. A record
-    that does not fit the columns stops the read instead of losing values. Without a schema the types
-    are inferred, which costs a full extra pass; production loads pass one.
-    Missing-value tokens become null in string columns.
+    Quoted fields may hold doubled quotes (``""``) and line breaks. With a schema, many tasks share
+    one file (:func:`~bizlens.sources.csv_records.csv_records`). Without one the types are inferred in a
+    full extra pass and one task reads each file, as it does for encodings that cannot be cut at line
+    breaks and with ``whole_files``; production loads pass a schema. A record that does not fit the
+    columns stops the read instead of losing values. Missing-value tokens become null in string columns.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("encoding", encoding)
-        .option("mode", "FAILFAST")
-    )
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    df = reader.csv(path)
+    options = {"escape": '"', "mode": "FAILFAST"}
+    if schema is not None and encoding.upper() in SPLITTABLE and not whole_files:
+        columns = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in schema.fields)
+        records = csv_records(spark, path, encoding.upper())
+        df = records.select(F.from_csv("record", columns, options).alias("row")).select("row.*")
+    else:
+        reader = spark.read.options(header=True, multiLine=True, encoding=encoding, **options)
+        reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+        df = reader.csv(path)
     tokens = list(na_tokens)
     cols = []
     for f in df.schema.fields:
