@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bizlens.operators.joins import stored
 from bizlens.operators.keys import assign_keys
 from bizlens.operators.quantiles import exact_quantile
 from bizlens.operators.quality import count_rows, foreign_key_violations, key_violation_count, rule_table
@@ -135,6 +136,11 @@ FROM d GROUP BY issue_type
 LOGIN, LOGOUT = "LOGIN", "LOGOUT"
 
 
+def event_slices(events: DataFrame) -> DataFrame:
+    """``events`` with ``_slice``, numbered in order of user, time, id and action; stored, so that every reader sees the same slices."""
+    return stored(events.repartitionByRange("user_id", "action_timestamp", "audit_id", "_act").withColumn("_slice", F.spark_partition_id()), "event_slices")
+
+
 def user_sessions(audit_log: DataFrame) -> DataFrame:
     """User sessions from the audit log: each LOGIN opens one, the next LOGOUT closes it.
 
@@ -147,16 +153,16 @@ def user_sessions(audit_log: DataFrame) -> DataFrame:
     a shared or hijacked session). Events before a user's first login belong
     to no session; rows without user or timestamp are left out.
 
-    A user's events are numbered in hour slices: running login and logout
-    counts within each user-hour, offset by the counts of the user's earlier
-    hours (a window over one row per user-hour). No task ever holds all of a busy
-    user's events, and sessions are then plain partial aggregates.
+    All events are cut into slices of about equal size in order of user and time.
+    Login and logout counts run within a user's part of a slice and start from
+    the counts of that user's earlier slices (a window over one row per user and slice).
+    However many events a user has, or has in one second, no task holds them
+    all, and sessions are then plain partial aggregates.
     """
     act = F.upper(F.trim("action_type"))
     ev = audit_log.filter(F.col("user_id").isNotNull() & F.col("action_timestamp").isNotNull()).select(
-        "user_id", "audit_id", "action_timestamp", act.alias("_act"),
-        F.date_trunc("hour", "action_timestamp").alias("_slice"),
-    ).withColumns(
+        "user_id", "audit_id", "action_timestamp", act.alias("_act"))
+    ev = event_slices(ev).withColumns(
         {"_in": F.coalesce((F.col("_act") == LOGIN).cast("long"), F.lit(0)),
          "_out": F.coalesce((F.col("_act") == LOGOUT).cast("long"), F.lit(0))}
     )

@@ -347,6 +347,32 @@ def test_user_sessions_by_event_time(spark):
     assert got[("u2", 1)].logout_at is None
 
 
+def test_sessions_of_a_user_with_all_events_in_one_hour(spark):
+    names = ["LOGIN", "UPDATE", "UPDATE", "LOGOUT", "DELETE"]
+    start = dt.datetime(2024, 3, 1, 9)
+    rows = [(i, "busy", names[i * i % 7 % 5], start + dt.timedelta(seconds=i // 4)) for i in range(4000)] + [(9999, "calm", "LOGIN", start)]
+    want, session = [], None
+    for _, user, act, at in rows:
+        if act == "LOGIN":
+            session = [user, at, None, 0, 0]
+            want.append(session)
+        elif session and act == "LOGOUT":
+            session[2] = session[2] or at
+        elif session:
+            session[4 if session[2] else 3] += 1
+    log = spark.createDataFrame(rows[::-1], "audit_id bigint, user_id string, action_type string, action_timestamp timestamp")
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merge)
+    spark.conf.set(merge, "false")
+    try:
+        slices = enrollment.event_slices(log.withColumn("_act", F.col("action_type"))).where("user_id = 'busy'").groupBy("_slice").count().collect()
+        got = enrollment.user_sessions(log).orderBy("user_id", "session_no").collect()
+    finally:
+        spark.conf.set(merge, before)
+    assert len(slices) > 2 and max(r["count"] for r in slices) < 2000
+    assert [[r.user_id, r.login_at, r.logout_at, r.actions, r.actions_after_logout] for r in got] == want
+
+
 def test_discrepancy_resolution_quantiles(spark):
     def d(day):
         return dt.date(2024, 1, day)
