@@ -39,7 +39,7 @@ class Template:
 
 
 class Formatter:
-    """Writes and reads single turns by a template.
+    """Writes turns by a template and finds them again in the joined text.
 
     Inside texts a backslash is doubled and one is put after the first character of every control
     string. Control strings hold no backslash, so none survives in an escaped text, and dropping
@@ -50,6 +50,12 @@ class Formatter:
         controls = template.controls()
         if any("\\" in c or len(c) < 2 for c in controls):
             raise ValueError("marks take two or more characters and no backslash")
+        ends = [after for _, after in template.marks.values()] + list(template.named[1:])
+        if any(mark.endswith(mark[:n]) for mark in ends for n in range(1, len(mark))):
+            raise ValueError("a mark that ends a text must not end as it begins")
+        starts = [before for before, _ in template.marks.values()] + [template.named[0]]
+        if any(a.startswith(b) for i, a in enumerate(starts) for j, b in enumerate(starts) if i != j):
+            raise ValueError("no mark that starts a turn may begin with another")
         self.template = template
         self._control = re.compile("|".join(f"{re.escape(c[0])}(?={re.escape(c[1:])})" for c in controls))
         self._marks = {marks: role for role, marks in template.marks.items()}
@@ -70,14 +76,36 @@ class Formatter:
             before = start + self.escape(role) + end
         return [(before, False), (self.escape(text), role in self.template.learned), (after, False)]
 
-    def read(self, turn: str) -> tuple[str, str]:
-        """Role and text of a written turn."""
+    def first_turn(self, written: str) -> tuple[str, str, int] | None:
+        """Role and text of the turn that ``written`` starts with, and where it ends; None while it is incomplete."""
         for (before, after), role in self._marks.items():
-            if turn.startswith(before) and turn.endswith(after):
-                return role, self.unescape(turn[len(before):len(turn) - len(after)])
-        start, end, after = self.template.named
-        role, text = turn[len(start):len(turn) - len(after)].split(end, 1)
-        return self.unescape(role), self.unescape(text)
+            if written.startswith(before):
+                end = written.find(after, len(before))
+                return (role, self.unescape(written[len(before):end]), end + len(after)) if end >= 0 else None
+        start, middle, after = self.template.named
+        if written.startswith(start):
+            named = written.find(middle, len(start))
+            end = written.find(after, named + len(middle)) if named >= 0 else -1
+            if end >= 0:
+                return self.unescape(written[len(start):named]), self.unescape(written[named + len(middle):end]), end + len(after)
+        return None
+
+
+class TurnReader:
+    """Reads turns from the text of a conversation, which may arrive in pieces cut anywhere."""
+
+    def __init__(self, form: Formatter):
+        self.form, self.rest = form, ""
+
+    def feed(self, piece: str) -> Iterator[tuple[str, str]]:
+        self.rest += piece
+        while found := self.form.first_turn(self.rest):
+            self.rest = self.rest[found[2]:]
+            yield found[:2]
+
+    def close(self) -> None:
+        if self.rest:
+            raise ValueError(f"no turn can be read from {self.rest[:80]!r}")
 
 
 SEGMENTS = pa.schema([
@@ -128,7 +156,7 @@ DIGESTS = pa.schema([
 def conversation_digests(turns: DataFrame, template: Template | None = None) -> DataFrame:
     """Format all conversations and read them back: one row of counts and digests per conversation.
 
-    ``turns_sha256`` covers role and text of every turn as parsed from the formatted text,
+    ``turns_sha256`` covers role and text of every turn, found by its marks in the joined text,
     ``loss_sha256`` all text under the loss mask, unescaped. ``in_order`` tells whether the roles
     follow the template and end where a conversation may end. An empty table gives no rows.
     """
@@ -136,9 +164,10 @@ def conversation_digests(turns: DataFrame, template: Template | None = None) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row: dict | None = None
-        role = ""
+        role, reader = "", TurnReader(form)
 
         def ended() -> dict:
+            reader.close()
             return row | {"turns_sha256": row["turns_sha256"].hexdigest(), "loss_sha256": row["loss_sha256"].hexdigest(),
                           "in_order": row["in_order"] and role in form.template.ends}
 
@@ -151,11 +180,11 @@ def conversation_digests(turns: DataFrame, template: Template | None = None) ->
                     row = {"conv_id": conv, "n_turns": 0, "turns_sha256": hashlib.sha256(), "loss_chars": 0,
                            "loss_sha256": hashlib.sha256(), "formatted_chars": 0, "in_order": True}
                 formatted = "".join(s["text"] for s in segments)
-                role, text = form.read(formatted)
+                for role, text in reader.feed(formatted):
+                    row["turns_sha256"].update(f"{role}\n{text}\n".encode())
+                    row["n_turns"] += 1
                 learned = "".join(form.unescape(s["text"]) for s in segments if s["loss"])
-                row["turns_sha256"].update(f"{role}\n{text}\n".encode())
                 row["loss_sha256"].update(learned.encode())
-                row["n_turns"] += 1
                 row["loss_chars"] += len(learned)
                 row["formatted_chars"] += len(formatted)
                 row["in_order"] &= in_order

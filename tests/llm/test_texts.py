@@ -108,8 +108,26 @@ def test_no_control_string_survives_in_a_text():
         text = "".join(rng.choices(pieces, k=rng.randint(0, 9)))
         escaped = form.escape(text)
         assert form.unescape(escaped) == text and not any(c in escaped for c in form.template.controls())
-        for role in ("user", "assistant", "other", text):
-            assert form.read("".join(s for s, _ in form.write(role, text))) == (role, text)
+        turns = [(role, text) for role in ("user", "assistant", "other", text, "system")]
+        segments = [segment for turn in turns for segment in form.write(*turn)]
+        # The reader gets the joined text alone, cut anywhere.
+        joined, reader, found = "".join(s for s, _ in segments), chat.TurnReader(form), []
+        cuts = sorted(rng.choices(range(len(joined) + 1), k=3))
+        for i, j in zip([0, *cuts], [*cuts, len(joined)]):
+            found += reader.feed(joined[i:j])
+        reader.close()
+        assert found == turns
+
+
+def test_unclear_marks_are_refused():
+    marks = chat.Template().marks
+    for user in (("[INST]", "||"), ("[INST]", "<a><"), ("<s>>", "</u>")):
+        with pytest.raises(ValueError, match="mark"):
+            chat.Formatter(chat.Template(marks=marks | {"user": user}))
+    reader = chat.TurnReader(chat.Formatter(chat.Template()))
+    assert list(reader.feed("[INST] never closed")) == []
+    with pytest.raises(ValueError, match="no turn"):
+        reader.close()
 
 
 def test_archive_round_trip(spark, tmp_path):
