@@ -9,7 +9,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bizlens.operators.joins import stored
+from bizlens.operators.joins import is_small, stored
 from bizlens.operators.keys import assign_keys
 from bizlens.plans.retail import ORDER_LINES_PREPARED_SQL, prepare_order_lines
 from bizlens.session import work_dir
@@ -56,7 +56,8 @@ def load_star(lines: DataFrame, root: str) -> DataFrame:
         last = known.agg(F.max(key)).first()[0] or 0
         assign_keys(unseen, cols, start=last + 1, out=key).write.mode("append").parquet(path)
         keyed = spark.read.schema(known.schema).parquet(path)
-        new = new.join(keyed, _equal(new, keyed, cols)).select(*[new[c] for c in new.columns if c not in cols], keyed[key])
+        # Lines are wide: they only move to meet a table that is too large to be sent to them.
+        new = new.join(F.broadcast(keyed) if is_small(keyed) else keyed, _equal(new, keyed, cols)).select(*[new[c] for c in new.columns if c not in cols], keyed[key])
     new.select(*kept.columns).write.mode("append").parquet(f"{root}/lines")
     counts = [spark.read.parquet(f"{root}/{name}").agg(F.lit(name).alias("table_name"), F.count("*").alias("rows")) for name in (*DIMENSIONS, "lines")]
     return reduce(DataFrame.unionByName, counts)
