@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from bizlens.operators import ml
 from bizlens.operators.forecast import backtest_arima_111, backtest_series, forecast_arima_111
 from bizlens.plans import finance, retail_ml
 from bizlens.session import work_dir
@@ -69,6 +70,13 @@ def test_loss_scores_come_from_the_stored_model_alone(spark, sf001):
     assert again and all(rows[i].loss_probability == r.loss_probability for i, r in again.items())
 
 
+def test_labels_are_coded_without_moving_the_rows(spark):
+    rows = spark.range(1000).selectExpr("id", "if(id % 5 = 0, null, concat('k', id % 3)) as k")
+    coded = ml.add_label_codes(rows, ["k"])
+    assert coded.rdd.getNumPartitions() == rows.rdd.getNumPartitions()
+    assert {(r.k, r.k_code) for r in coded.collect()} == {(None, None), ("k0", 0), ("k1", 1), ("k2", 2)}
+
+
 def test_loss_scorer_takes_missing_and_unknown_values(spark, sf001):
     lines = read_table(spark, sf001, "order_lines")
     path = work_dir(spark, "loss-scorer-gaps")
