@@ -12,9 +12,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from bizlens.operators.ml import (
     confusion_counts,
     fit_forest,
     fit_least_squares,
+    forest_stages,
     kmeans_labels,
     label_codes,
     linear_prediction,
@@ -119,16 +120,15 @@ def fit_loss_scorer(lines: DataFrame, path: str, before: str = "2024-01-01", tre
     """
     past = _loss_inputs(lines).filter((F.col("order_date") < F.lit(before).cast("date")) & F.col("profit").isNotNull())
     codes = [f"{c}_position" for c in SCORED_LABELS]
-    stages = [
-        StringIndexer(inputCols=list(SCORED_LABELS), outputCols=codes, stringOrderType="alphabetAsc", handleInvalid="keep"),
-        VectorAssembler(inputCols=[f"{c}_number" for c in SCORED_NUMBERS] + codes, outputCol="features"),
-        RandomForestClassifier(labelCol="label", numTrees=trees, maxDepth=max_depth, maxBins=64, featureSubsetStrategy="sqrt", seed=SEED),
-    ]
+    coder = StringIndexer(inputCols=list(SCORED_LABELS), outputCols=codes, stringOrderType="alphabetAsc", handleInvalid="keep")
+    forest = RandomForestClassifier(labelCol="label", numTrees=trees, maxDepth=max_depth, maxBins=64, featureSubsetStrategy="sqrt", seed=SEED)
     labelled = past.withColumn("label", (F.col("profit") < 0).cast("double")).persist()
     try:
         if labelled.select("label").distinct().count() < 2:
             raise ValueError(f"lines ordered before {before} must hold both losses and others")
-        Pipeline(stages=stages).fit(labelled).save(path)
+        coded = coder.fit(labelled)
+        fitted = forest_stages(coded.transform(labelled), [f"{c}_number" for c in SCORED_NUMBERS] + codes, forest)
+        PipelineModel([coded, *fitted]).save(path)
     finally:
         labelled.unpersist()
 

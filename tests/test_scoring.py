@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from bizlens.operators import ml
@@ -70,6 +71,31 @@ def test_loss_scores_come_from_the_stored_model_alone(spark, sf001):
     assert again and all(rows[i].loss_probability == r.loss_probability for i, r in again.items())
 
 
+def test_loss_scorer_learns_as_well_from_rows_put_together(spark, sf001, monkeypatch):
+    lines = read_table(spark, sf001, "order_lines")
+
+    def right(name):
+        path = work_dir(spark, name)
+        retail_ml.fit_loss_scorer(lines, path, trees=20, max_depth=6)
+        return retail_ml.score_losses(lines, path).agg(F.avg(F.expr("int(predicted_loss = actual_loss)"))).first()[0]
+
+    one_by_one = right("loss-scorer-rows")
+    monkeypatch.setattr(ml, "FOREST_ROWS", 2000)
+    assert right("loss-scorer-bundles") >= one_by_one - 0.01
+
+
+def test_forest_reads_no_more_rows_as_its_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(ml, "FOREST_ROWS", 500)
+    fitted = []
+    fit = RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda self, df: fitted.append(df.agg(F.count("*"), F.sum("weight")).first()) or fit(self, df))
+    for n in (5_000, 50_000):
+        rows = spark.range(n).selectExpr("id % 10 as a", "id * 7 % 1000 / 8 as b", "int(id % 10 > 6 or id * 7 % 1000 > 900) as y")
+        model = ml.fit_forest(rows, ["a", "b"], "y", trees=10, max_depth=6)
+        assert ml.predict(model, rows, ["a", "b"]).filter("prediction <> y").count() < 0.02 * n
+    assert all(read <= 500 + 10 * 64 * 2 for read, _ in fitted) and [round(total) for _, total in fitted] == [5_000, 50_000]
+
+
 def test_labels_are_coded_without_moving_the_rows(spark):
     rows = spark.range(1000).selectExpr("id", "if(id % 5 = 0, null, concat('k', id % 3)) as k")
     coded = ml.add_label_codes(rows, ["k"])
