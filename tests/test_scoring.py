@@ -96,6 +96,17 @@ def test_forest_reads_no_more_rows_as_its_table_grows(spark, monkeypatch):
     assert all(read <= 500 + 10 * 64 * 2 for read, _ in fitted) and [round(total) for _, total in fitted] == [5_000, 50_000]
 
 
+def test_forest_reads_few_rows_where_few_differ(spark, monkeypatch):
+    monkeypatch.setattr(ml, "FOREST_ROWS", 800)
+    read = []
+    fit = RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda self, df: read.append(df.agg(F.count("*"), F.sum("weight")).first()) or fit(self, df))
+    rows = spark.range(10_000).selectExpr("id % 2 as a", "id % 4 as b", "int(id % 2) as y")
+    model = ml.fit_forest(rows, ["a", "b"], "y", trees=5, max_depth=3)
+    assert read[0][0] <= 100 + 4 and round(read[0][1]) == 10_000
+    assert ml.predict(model, rows, ["a", "b"]).filter("prediction <> y").count() == 0
+
+
 def test_labels_are_coded_without_moving_the_rows(spark):
     rows = spark.range(1000).selectExpr("id", "if(id % 5 = 0, null, concat('k', id % 3)) as k")
     coded = ml.add_label_codes(rows, ["k"])
