@@ -167,7 +167,8 @@ def ship_mode_model(prepared: DataFrame, features: Sequence[str] = FEATURES, tre
 
 def customer_features(prepared: DataFrame) -> DataFrame:
     """Per customer: total sales, mean discount and quantity, and the first line's segment code."""
-    first_segment = F.min(F.when(F.col("segment").isNotNull(), F.struct("row_id", "segment_code")))
+    # Unlike the least pair of id and code, this is kept in a fixed place per customer, so the lines need no sorting.
+    first_segment = F.min_by("segment_code", F.when(F.col("segment").isNotNull(), F.col("row_id")))
     return (
         prepared.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
@@ -175,7 +176,7 @@ def customer_features(prepared: DataFrame) -> DataFrame:
             F.sum("sales").cast("decimal(28,4)").alias("sales_sum"),
             F.avg(F.col("discount").cast("double")).alias("avg_discount"),
             F.avg(F.col("quantity").cast("double")).alias("avg_quantity"),
-            first_segment["segment_code"].alias("segment_code"),
+            first_segment.alias("segment_code"),
         )
         .orderBy("customer_id")
     )

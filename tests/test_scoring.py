@@ -123,3 +123,12 @@ def test_loss_scorer_takes_missing_and_unknown_values(spark, sf001):
     assert [r.actual_loss for r in retail_ml.score_losses(odd, path).collect()] == [0] * odd.filter("sales > 0").select("row_id").distinct().count()
     with pytest.raises(ValueError, match="both losses and others"):
         retail_ml.fit_loss_scorer(lines, path + "-none", before="2000-01-01")
+
+
+def test_customer_features_need_no_sorted_lines(spark):
+    rows = [(3, "a", "s", 2), (1, "a", None, None), (2, "a", "t", 5), (4, "b", None, None)]
+    lines = spark.createDataFrame(rows, "row_id long, customer_id string, segment string, segment_code int").selectExpr(
+        "*", "cast(1 as decimal(18,4)) as sales", "cast(0 as decimal(4,2)) as discount", "1 as quantity")
+    features = retail_ml.customer_features(lines)
+    assert [(r.customer_id, r.segment_code) for r in features.collect()] == [("a", 5), ("b", None)]
+    assert "SortAggregate" not in features._jdf.queryExecution().executedPlan().toString()
