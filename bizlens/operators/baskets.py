@@ -19,6 +19,8 @@ BLOCK = 100
 #: Pair counts and rows of purchase sets in one cell of the product behind recommendations, and scores held at once.
 BLOCK_COUNTS = 4_000_000
 SLICE_ROWS = 20_000
+#: Cells that are enough to keep a cluster busy. More are only made for slices of over ``MOST_ROWS`` rows, since each slice takes a copy of the counts.
+CELLS, MOST_ROWS = 48, 4_000_000
 CHUNK = 4_000_000
 
 
@@ -126,6 +128,11 @@ def _scored(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
         yield result(rest)
 
 
+def slice_count(rows: int, blocks: int, slice_rows: int = SLICE_ROWS) -> int:
+    """Slices to cut ``rows`` rows of purchase sets into, where the counts have ``blocks`` blocks."""
+    return max(min(-(-rows // slice_rows), -(-CELLS // max(blocks, 1))), -(-rows // MOST_ROWS), 1)
+
+
 def recommend(purchases: DataFrame, customer: str, together: DataFrame, k: int,
               block_counts: int = BLOCK_COUNTS, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """``customer``, ``rank``, ``item`` and ``score``: the ``k`` items most often bought together with those of each customer.
@@ -136,8 +143,8 @@ def recommend(purchases: DataFrame, customer: str, together: DataFrame, k: int,
     independent hashes of the whole set.
 
     This is a product of two sparse matrices. It is cut into cells: columns of the counts with about ``block_counts``
-    entries by slices of the sets with about ``slice_rows`` rows. Each cell is one piece of work of bounded size, however
-    popular an item is, and gives its ``k`` best columns per set.
+    entries by slices of the sets with ``slice_rows`` rows or more (see :func:`slice_count`). A cell holds its counts and reads
+    its sets one after the other, so its memory is bounded however popular an item is. It gives its ``k`` best columns per set.
     """
     ship_to_executors(purchases.sparkSession)
     owned = stored(purchases.select(customer, "item").filter(F.col(customer).isNotNull()).distinct(), "purchases")
@@ -146,16 +153,17 @@ def recommend(purchases: DataFrame, customer: str, together: DataFrame, k: int,
     same = ["size", "h1", "h2"]
     sets = stored(customers.groupBy(*same).agg(F.min(customer).alias(customer)).withColumn("set", F.monotonically_increasing_id()), "distinct_purchase_sets")
     items = stored(join_small(owned, sets.select(customer, "set"), [customer]).select("set", "item"), "set_items")
-    blocks, slices = -(-2 * together.count() // block_counts), -(-items.count() // slice_rows)
+    blocks = max(-(-2 * together.count() // block_counts), 1)
+    slices = slice_count(items.count(), blocks, slice_rows)
 
     def every(n: int):
-        return F.explode(F.sequence(F.lit(0), F.lit(max(n, 1) - 1)))
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
     both = together.select("a", "b", "together").unionByName(together.select(F.col("b").alias("a"), F.col("a").alias("b"), "together"))
-    counts = both.withColumn("slice", every(slices)).withColumn("block", F.pmod(F.xxhash64("b"), F.lit(max(blocks, 1))))
-    wanted = items.select("set", F.col("item").alias("a"), every(blocks).alias("block")).withColumn("slice", F.pmod(F.xxhash64("set"), F.lit(max(slices, 1))))
-    cells = counts.unionByName(wanted, allowMissingColumns=True).withColumn("cell", F.col("block") * max(slices, 1) + F.col("slice"))
-    best = cells.repartition(max(blocks, 1) * max(slices, 1), "cell").sortWithinPartitions("cell", "set").select("cell", "set", "a", "b", "together").mapInArrow(
+    counts = both.withColumn("slice", every(slices)).withColumn("block", F.pmod(F.xxhash64("b"), F.lit(blocks)))
+    wanted = items.select("set", F.col("item").alias("a"), every(blocks).alias("block")).withColumn("slice", F.pmod(F.xxhash64("set"), F.lit(slices)))
+    cells = counts.unionByName(wanted, allowMissingColumns=True).withColumn("cell", F.col("block") * slices + F.col("slice"))
+    best = cells.repartition(blocks * slices, "cell").sortWithinPartitions("cell", "set").select("cell", "set", "a", "b", "together").mapInArrow(
         lambda batches: _scored(batches, k), "set long, item long, score long")
     order = Window.partitionBy("set").orderBy(F.desc("score"), "item")
     ranked = best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)

@@ -53,6 +53,12 @@ def test_recommendations_equal_brute_force_however_they_are_cut(spark, orders, b
     assert mine["twin a"] == mine["twin b"] != [] and mine["alone"] == []
 
 
+def test_counts_are_not_copied_more_often_as_purchases_grow():
+    assert baskets.slice_count(100_000, 1) == 5 and baskets.slice_count(0, 1) == 1
+    assert baskets.slice_count(2_000_000, 1) == baskets.slice_count(40_000_000, 1) == baskets.CELLS
+    assert baskets.slice_count(40_000_000, 30) == 10
+
+
 def test_no_orders_give_no_recommendations(spark):
     lines = spark.createDataFrame([("c", None, "p"), ("c", "o", None)], "customer_id string, order_id string, product_name string")
     assert retail.recommendations(lines).count() == 0
