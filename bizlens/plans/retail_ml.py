@@ -32,10 +32,11 @@ from bizlens.operators.ml import (
     predict,
     principal_axes,
     project,
+    score_bins,
     standardize,
     with_split,
 )
-from bizlens.session import work_dir
+from bizlens.session import run_parallel, work_dir
 from bizlens.sources.tables import read_table
 
 FEATURES = ("sales", "quantity", "discount", "category_code", "sub_category_code", "segment_code")
@@ -64,14 +65,15 @@ def prepare(lines: DataFrame) -> DataFrame:
     return add_label_codes(positive_sales(lines), CODED).select(*PREPARED_COLUMNS)
 
 
-def _split(df: DataFrame, seed: int = SEED) -> DataFrame:
-    return with_split(df, ["row_id"], TEST_FRACTION, seed)
+def _split(df: DataFrame, columns: Sequence[str], seed: int = SEED) -> DataFrame:
+    """``columns`` of the rows with ``is_test``; callers keep the result in memory, so it holds nothing else."""
+    return with_split(df.select("row_id", *columns), ["row_id"], TEST_FRACTION, seed).drop("row_id")
 
 
 def profit_model(prepared: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Least-squares profit on the features; rows in train and test and the test MSE."""
     usable = prepared.dropna(subset=list(features) + ["profit"])
-    split = _split(usable).persist()
+    split = _split(usable, [*features, "profit"]).persist()
     try:
         beta = fit_least_squares(split.filter(~F.col("is_test")), features, "profit")
         scored = split.withColumn("prediction", linear_prediction(beta, features))
@@ -92,7 +94,7 @@ def loss_model(prepared: DataFrame, features: Sequence[str] = FEATURES, trees: i
     usable = prepared.dropna(subset=list(features) + ["profit"]).withColumn(
         "label", F.when(F.col("profit") < 0, 1).otherwise(0)
     )
-    split = _split(usable).persist()
+    split = _split(usable, [*features, "label"]).persist()
     try:
         model = fit_forest(split.filter(~F.col("is_test")), features, "label", seed=SEED, trees=trees, max_depth=max_depth)
         conf = confusion_counts(predict(model, split.filter(F.col("is_test")), features), "label", [0, 1]).persist()
@@ -139,7 +141,7 @@ def score_losses(lines: DataFrame, path: str, since: str = "2024-01-01") -> Data
     ``actual_loss`` tells what became of a line; the model does not read its profit.
     """
     later = _loss_inputs(lines).filter(F.col("order_date") >= F.lit(since).cast("date"))
-    scored = PipelineModel.load(path).transform(later).withColumn("loss_probability", vector_to_array("probability")[1])
+    scored = score_bins(PipelineModel.load(path), later, "probability").withColumn("loss_probability", vector_to_array("probability")[1])
     return scored.select(
         "row_id", "loss_probability", (F.col("loss_probability") > 0.5).cast("int").alias("predicted_loss"),
         F.when(F.col("profit") < 0, 1).otherwise(0).alias("actual_loss"))
@@ -149,7 +151,7 @@ def ship_mode_model(prepared: DataFrame, features: Sequence[str] = FEATURES, tre
                     max_depth: int = 10) -> DataFrame:
     """Random forest for the ship mode; number of classes, test rows and accuracy."""
     usable = label_codes(prepared.dropna(subset=list(features) + ["ship_mode"]), "ship_mode", "label")
-    split = _split(usable).persist()
+    split = _split(usable, [*features, "label"]).persist()
     try:
         model = fit_forest(split.filter(~F.col("is_test")), features, "label", seed=SEED, trees=trees, max_depth=max_depth)
         scored = predict(model, split.filter(F.col("is_test")), features)
@@ -235,13 +237,18 @@ def ml_report(lines: DataFrame) -> DataFrame:
     The loss classifier's confusion matrix comes as one figure per cell.
     """
     spark = lines.sparkSession
-    prepared = prepare(lines).persist()
+    prepared = prepare(lines).select("row_id", "order_date", "ship_mode", "customer_id", "segment", "profit", *FEATURES).persist()
+
+    def clustered():
+        return customer_clusters(prepared).agg(F.count("*").alias("n"), F.count_distinct("cluster").alias("k")).collect()[0]
+
     try:
-        profit = profit_model(prepared).collect()[0]
-        matrix = loss_model(prepared).collect()
-        ship = ship_mode_model(prepared).collect()[0]
-        clustered = customer_clusters(prepared)
-        cl = clustered.agg(F.count("*").alias("n"), F.count_distinct("cluster").alias("k")).collect()[0]
+        prepared.count()
+        # Between the levels of its trees a forest leaves most of the cluster idle, so the models are fitted side by side.
+        done = run_parallel({
+            "loss": lambda: loss_model(prepared).collect(), "ship": lambda: ship_mode_model(prepared).collect()[0],
+            "profit": lambda: profit_model(prepared).collect()[0], "clusters": clustered})
+        profit, matrix, ship, cl = (done[k] for k in ("profit", "loss", "ship", "clusters"))
         months = monthly_sales(prepared).count()
         rows = [
             ("profit_regression", "test_mse", float(profit["test_mse"])),

@@ -6,7 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import functions as F
 
 from bizlens.operators import ml
@@ -107,6 +107,23 @@ def test_forest_reads_few_rows_where_few_differ(spark, monkeypatch):
     assert ml.predict(model, rows, ["a", "b"]).filter("prediction <> y").count() == 0
 
 
+def test_forest_scores_rows_with_equal_bins_once(spark, monkeypatch):
+    monkeypatch.setattr(ml, "FOREST_ROWS", 500)
+    rows = spark.range(5_000).selectExpr("id", "id % 10 as a", "id % 20 as b", "int(id % 10 > 6) as y")
+    model = ml.fit_forest(rows, ["a", "b"], "y", trees=5, max_depth=4)
+    seen = []
+    transform = RandomForestClassificationModel.transform
+    monkeypatch.setattr(RandomForestClassificationModel, "transform", lambda self, df: seen.append(df.count()) or transform(self, df))
+    scored = ml.predict(model, rows, ["a", "b"])
+    assert scored.count() == scored.select("id").distinct().count() == 5_000 and seen == [20]
+    assert scored.filter("prediction <> y").count() == 0
+
+
+def test_models_keep_only_the_columns_that_they_read(spark, sf0001):
+    prepared = retail_ml.prepare(read_table(spark, sf0001, "order_lines"))
+    assert retail_ml._split(prepared, ["sales", "profit"]).columns == ["sales", "profit", "is_test"]
+
+
 def test_labels_are_coded_without_moving_the_rows(spark):
     rows = spark.range(1000).selectExpr("id", "if(id % 5 = 0, null, concat('k', id % 3)) as k")
     coded = ml.add_label_codes(rows, ["k"])
