@@ -119,8 +119,8 @@ def test_forest_scores_rows_with_equal_bins_once(spark, monkeypatch):
     assert scored.filter("prediction <> y").count() == 0
 
 
-def test_models_keep_only_the_columns_that_they_read(spark, sf0001):
-    prepared = retail_ml.prepare(read_table(spark, sf0001, "order_lines"))
+def test_models_keep_only_the_columns_that_they_read(spark):
+    prepared = spark.range(100).selectExpr("id as row_id", "'o' as order_id", "id as sales", "-id as profit")
     assert retail_ml._split(prepared, ["sales", "profit"]).columns == ["sales", "profit", "is_test"]
 
 
